@@ -19,9 +19,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from rivulet.operators.scan import BUCKET, KEY, prepare
+from rivulet.operators.scan import BUCKET, KEY, default_buckets, prepare
 
 
 def apply_scalar(df: DataFrame, fn: Callable[[pd.Series], pd.Series], column: str, out: str,
@@ -52,6 +52,43 @@ def expand(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], out_schema: Str
     return df.mapInPandas(run, out_schema)
 
 
+def _null_safe(values: tuple) -> tuple:
+    return tuple(None if pd.isna(v) else v for v in values)
+
+
+def _fold_sorted(df: DataFrame, group_cols: list[str], sort_cols: list[str], value_cols: list[str],
+                 start: Callable[[], object], absorb: Callable[[object, tuple], object],
+                 emit: Callable[[tuple, object], tuple], out_schema: StructType) -> DataFrame:
+    """Cluster rows by ``group_cols``, sort them, and fold each group in one ordered pass.
+
+    Partitions stream through ``mapInPandas`` one Arrow batch at a time, so memory stays
+    bounded however long a group is; each call folds many groups.
+    """
+    names = out_schema.fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state, rows = None, None, []
+        for pdf in batches:
+            groups = pdf[group_cols].itertuples(index=False, name=None)
+            values = pdf[value_cols].itertuples(index=False, name=None)
+            for g, v in zip(groups, values):
+                g = _null_safe(g)
+                if g != current:
+                    if current is not None:
+                        rows.append(emit(current, state))
+                    current, state = g, start()
+                state = absorb(state, v)
+            if len(rows) >= 10_000:
+                yield pd.DataFrame.from_records(rows, columns=names)
+                rows = []
+        if current is not None:
+            rows.append(emit(current, state))
+        yield pd.DataFrame.from_records(rows, columns=names)
+
+    clustered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *sort_cols)
+    return clustered.mapInPandas(run, out_schema)
+
+
 def ordered_fold(df: DataFrame, keys: Sequence[str], order: str, value: str,
                  zero: Callable[[], tuple], step: Callable[[tuple, object], tuple],
                  state_schema: StructType,
@@ -59,85 +96,62 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: str, value: str,
                  buckets: int | None = None) -> DataFrame:
     """Fold ``value`` per key in ``order``: ``state = step(state, value)`` from ``zero()``.
 
-    Returns one row per key: the key columns and the final state fields. With ``merge``
-    (``merge(a, b)`` is the state of segment ``a`` followed by segment ``b``), every
-    ``(key, bucket)`` segment folds in its own group. Those groups are bounded by the
-    bucket size, so a hot key spreads over many tasks. The per-key segment states,
-    at most one per bucket, then merge in bucket order. Without ``merge``, rows are
-    clustered by key and sorted, and each partition streams through the fold in
-    order, one Arrow batch at a time.
+    Returns one row per key: the key columns and the final state fields.
+
+    With ``merge`` (``merge(a, b)`` is the state of segment ``a`` followed by segment
+    ``b``), rows are cut into ``(key, bucket)`` segments of contiguous arrival ranges.
+    Segments fold in parallel, so a hot key spreads over many tasks, and then each key's
+    segment states (at most one per bucket) merge in bucket order. Without ``merge``,
+    each key's rows go through one task in order.
     """
     keys = list(keys)
-    state_fields = state_schema.fieldNames()
     key_schema = [df.schema[k] for k in keys]
+    out_schema = StructType([*key_schema, *state_schema.fields])
+
+    def absorb(state, v):
+        return step(state, v[0])
+
+    def emit(group, state):
+        return (*group, *state)
 
     if merge is None:
-        out_schema = StructType([*key_schema, *state_schema.fields])
-
-        def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            current, state, rows = None, None, []
-            for pdf in batches:
-                for rec in pdf.itertuples(index=False):
-                    k = tuple(getattr(rec, c) for c in keys)
-                    if k != current:
-                        if current is not None:
-                            rows.append((*current, *state))
-                        current, state = k, zero()
-                    state = step(state, getattr(rec, value))
-                if len(rows) >= 10_000:
-                    yield pd.DataFrame.from_records(rows, columns=out_schema.fieldNames())
-                    rows = []
-            if current is not None:
-                rows.append((*current, *state))
-            yield pd.DataFrame.from_records(rows, columns=out_schema.fieldNames())
-
-        clustered = df.select(*keys, order, value).repartition(*keys).sortWithinPartitions(*keys, order)
-        return clustered.mapInPandas(stream, out_schema)
-
-    seg_schema = StructType([*key_schema, df.schema[order], *state_schema.fields])
-    seg_schema.add(BUCKET, "int")
-
-    def fold_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        state = zero()
-        for v in pdf[value].tolist():
-            state = step(state, v)
-        head = [pdf[k].iloc[0] for k in keys]
-        return pd.DataFrame([(*head, pdf[order].iloc[0], *state, int(pdf[BUCKET].iloc[0]))],
-                            columns=seg_schema.fieldNames())
-
-    segmented = prepare(df.select(*keys, order, value), keys, order, buckets)
-    segments = segmented.drop(KEY).groupBy(*keys, BUCKET).applyInPandas(fold_segment, seg_schema)
+        return _fold_sorted(df.select(*keys, order, value), keys, [order], [value],
+                            zero, absorb, emit, out_schema)
 
-    out_schema = StructType([*key_schema, *state_schema.fields])
+    seg_schema = StructType([*key_schema, StructField(BUCKET, IntegerType()), *state_schema.fields])
+    segmented = prepare(df.select(*keys, order, value), keys, order, buckets).drop(KEY)
+    segments = _fold_sorted(segmented, [*keys, BUCKET], [order], [value], zero, absorb, emit, seg_schema)
+
+    state_fields = state_schema.fieldNames()
 
-    def merge_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET, kind="stable")
-        state = None
-        for rec in pdf[state_fields].itertuples(index=False):
-            state = tuple(rec) if state is None else merge(state, tuple(rec))
-        head = [pdf[k].iloc[0] for k in keys]
-        return pd.DataFrame([(*head, *state)], columns=out_schema.fieldNames())
+    def merge_in(state, v):
+        return tuple(v) if state is None else merge(state, tuple(v))
 
-    return segments.groupBy(*keys).applyInPandas(merge_key, out_schema)
+    return _fold_sorted(segments, keys, [BUCKET], state_fields, lambda: None, merge_in, emit, out_schema)
 
 
 def co_process(left: DataFrame, right: DataFrame, key: str,
                fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], partial_schema: StructType,
-               merge: Sequence[Column], salt_column: str = "seq", salts: int = 8) -> DataFrame:
-    """Run ``fn(left_rows, right_rows)`` on co-grouped rows of both inputs, per key.
-
-    Each key's rows are split into ``salts`` groups by a hash of ``salt_column``, so a hot
-    key never sits whole in one Python worker. ``fn`` returns partial rows (with ``key``)
-    that ``merge``, a list of JVM aggregate expressions grouped by ``key``, combines.
+               merge: Sequence[Column], salt_column: str = "seq", salts: int = 8,
+               groups: int | None = None) -> DataFrame:
+    """Run ``fn(left_rows, right_rows)`` on co-grouped rows of both inputs, then merge per key.
+
+    Rows go to ``groups`` hash groups by ``key``, and each key's rows are further split
+    into ``salts`` groups by a hash of ``salt_column``. One call of ``fn`` sees many keys
+    at once, so it can work per key with vectorised pandas, and no call holds a hot key
+    whole. ``fn`` returns partial rows (with ``key``). ``merge``, a list of JVM
+    aggregate expressions grouped by ``key``, combines them.
     """
-    def salted(df: DataFrame) -> DataFrame:
-        return df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_column)), F.lit(salts)))
+    groups = groups or default_buckets(left)
+
+    def tagged(df: DataFrame) -> DataFrame:
+        return (df.withColumn("_grp", F.pmod(F.xxhash64(F.col(key)), F.lit(groups)))
+                .withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_column)), F.lit(salts))))
 
     def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(lpdf.drop(columns=["_salt"]), rpdf.drop(columns=["_salt"]))
+        return fn(lpdf.drop(columns=["_grp", "_salt"]), rpdf.drop(columns=["_grp", "_salt"]))
 
-    partial = (salted(left).groupBy(key, "_salt")
-               .cogroup(salted(right).groupBy(key, "_salt"))
+    partial = (tagged(left).groupBy("_grp", "_salt")
+               .cogroup(tagged(right).groupBy("_grp", "_salt"))
                .applyInPandas(run, partial_schema))
     return partial.groupBy(key).agg(*merge)

@@ -122,6 +122,11 @@ SELECT count(*) AS pv_count, count(DISTINCT user_id) AS uv_count FROM user_behav
 """
 
 
+STREAM_PAGE_VIEWS_SQL = "SELECT 'pv' AS label, count(*) AS pv_count FROM user_behavior WHERE behavior = 'pv'"
+
+STREAM_UNIQUE_VISITORS_SQL = "SELECT count(DISTINCT user_id) AS uv_count FROM user_behavior WHERE behavior = 'pv'"
+
+
 def approx_unique_visitors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct page-view visitors (relative std. deviation ``rsd``).
 
@@ -214,3 +219,11 @@ def shuffle_random(spark: SparkSession, folder: str, partitions: int = 8, seed:
 
 
 SHUFFLE_RANDOM_SQL = "SELECT seq, user_id, ad_id, province, city, ts FROM ad_clicks"
+
+
+AD_CLICK_TOTALS_SQL = "SELECT province, ad_id, count(*) AS clicks FROM ad_clicks GROUP BY province, ad_id"
+
+CHANNEL_TOTALS_SQL = """
+SELECT channel, behavior, channel || '_' || behavior AS label, count(*) AS events
+FROM marketing_events GROUP BY channel, behavior
+"""

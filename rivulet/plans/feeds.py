@@ -19,6 +19,7 @@ from rivulet.operators.scan import Running, running
 from rivulet.operators.udfs import expand
 from rivulet.plans.clickstream import PAGE_VIEW, running_distinct
 from rivulet.plans.payments import match_message
+from rivulet.sinks.text import read_lines, write_lines
 from rivulet.sources.tables import read_table
 
 # Field layouts of the five feeds, by position: (name, type).
@@ -203,6 +204,17 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_lines(raw_lines(spark, folder)).select("feed", "offset", F.col("line").alias("text"))
 
 
+TEXT_LINES_SQL = 'SELECT DISTINCT feed, "offset", line AS text FROM raw_lines'
+
+
+def echo_text_files(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Read every text file under ``source`` line by line and write the lines unchanged to
+    ``destination``, one folder per source file. Returns what was read."""
+    lines = read_lines(spark, source, with_file=True).withColumnRenamed("file", "feed")
+    write_lines(lines, "value", destination, partition_by=["feed"])
+    return lines
+
+
 def split_line_fields(row: dict):
     """Check function for row expansion: one ``(pos, field)`` per comma-separated field."""
     return enumerate(row["line"].split(","))
@@ -284,3 +296,7 @@ UDTF_EXPAND_SQL = """
 SELECT feed, "offset", CAST(generate_subscripts(p, 1) - 1 AS INTEGER) AS pos, unnest(p) AS field
 FROM (SELECT DISTINCT feed, "offset", line, string_split(line, ',') AS p FROM raw_lines)
 """
+
+TOPIC_ECHO_SQL = """
+SELECT DISTINCT "offset", line AS value, 'kafka source> ' || line AS rendered FROM raw_lines WHERE feed = 'sensor'
+"""

@@ -15,6 +15,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from rivulet.operators import reconcile
 from rivulet.operators.combine import connect
 from rivulet.operators.udfs import co_process
+from rivulet.session import work_path
+from rivulet.sinks.custom import FolderWriter, write_with
 from rivulet.sources.tables import read_table
 
 # Success message of a reconciled payment; fields are filled in by name.
@@ -156,15 +158,18 @@ CO_COUNT_SCHEMA = StructType([
 
 
 def count_both_sides(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """User logic for one transaction id: row counts and first arrival on each side."""
-    key = left["tx_id"].iloc[0] if len(left) else right["tx_id"].iloc[0]
-    return pd.DataFrame([{
-        "tx_id": key,
-        "orders": len(left),
-        "receipts": len(right),
-        "first_order_seq": left["seq"].min() if len(left) else None,
-        "first_receipt_seq": right["seq"].min() if len(right) else None,
-    }], columns=CO_COUNT_SCHEMA.fieldNames()).astype({"first_order_seq": "Int64", "first_receipt_seq": "Int64"})
+    """User logic over the rows of some transaction ids: per id, row counts and first arrival
+    on each side."""
+    lc = left.groupby("tx_id")["seq"].agg(["size", "min"]).rename(
+        columns={"size": "orders", "min": "first_order_seq"})
+    rc = right.groupby("tx_id")["seq"].agg(["size", "min"]).rename(
+        columns={"size": "receipts", "min": "first_receipt_seq"})
+    both = lc.join(rc, how="outer").reset_index()
+    both["orders"] = both["orders"].fillna(0).astype("int64")
+    both["receipts"] = both["receipts"].fillna(0).astype("int64")
+    both["first_order_seq"] = both["first_order_seq"].astype("Int64")
+    both["first_receipt_seq"] = both["first_receipt_seq"].astype("Int64")
+    return both[CO_COUNT_SCHEMA.fieldNames()]
 
 
 def udf_co_process(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,3 +190,25 @@ SELECT coalesce(oc.tx_id, rc.tx_id) AS tx_id, coalesce(oc.n, 0) AS orders, coale
        oc.s AS first_order_seq, rc.s AS first_receipt_seq
 FROM oc FULL OUTER JOIN rc ON oc.tx_id = rc.tx_id
 """
+
+
+# ---------------------------------------------------------------- custom writer
+
+ORDER_COLUMNS = ["seq", "order_id", "event_type", "tx_id", "ts"]
+
+
+def write_orders_with(spark: SparkSession, folder: str, writer_factory) -> None:
+    """Send every order event through a caller-supplied writer."""
+    write_with(orders(spark, folder).select(*ORDER_COLUMNS), writer_factory)
+
+
+def sink_custom(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all order events through a folder writer in shared storage, then read back what
+    the destination received."""
+    destination = work_path(spark, "sink_custom")
+    write_orders_with(spark, folder, lambda: FolderWriter(destination))
+    schema = read_table(spark, folder, "order_events").select(*ORDER_COLUMNS).schema
+    return spark.read.schema(schema).json(destination)
+
+
+SINK_CUSTOM_SQL = "SELECT seq, order_id, event_type, tx_id, ts FROM order_events"

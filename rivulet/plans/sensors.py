@@ -7,11 +7,13 @@ tests run them with DuckDB as an independent check.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rivulet.functions.json import json_object
-from rivulet.operators import layout, rolling, transforms, upsert
+from rivulet.operators import layout, rolling, transforms, udfs, upsert
 from rivulet.operators.combine import union_all
 from rivulet.operators.scan import Running, running
 from rivulet.sources.tables import read_table
@@ -239,6 +241,17 @@ def latest_json(df: DataFrame, key: str = "id") -> DataFrame:
     return df.groupBy(key).agg(best["json"].alias("json"))
 
 
+LATEST_JSON_SQL = """
+SELECT id AS field, arg_max(json_object_text, seq) AS value FROM (
+  SELECT id, seq, '{' || concat_ws(',',
+      CASE WHEN id IS NOT NULL THEN '"id":' || to_json(id) END,
+      CASE WHEN ts IS NOT NULL THEN '"ts":' || CAST(ts AS VARCHAR) END,
+      CASE WHEN vc IS NOT NULL THEN '"vc":' || CAST(vc AS VARCHAR) END) || '}' AS json_object_text
+  FROM water_readings)
+GROUP BY id
+"""
+
+
 def latest_to_kv_hash(spark: SparkSession, folder: str, hash_key: str = "sensor") -> DataFrame:
     """Hash fields to set: one per sensor id, holding its latest reading as JSON."""
     latest = latest_json(readings(spark, folder))
@@ -313,3 +326,45 @@ def level_store_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Readings the merge refuses, with the reason."""
     df = readings(spark, folder).withColumn("reason", _store_reason())
     return df.where(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------- user functions
+
+def square_series(s: pd.Series) -> pd.Series:
+    """Check function for the scalar user function: the 64-bit square, null for null."""
+    wide = s.astype("Int64")
+    return wide * wide
+
+
+def udf_scalar(spark: SparkSession, folder: str) -> DataFrame:
+    """A user-defined vectorised scalar function over every reading; here the squared level."""
+    return udfs.apply_scalar(readings(spark, folder), square_series, "vc", "result", "bigint")
+
+
+UDF_SCALAR_SQL = "SELECT seq, CAST(vc AS BIGINT) * CAST(vc AS BIGINT) AS result FROM water_readings"
+
+HASH_BASE = 31
+HASH_MODULUS = 1_000_000_007
+
+FOLD_STATE = StructType([StructField("n", LongType()), StructField("fold", LongType())])
+
+
+def hash_zero() -> tuple:
+    return (0, 0)
+
+
+def hash_step(state: tuple, value) -> tuple:
+    """Polynomial hash step: ``acc * 31 + v`` modulo a prime, non-negative."""
+    n, acc = state
+    return (n + 1, (acc * HASH_BASE + int(value)) % HASH_MODULUS)
+
+
+def hash_merge(a: tuple, b: tuple) -> tuple:
+    """Hash of segment ``a`` followed by segment ``b``: shift ``a`` by ``b``'s length."""
+    return (a[0] + b[0], (a[1] * pow(HASH_BASE, b[0], HASH_MODULUS) + b[1]) % HASH_MODULUS)
+
+
+def udaf_ordered_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """A user-defined, order-sensitive fold per sensor; here a polynomial hash of its levels."""
+    df = readings(spark, folder).where(F.col("vc").isNotNull())
+    return udfs.ordered_fold(df, ["id"], "seq", "vc", hash_zero, hash_step, FOLD_STATE, merge=hash_merge)

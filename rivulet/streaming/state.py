@@ -1,0 +1,86 @@
+"""Per-key state machines for order-sensitive streams, run with ``applyInPandasWithState``.
+
+Spark groups each micro-batch by key and calls the function with the key's new rows
+and its state. The function sorts the rows by arrival, steps through them, and emits
+output rows. State is committed with each micro-batch in the checkpoint, so a restart
+resumes exactly where the last committed batch ended. Sources must deliver batches in
+arrival order across batches (a landing folder read oldest file first does).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+ROLLING_OUT = "seq long, id string, ts long, vc long"
+ROLLING_STATE = "first_ts long, first_vc long, total long"
+
+
+def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+
+
+def _subtract_fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = _rows(pdfs)
+    if state.exists:
+        first_ts, first_vc, total = state.get
+    else:
+        first = rows.iloc[0]
+        first_ts = None if pd.isna(first["ts"]) else int(first["ts"])
+        first_vc, total = int(first["vc"]), 0
+    out = []
+    for seq, vc in zip(rows["seq"].tolist(), rows["vc"].tolist()):
+        total += int(vc)
+        out.append((int(seq), key[0], first_ts, 2 * first_vc - total))
+    state.update((first_ts, first_vc, total))
+    yield pd.DataFrame.from_records(out, columns=["seq", "id", "ts", "vc"]).astype({"ts": "Int64"})
+
+
+def rolling_reduce_stream(readings: DataFrame) -> DataFrame:
+    """Per sensor, the fold ``first level - later levels``, one output row per reading.
+
+    Readings with a null level take no part. State per sensor is its first reading's time
+    and level and the running total.
+    """
+    rows = readings.where("vc IS NOT NULL").select("seq", "id", "ts", "vc")
+    return rows.groupBy("id").applyInPandasWithState(
+        _subtract_fold, ROLLING_OUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+MATCH_OUT = ("tx_id string, order_seq long, receipt_seq long, order_id long, order_ts long, "
+             "pay_channel string, receipt_ts long")
+WAITING_STATE = "side string, seq long, ts long, order_id long, pay_channel string"
+
+
+def _none(v):
+    return None if pd.isna(v) else v
+
+
+def _consume_once(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    waiting = state.get if state.exists else None
+    out = []
+    for row in _rows(pdfs).itertuples(index=False):
+        current = (row.side, int(row.seq), int(row.ts), _none(row.order_id), _none(row.pay_channel))
+        if waiting is not None and waiting[0] != current[0]:
+            o, r = (waiting, current) if current[0] == "receipt" else (current, waiting)
+            out.append((key[0], o[1], r[1], o[3], o[2], r[4], r[2]))
+            waiting = None
+        else:
+            waiting = current
+    if waiting is None:
+        if state.exists:
+            state.remove()
+    else:
+        state.update(waiting)
+    cols = ["tx_id", "order_seq", "receipt_seq", "order_id", "order_ts", "pay_channel", "receipt_ts"]
+    yield pd.DataFrame.from_records(out, columns=cols).astype({"order_id": "Int64"})
+
+
+def reconcile_stream(arrivals: DataFrame) -> DataFrame:
+    """Consume-once matches of a stream of arrivals (``tx_id, seq, side, ts, order_id,
+    pay_channel``). Each id keeps at most one waiting row in state, and it never expires."""
+    return arrivals.groupBy("tx_id").applyInPandasWithState(
+        _consume_once, MATCH_OUT, WAITING_STATE, "append", GroupStateTimeout.NoTimeout)
