@@ -59,11 +59,16 @@ def _none(v):
     return None if pd.isna(v) else v
 
 
+def _int_or_none(v):
+    # A column that is null on one side arrives as float64 in pandas; state fields are longs.
+    return None if pd.isna(v) else int(v)
+
+
 def _consume_once(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     waiting = state.get if state.exists else None
     out = []
     for row in _rows(pdfs).itertuples(index=False):
-        current = (row.side, int(row.seq), int(row.ts), _none(row.order_id), _none(row.pay_channel))
+        current = (row.side, int(row.seq), int(row.ts), _int_or_none(row.order_id), _none(row.pay_channel))
         if waiting is not None and waiting[0] != current[0]:
             o, r = (waiting, current) if current[0] == "receipt" else (current, waiting)
             out.append((key[0], o[1], r[1], o[3], o[2], r[4], r[2]))
