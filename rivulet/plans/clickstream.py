@@ -227,3 +227,13 @@ CHANNEL_TOTALS_SQL = """
 SELECT channel, behavior, channel || '_' || behavior AS label, count(*) AS events
 FROM marketing_events GROUP BY channel, behavior
 """
+
+
+def ad_click_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Final click count per (province, ad): the last running row of each group."""
+    return clicks(spark, folder).groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def channel_event_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Final event count per (channel, behavior) with its label."""
+    return channel_totals(marketing(spark, folder))

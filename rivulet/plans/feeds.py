@@ -138,6 +138,30 @@ def feed_counts(checked: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
 
 
+def raw_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and rejected line counts per feed of the raw line table."""
+    return feed_counts(all_feeds_checked(distinct_lines(raw_lines(spark, folder))))
+
+
+def raw_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table: every rejected raw line with feed, offset, line and reason."""
+    checked = all_feeds_checked(distinct_lines(raw_lines(spark, folder)))
+    return checked.where(F.col("reason").isNotNull())
+
+
+def write_quarantine(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write one typed table per feed and the rejects table under ``out``; return the counts.
+
+    Each feed's table is written from its own parse. The counts come from the table
+    check, which reads the raw lines once for all feeds.
+    """
+    for feed in LAYOUTS:
+        typed, _ = ingest(spark, folder, feed)
+        typed.write.mode("overwrite").parquet(f"{out}/{feed}")
+    raw_feed_rejects(spark, folder).write.mode("overwrite").parquet(f"{out}/rejects")
+    return raw_feed_counts(spark, folder)
+
+
 # ---------------------------------------------------------------- whole jobs from raw lines
 
 def _kept_page_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,3 +324,51 @@ FROM (SELECT DISTINCT feed, "offset", line, string_split(line, ',') AS p FROM ra
 TOPIC_ECHO_SQL = """
 SELECT DISTINCT "offset", line AS value, 'kafka source> ' || line AS rendered FROM raw_lines WHERE feed = 'sensor'
 """
+
+
+def _feed_check_sql() -> str:
+    """SQL giving every distinct raw line its feed and validity."""
+    parts = []
+    for feed in LAYOUTS:
+        parts.append(f"SELECT '{feed}' AS feed, \"offset\" FROM ({_ingest_sql(feed)})")
+    valid = " UNION ALL ".join(parts)
+    return (f"SELECT d.feed, d.\"offset\", v.feed IS NOT NULL AS valid FROM "
+            f"(SELECT DISTINCT feed, \"offset\" FROM raw_lines) d LEFT JOIN ({valid}) v "
+            f"ON d.feed = v.feed AND d.\"offset\" = v.\"offset\"")
+
+
+RAW_FEED_COUNTS_SQL = f"""
+SELECT feed, count(*) FILTER (WHERE valid) AS valid, count(*) FILTER (WHERE NOT valid) AS rejected
+FROM ({_feed_check_sql()}) GROUP BY feed
+"""
+
+# Consume-once over the parsed feeds, in the order (ts, order lines first, offset).
+ORDER_RECEIPT_REPORT_SQL = f"""
+WITH o AS (SELECT * FROM ({INGEST_ORDER_SQL}) WHERE tx_id <> ''),
+r AS ({INGEST_RECEIPT_SQL}),
+u AS (
+  SELECT tx_id, "offset", 0 AS side, ts, order_id, CAST(NULL AS VARCHAR) AS pay_channel FROM o
+  UNION ALL
+  SELECT tx_id, "offset", 1 AS side, ts, CAST(NULL AS BIGINT), pay_channel FROM r),
+s1 AS (
+  SELECT *, row_number() OVER w AS rn, lag(side) OVER w AS p_side, lag("offset") OVER w AS p_offset,
+         lag(ts) OVER w AS p_ts, lag(order_id) OVER w AS p_order_id, lag(pay_channel) OVER w AS p_pay_channel
+  FROM u WINDOW w AS (PARTITION BY tx_id ORDER BY ts, side, "offset")),
+s2 AS (
+  SELECT *, max(CASE WHEN p_side IS NULL OR p_side = side THEN rn END)
+              OVER (PARTITION BY tx_id ORDER BY ts, side, "offset"
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS anchor
+  FROM s1),
+m AS (
+  SELECT tx_id,
+         CASE WHEN side = 1 THEN p_offset ELSE "offset" END AS order_offset,
+         CASE WHEN side = 1 THEN "offset" ELSE p_offset END AS receipt_offset,
+         CASE WHEN side = 1 THEN p_order_id ELSE order_id END AS order_id,
+         CASE WHEN side = 1 THEN p_ts ELSE ts END AS order_ts,
+         CASE WHEN side = 1 THEN pay_channel ELSE p_pay_channel END AS pay_channel,
+         CASE WHEN side = 1 THEN ts ELSE p_ts END AS receipt_ts
+  FROM s2 WHERE (rn - anchor) % 2 = 1)
+SELECT *, 'order ' || CAST(order_id AS VARCHAR) || ' reconciled: payment ' || tx_id || ' matches its receipt'
+          AS message
+FROM m
+"""

@@ -131,6 +131,17 @@ def export_match_messages(spark: SparkSession, folder: str, template: str = MATC
                           match_message(F.col("order_id"), F.col("tx_id"), template).alias("message"))
 
 
+EXPORT_MATCH_MESSAGES_SQL = _CONSUME_ONCE_CTE + """,
+m AS (
+  SELECT tx_id, CASE WHEN side = 'receipt' THEN p_seq ELSE seq END AS order_seq,
+         CASE WHEN side = 'receipt' THEN p_order_id ELSE order_id END AS order_id
+  FROM flags WHERE matched)
+SELECT order_seq, tx_id, order_id,
+       'order ' || CAST(order_id AS VARCHAR) || ' reconciled: payment ' || tx_id || ' matches its receipt' AS message
+FROM m
+"""
+
+
 def connect_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and receipts as one tagged table; filtering on ``side`` gives each back unchanged."""
     cols = ["seq", "order_id", "event_type", "tx_id", "pay_channel", "ts"]

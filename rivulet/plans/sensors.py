@@ -241,16 +241,43 @@ def latest_json(df: DataFrame, key: str = "id") -> DataFrame:
     return df.groupBy(key).agg(best["json"].alias("json"))
 
 
-LATEST_JSON_SQL = """
-SELECT id AS field, arg_max(json_object_text, seq) AS value FROM (
-  SELECT id, seq, '{' || concat_ws(',',
+# A reading as compact JSON in SQL: keys id, ts, vc in that order, null fields left out.
+_READING_JSON = """'{' || concat_ws(',',
       CASE WHEN id IS NOT NULL THEN '"id":' || to_json(id) END,
       CASE WHEN ts IS NOT NULL THEN '"ts":' || CAST(ts AS VARCHAR) END,
-      CASE WHEN vc IS NOT NULL THEN '"vc":' || CAST(vc AS VARCHAR) END) || '}' AS json_object_text
-  FROM water_readings)
+      CASE WHEN vc IS NOT NULL THEN '"vc":' || CAST(vc AS VARCHAR) END) || '}'"""
+
+LATEST_JSON_SQL = f"""
+SELECT id AS field, arg_max(j, seq) AS value FROM (SELECT id, seq, {_READING_JSON} AS j FROM water_readings)
 GROUP BY id
 """
 
+LATEST_TO_KV_HASH_SQL = f"SELECT 'sensor' AS hash_key, field, value FROM ({LATEST_JSON_SQL})"
+
+LATEST_TO_INDEX_DOCS_SQL = f"""
+SELECT 'sensor' AS "index", '_doc' AS doc_type, field AS doc_id, value AS source FROM ({LATEST_JSON_SQL})
+"""
+
+EXPORT_JSON_RECORDS_SQL = f"SELECT seq, {_READING_JSON} AS json FROM water_readings"
+
+KAFKA_MESSAGES_SQL = f"SELECT seq, CAST(NULL AS VARCHAR) AS key, {_READING_JSON} AS value FROM water_readings"
+
+EXPORT_JSON_ARRAYS_SQL = f"""
+SELECT id, chunk_no, CAST(count(*) AS INTEGER) AS n, '[' || string_agg(j, ',' ORDER BY seq) || ']' AS json
+FROM (SELECT id, seq, {_READING_JSON} AS j,
+             CAST((row_number() OVER (PARTITION BY id ORDER BY seq) - 1) // 100 AS BIGINT) AS chunk_no
+      FROM water_readings)
+GROUP BY id, chunk_no
+"""
+
+TOPIC_MESSAGES_SQL = f"""
+SELECT chunk_no, CAST(count(*) AS INTEGER) AS n, '[' || string_agg(j, ',' ORDER BY seq) || ']' AS value
+FROM (SELECT seq, {_READING_JSON} AS j,
+             CAST((row_number() OVER (ORDER BY seq) - 1) // 1000 AS BIGINT) AS chunk_no
+      FROM water_readings)
+GROUP BY chunk_no
+"""
+
 
 def latest_to_kv_hash(spark: SparkSession, folder: str, hash_key: str = "sensor") -> DataFrame:
     """Hash fields to set: one per sensor id, holding its latest reading as JSON."""
