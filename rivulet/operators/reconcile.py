@@ -13,19 +13,19 @@ Consume-once as a table job: number each id's rows ``rn`` in arrival order. A ro
 *anchor* when it is the id's first row or has the same side as the row before it.
 Anchors always wait, and from an anchor on the sides alternate, each row matching the
 one before it. So a row matches exactly when ``rn - anchor`` is odd, with ``anchor``
-the latest anchor up to it, and its partner is the previous row. Both quantities are
-running aggregates (previous row, running count, running max), computed with the
-two-level scan so a hot id is not held by one task.
+the latest anchor up to it, and its partner is the previous row. Both are running
+quantities (previous row, running count, running max), computed in one two-level pass
+over arrival-range buckets, so a hot id is not held by one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import BUCKET, KEY, Running, prepare, running
+from rivulet.operators.scan import BUCKET, KEY, prepare
 
 ORDER_SIDE, RECEIPT_SIDE = "order", "receipt"
 
@@ -84,18 +84,62 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
                        buckets: int | None = None) -> DataFrame:
     """Mark each arrival ``matched`` or not under consume-once, with its partner in ``prev``.
 
-    ``events`` has ``tx_id``, ``side`` and the ``order`` columns (unique per id).
-    ``prev`` is a struct of the id's previous arrival, null on its first one. Scan
-    columns are kept so a follow-up step can reuse the partitioning.
+    ``events`` has ``tx_id``, ``side`` and the ``order`` columns (unique per id). ``prev``
+    is a struct of the id's previous arrival, null on its first one; ``rn`` is the
+    arrival number within the id and ``anchor`` the latest anchor's number.
+
+    One two-level pass. Within each ``(id, bucket)``, a window gives the local row
+    number, the previous row and the latest local anchor. The bucket's first row is
+    left open, since whether it is an anchor depends on the bucket before. A small
+    table with one row per ``(id, bucket)`` then carries across buckets the row offset,
+    the previous bucket's last row, whether each bucket's first row is an anchor, and
+    the latest anchor before the bucket. It is joined back once. Rows are shuffled once.
     """
     order = list(order)
-    payload = F.struct(*[F.col(c) for c in events.columns if c != "tx_id"])
+    order_cols = [F.col(c) for c in order]
+    # The payload holds every input column, so both branches below read the same columns.
+    payload = F.struct(*[F.col(c) for c in events.columns])
     base = prepare(events, ["tx_id"], order[0], buckets)
-    step1 = running(base, ["tx_id"], order,
-                    [Running("rn", "count"), Running("prev", "prev", payload)], keep_scan_columns=True)
-    anchor_rn = F.when(F.col("prev").isNull() | (F.col("prev")["side"] == F.col("side")), F.col("rn"))
-    step2 = running(step1, ["tx_id"], order, [Running("anchor", "max", anchor_rn)], keep_scan_columns=True)
-    return step2.withColumn("matched", ((F.col("rn") - F.col("anchor")) % 2) == 1)
+    # An explicit exchange gives the row branch and the totals branch one identical
+    # shuffle, which Spark then writes once and reads twice.
+    clustered = base.repartition(KEY, BUCKET)
+
+    w = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = clustered.select("*", F.count(F.lit(1)).over(upto).alias("_lrn"),
+                             F.lag(payload).over(w).alias("_lprev"))
+    local_anchor = F.when(F.col("_lprev").isNotNull() & (F.col("_lprev")["side"] == F.col("side")), F.col("_lrn"))
+    local = local.select("*", F.max(local_anchor).over(upto).alias("_lanchor"))
+
+    ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], payload.alias("v"))
+    totals = local.groupBy(KEY, BUCKET).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.min(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], F.col("side").alias("side")))
+        ["side"].alias("_first_side"),
+        F.max(ordered)["v"].alias("_last"),
+        F.max(local_anchor).alias("_bmax"))
+    before = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    step = totals.select(
+        KEY, BUCKET, "_bmax",
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        F.last("_last").over(before).alias("_plast"),
+        "_first_side")
+    step = step.withColumn("_first_anchor",
+                           F.col("_plast").isNull() | (F.col("_plast")["side"] == F.col("_first_side")))
+    step = step.withColumn("_banchor", F.greatest(F.when(F.col("_first_anchor"), F.col("_off") + 1),
+                                                  F.col("_bmax") + F.col("_off")))
+    prefix = step.select(KEY, BUCKET, "_off", "_plast", "_first_anchor",
+                         F.max("_banchor").over(before).alias("_panchor"))
+
+    joined = local.join(prefix, [KEY, BUCKET], "left")
+    rn = F.col("_lrn") + F.col("_off")
+    anchor = F.greatest(F.col("_panchor"), F.when(F.col("_first_anchor"), F.col("_off") + 1),
+                        F.col("_lanchor") + F.col("_off"))
+    out = joined.select(*base.columns,
+                        rn.alias("rn"),
+                        F.coalesce(F.col("_lprev"), F.col("_plast")).alias("prev"),
+                        anchor.alias("anchor"))
+    return out.withColumn("matched", ((F.col("rn") - F.col("anchor")) % 2) == 1)
 
 
 def consume_once(orders: DataFrame, receipts: DataFrame, key: str = "tx_id",

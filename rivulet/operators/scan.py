@@ -87,7 +87,9 @@ def with_bucket(df: DataFrame, column: str, splits: Sequence[float], name: str =
     bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol=tmp,
                             outputCol=name, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(tmp, F.col(column).cast("double")))
-    return out.withColumn(name, F.col(name).cast("int")).drop(tmp)
+    # Non-nullable, so no inferred null filter makes two uses of one input look different.
+    # A null order value sorts first, and so goes to the first bucket.
+    return out.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0))).drop(tmp)
 
 
 def with_scan_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import layout, transforms
-from rivulet.operators.scan import Running, running
+from rivulet.operators.scan import Running, default_buckets, order_splits, running
 from rivulet.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -79,7 +79,8 @@ SELECT seq, count(*) {_GLOBAL_RUNNING} AS n FROM user_behavior WHERE behavior =
 """
 
 
-def running_distinct(df: DataFrame, user: str, order: str, out: str, buckets: int | None = None) -> DataFrame:
+def running_distinct(df: DataFrame, user: str, order: str, out: str, buckets: int | None = None,
+                     splits=None) -> DataFrame:
     """Distinct non-null ``user`` values among rows up to each row, in ``order``: one row per input row.
 
     A user adds one at its first row. First rows come from ``groupBy(user).min(order)``,
@@ -87,11 +88,13 @@ def running_distinct(df: DataFrame, user: str, order: str, out: str, buckets: in
     Each first row becomes a marker placed just before its row. A running sum of the
     markers, over the union of rows and markers, gives the count.
     """
+    if splits is None:
+        splits = order_splits(df, order, buckets or default_buckets(df))
     rows = df.select(F.col(order).alias("_o"), F.lit(1).alias("_emit"), F.lit(0).alias("_flag"))
     firsts = (df.where(F.col(user).isNotNull()).groupBy(user).agg(F.min(order).alias("_o"))
               .select("_o", F.lit(0).alias("_emit"), F.lit(1).alias("_flag")))
     marked = rows.unionByName(firsts)
-    out_df = running(marked, [], ["_o", "_emit"], [Running(out, "sum", F.col("_flag"))], buckets)
+    out_df = running(marked, [], ["_o", "_emit"], [Running(out, "sum", F.col("_flag"))], splits=splits)
     return out_df.where("_emit = 1").select(F.col("_o").alias(order), F.col(out).cast("bigint").alias(out))
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from rivulet.functions.parse import parse_fields, split_fields
+from rivulet.functions.parse import check_by_layout, parse_columns, split_fields
 from rivulet.operators import reconcile
-from rivulet.operators.scan import Running, running
+from rivulet.operators.scan import Running, default_buckets, order_splits, running
 from rivulet.operators.udfs import expand
 from rivulet.plans.clickstream import PAGE_VIEW, running_distinct
 from rivulet.plans.payments import match_message
@@ -51,8 +51,7 @@ def distinct_lines(df: DataFrame, feed: str | None = None) -> DataFrame:
 
 def parse_feed(lines: DataFrame, layout: Sequence[tuple[str, str]], line_col: str = "line") -> DataFrame:
     """Every line with its typed fields and ``reason`` (null when the line is valid)."""
-    typed, reason = parse_fields(F.col(line_col), layout)
-    return lines.select("*", *typed, reason.alias("reason"))
+    return parse_columns(lines, layout, line_col)
 
 
 def valid_rows(parsed: DataFrame, layout: Sequence[tuple[str, str]], keep: Sequence[str] = ("offset",)) -> DataFrame:
@@ -116,13 +115,8 @@ def all_feeds_checked(df: DataFrame) -> DataFrame:
     Each feed's layout applies to its own lines, through one ``CASE`` on ``feed``. The
     table is read once, not once per feed.
     """
-    reason = None
-    for feed, layout in LAYOUTS.items():
-        _, feed_reason = parse_fields(F.col("line"), layout)
-        cond = F.col("feed") == feed
-        reason = F.when(cond, feed_reason) if reason is None else reason.when(cond, feed_reason)
-    reason = reason.otherwise(F.lit("unknown feed"))
-    return df.select("feed", "offset", "line", reason.alias("reason"))
+    checked = check_by_layout(df.select("feed", "offset", "line"), LAYOUTS, "feed")
+    return checked.select("feed", "offset", "line", "reason")
 
 
 def raw_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,30 +163,42 @@ def _kept_page_views(spark: SparkSession, folder: str) -> DataFrame:
     return typed.where(F.col("behavior") == PAGE_VIEW)
 
 
+def feed_splits(spark: SparkSession, folder: str, feeds: Sequence[str], buckets: int | None = None) -> list[float]:
+    """Bucket boundaries of a running scan over feed lines, from the raw offsets alone.
+
+    The quantile pass reads one column with the feed filter pushed into the scan,
+    instead of deduplicating and parsing every line a second time.
+    """
+    raw = raw_lines(spark, folder).where(F.col("feed").isin(*feeds)).select("offset")
+    return order_splits(raw, "offset", buckets or default_buckets(raw))
+
+
 def page_view_report(spark: SparkSession, folder: str) -> DataFrame:
     """Page views of the raw behaviour feed, each with the running count labelled ``pv``."""
     views = _kept_page_views(spark, folder).select("offset")
-    out = running(views, [], "offset", [Running("pv_count", "count")])
+    out = running(views, [], "offset", [Running("pv_count", "count")],
+                  splits=feed_splits(spark, folder, ["behavior"]))
     return out.select("offset", F.lit("pv").alias("label"), "pv_count")
 
 
 def page_view_counter_report(spark: SparkSession, folder: str) -> DataFrame:
     """Page views of the raw behaviour feed with their bare running number."""
     views = _kept_page_views(spark, folder).select("offset")
-    return running(views, [], "offset", [Running("n", "count")]).select("offset", "n")
+    return running(views, [], "offset", [Running("n", "count")],
+                   splits=feed_splits(spark, folder, ["behavior"])).select("offset", "n")
 
 
 def unique_visitor_report(spark: SparkSession, folder: str) -> DataFrame:
     """On every page view of the raw feed, distinct visitors so far (users as parsed integers)."""
     views = _kept_page_views(spark, folder).select("offset", "user_id")
-    return running_distinct(views, "user_id", "offset", "uv")
+    return running_distinct(views, "user_id", "offset", "uv", splits=feed_splits(spark, folder, ["behavior"]))
 
 
 def ad_click_report(spark: SparkSession, folder: str) -> DataFrame:
     """For every valid click line, the running click count of its (province, ad)."""
     typed, _ = ingest(spark, folder, "adclick")
     out = running(typed.select("offset", "province", "ad_id"), ["province", "ad_id"], "offset",
-                  [Running("clicks", "count")])
+                  [Running("clicks", "count")], splits=feed_splits(spark, folder, ["adclick"]))
     return out.select("offset", "province", "ad_id", "clicks")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import json_object
-from rivulet.functions.parse import parse_fields
+from rivulet.functions.parse import parse_columns
 from rivulet.operators import upsert
 from rivulet.operators.reconcile import arrivals
 from rivulet.plans.clickstream import channel_label, page_view_rows
@@ -79,9 +79,8 @@ def level_update_stream(readings: DataFrame) -> DataFrame:
 
 def parsed_line_stream(lines: DataFrame, layout, keep=("offset",)) -> DataFrame:
     """Lines with typed fields and a reject ``reason``; repeated ``(feed, offset)`` copies dropped."""
-    distinct = lines.dropDuplicates(["feed", "offset"])
-    typed, reason = parse_fields(F.col("line"), layout)
-    return distinct.select("feed", *keep, "line", *typed, reason.alias("reason"))
+    distinct = lines.dropDuplicates(["feed", "offset"]).select("feed", *keep, "line")
+    return parse_columns(distinct, layout)
 
 
 # ---------------------------------------------------------------- runners
