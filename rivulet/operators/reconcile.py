@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import BUCKET, KEY, prepare
+from rivulet.operators.scan import BUCKET, COLD, KEY, bounded_broadcast, prepare_with_bound
 
 ORDER_SIDE, RECEIPT_SIDE = "order", "receipt"
 
@@ -97,22 +97,19 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
     """
     order = list(order)
     order_cols = [F.col(c) for c in order]
-    # The payload holds every input column, so both branches below read the same columns.
-    payload = F.struct(*[F.col(c) for c in events.columns])
-    base = prepare(events, ["tx_id"], order[0], buckets)
-    # An explicit exchange gives the row branch and the totals branch one identical
-    # shuffle, which Spark then writes once and reads twice.
-    clustered = base.repartition(KEY, BUCKET)
+    payload = F.struct(*[F.col(c) for c in events.columns if c != "tx_id"])
+    base, pairs = prepare_with_bound(events, ["tx_id"], order[0], buckets, None)
 
     w = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = clustered.select("*", F.count(F.lit(1)).over(upto).alias("_lrn"),
-                             F.lag(payload).over(w).alias("_lprev"))
+    local = base.select("*", F.count(F.lit(1)).over(upto).alias("_lrn"), F.lag(payload).over(w).alias("_lprev"))
     local_anchor = F.when(F.col("_lprev").isNotNull() & (F.col("_lprev")["side"] == F.col("side")), F.col("_lrn"))
     local = local.select("*", F.max(local_anchor).over(upto).alias("_lanchor"))
 
     ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], payload.alias("v"))
-    totals = local.groupBy(KEY, BUCKET).agg(
+    # Cold ids sit whole in one window partition and need no prefix. The filter is on a
+    # partition column, so only hot rows reach the totals branch.
+    totals = local.where(F.col(BUCKET) != COLD).groupBy(KEY, BUCKET).agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.min(F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], F.col("side").alias("side")))
         ["side"].alias("_first_side"),
@@ -131,10 +128,12 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
     prefix = step.select(KEY, BUCKET, "_off", "_plast", "_first_anchor",
                          F.max("_banchor").over(before).alias("_panchor"))
 
-    joined = local.join(prefix, [KEY, BUCKET], "left")
-    rn = F.col("_lrn") + F.col("_off")
-    anchor = F.greatest(F.col("_panchor"), F.when(F.col("_first_anchor"), F.col("_off") + 1),
-                        F.col("_lanchor") + F.col("_off"))
+    joined = local.join(bounded_broadcast(prefix, pairs), [KEY, BUCKET], "left")
+    # Rows of cold ids find no prefix: no rows before them, and their first row is an anchor.
+    off = F.coalesce(F.col("_off"), F.lit(0))
+    first_anchor = F.coalesce(F.col("_first_anchor"), F.lit(True))
+    rn = F.col("_lrn") + off
+    anchor = F.greatest(F.col("_panchor"), F.when(first_anchor, off + 1), F.col("_lanchor") + off)
     out = joined.select(*base.columns,
                         rn.alias("rn"),
                         F.coalesce(F.col("_lprev"), F.col("_plast")).alias("prev"),

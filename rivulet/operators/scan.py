@@ -5,20 +5,23 @@ is a running window, ``agg(...).over(partitionBy(key).orderBy(seq))``. Written d
 that puts every row of a key in one task, and a window with no key puts the whole table
 in one task. Either fails at scale when one sensor, user or ad holds a third of the rows.
 
-This module computes the same values in two levels:
-
-1. Rows get a *bucket*, a contiguous range of the order column. Bucket boundaries are
-   approximate quantiles of that column, so each bucket holds about ``1/buckets`` of the
-   table whatever the key distribution.
-2. Within each ``(key, bucket)``, a running window gives the local aggregate.
-3. The per-``(key, bucket)`` totals (at most one row per bucket for any key) are
-   prefix-combined across the key's earlier buckets and joined back.
+This module computes the same values without one task per key:
+
+1. A key is *hot* when it holds more than ``1/buckets`` of the rows, so there are fewer
+   than ``buckets`` hot keys, a list small enough to collect and broadcast.
+2. Cold keys take a plain running window partitioned by key. Each holds at most one
+   bucket's share of the rows.
+3. Hot rows (every row, when there is no key) get a *bucket*, a contiguous range of the
+   order column. Bucket boundaries are approximate quantiles of that column, so each
+   bucket holds about ``1/buckets`` of the table. Within each ``(key, bucket)`` a running
+   window gives the local value. The per-``(key, bucket)`` totals are prefix-combined
+   across the key's earlier buckets and joined back.
 
 Every aggregate used here is associative (count, sum, min, max, first-by-order and
 last-by-order), so the local value combined with the prefix of earlier buckets equals
-the running value over the whole key. The large shuffle is by ``(key, bucket)``. The
-bucket totals, the prefix window and the join back all keep that partitioning, so there
-is no second large exchange.
+the running value over the whole key. Rows are shuffled once, by ``(key, bucket)``. The
+prefix table has at most one row per hot key and bucket, and is broadcast when that
+bound is small. Cold rows skip it entirely.
 """
 
 from __future__ import annotations
@@ -29,9 +32,14 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 KEY = "_scan_key"
 BUCKET = "_scan_bucket"
+COLD = -1
+
+# Largest prefix table (hot keys times buckets) that is broadcast without a runtime check.
+BROADCAST_PAIRS = 1_000_000
 
 KINDS = ("count", "sum", "min", "max", "first", "prev")
 
@@ -99,12 +107,71 @@ def with_scan_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
 
 
+def profile(df: DataFrame, column: str, buckets: int) -> tuple[int, list[float]]:
+    """Row count and bucket boundaries of ``column`` in one aggregation job.
+
+    Only the count and ``buckets - 1`` numbers come back to the driver.
+    """
+    if buckets <= 1:
+        return df.count(), []
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(F.col(column), probs, max(10_000, 4 * buckets)).alias("q")).first()
+    out: list[float] = []
+    for q in row["q"] or []:
+        if q is not None and (not out or float(q) > out[-1]):
+            out.append(float(q))
+    return row["n"], out
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], buckets: int, total: int | None = None) -> list:
+    """Keys holding more than ``1/buckets`` of the rows; there are fewer than ``buckets``.
+
+    A per-key count, aggregated partially on the map side, of which only the hot keys come
+    back to the driver.
+    """
+    keyed = with_scan_key(df.select(*keys), keys).select(KEY)
+    total = keyed.count() if total is None else total
+    if total == 0 or buckets <= 1:
+        return []
+    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > total / buckets).select(KEY).collect()
+
+
+def prepare_with_bound(df: DataFrame, keys: Sequence[str], order: str, buckets: int | None,
+                       splits: Sequence[float] | None) -> tuple[DataFrame, int]:
+    """Scan columns, and a bound on the rows of the prefix table (hot keys times buckets)."""
+    buckets = buckets or default_buckets(df)
+    keyed = with_scan_key(df, keys)
+    if splits is None:
+        total, splits = profile(df, order, buckets)
+    else:
+        total = None
+    if not keys:
+        return with_bucket(keyed, order, splits), len(splits) + 1
+    hot = hot_keys(df, keys, buckets, total)
+    if not hot:
+        return keyed.withColumn(BUCKET, F.lit(COLD)), 0
+    spark = df.sparkSession
+    marks = spark.createDataFrame(hot, StructType([keyed.schema[KEY]])).withColumn("_hot", F.lit(True))
+    flagged = keyed.join(F.broadcast(marks), [KEY], "left").select(*keyed.columns, "_hot")
+    bucketed = with_bucket(flagged, order, splits)
+    bucketed = bucketed.withColumn(BUCKET, F.when(F.col("_hot"), F.col(BUCKET)).otherwise(F.lit(COLD)))
+    return bucketed.drop("_hot"), len(hot) * (len(splits) + 1)
+
+
 def prepare(df: DataFrame, keys: Sequence[str], order: str, buckets: int | None = None,
             splits: Sequence[float] | None = None) -> DataFrame:
-    """Add the scan key and bucket columns; reuse them across several scans of one input."""
-    if splits is None:
-        splits = order_splits(df, order, buckets or default_buckets(df))
-    return with_bucket(with_scan_key(df, keys), order, splits)
+    """Add the scan key and bucket columns (bucket ``COLD`` for rows of cold keys).
+
+    Several scans of one input can share them, and so the partitioning.
+    """
+    return prepare_with_bound(df, keys, order, buckets, splits)[0]
+
+
+def bounded_broadcast(prefix: DataFrame, pairs: int | None) -> DataFrame:
+    """Broadcast the prefix table when its row bound is known and small; else let the runtime pick."""
+    return F.broadcast(prefix) if pairs is not None and pairs <= BROADCAST_PAIRS else prefix
 
 
 def _local(agg: Running, order_cols: list[Column]) -> tuple[str, Column]:
@@ -185,17 +252,15 @@ def running(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
     """
     order = [order] if isinstance(order, str) else list(order)
     order_cols = [F.col(c) for c in order]
+    pairs = None
     if KEY not in df.columns or BUCKET not in df.columns:
-        df = prepare(df, keys, order[0], buckets, splits)
+        df, pairs = prepare_with_bound(df, keys, order[0], buckets, splits)
 
     local = df.select("*", *[c.alias(n) for n, c in (_local(a, order_cols) for a in aggs)])
-    # Totals come from the windowed rows, which are already clustered by (key, bucket):
-    # the aggregate needs no exchange and the row shuffle is written once.
-    totals = local.groupBy(KEY, BUCKET).agg(*[_total(a, order_cols) for a in aggs])
-    prefix = totals.select(KEY, BUCKET, *[_prefix(a) for a in aggs])
-    if not keys:
-        # At most one row per bucket: a bounded table, safe to broadcast.
-        prefix = F.broadcast(prefix)
+    # Only hot buckets need a prefix. The filter is on a partition column, so it moves below
+    # the window, and the totals are aggregated partially straight from the input.
+    totals = local.where(F.col(BUCKET) != COLD).groupBy(KEY, BUCKET).agg(*[_total(a, order_cols) for a in aggs])
+    prefix = bounded_broadcast(totals.select(KEY, BUCKET, *[_prefix(a) for a in aggs]), pairs)
     joined = local.join(prefix, [KEY, BUCKET], "left")
     out = joined.select(
         *[c for c in df.columns],
