@@ -53,13 +53,17 @@ def is_even(c: Column) -> Column:
 
 
 def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows for which ``predicate`` is true; null counts as false."""
-    return df.where(F.coalesce(predicate, F.lit(False)))
+    """Rows for which ``predicate`` is true; null counts as false.
+
+    The predicate goes to ``where`` as it is, so comparisons on columns reach the
+    Parquet scan as pushed filters.
+    """
+    return df.where(predicate)
 
 
 def equals_exactly(c: Column, value: str) -> Column:
-    """Case-, blank- and Unicode-exact comparison; null never matches."""
-    return F.coalesce(c == F.lit(value), F.lit(False))
+    """Case-, blank- and Unicode-exact comparison; null never matches in a filter."""
+    return c == F.lit(value)
 
 
 def tag_matching(df: DataFrame, predicate: Column, tag: str, value: str,
