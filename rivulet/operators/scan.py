@@ -240,21 +240,40 @@ def _combine(agg: Running) -> Column:
     return F.when(local.isNotNull(), local["v"]).otherwise(prior["v"])
 
 
+def drop_copies(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Keep one row per key and ``order`` value, for inputs where such rows are identical copies.
+
+    Copies share their key and bucket, so they meet in one partition of the scan, next to
+    each other in order. A window with the scan's own partitioning and order spots them,
+    adding neither an exchange nor a sort.
+    """
+    ordered = [F.col(c) for c in order]
+    w = Window.partitionBy(KEY, BUCKET).orderBy(*ordered)
+    position = F.struct(*ordered)
+    marked = df.withColumn("_copy", F.coalesce(F.lag(position).over(w) == position, F.lit(False)))
+    return marked.where(~F.col("_copy")).drop("_copy")
+
+
 def running(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
             aggs: Sequence[Running], buckets: int | None = None,
-            splits: Sequence[float] | None = None, keep_scan_columns: bool = False) -> DataFrame:
+            splits: Sequence[float] | None = None, keep_scan_columns: bool = False,
+            copies: bool = False) -> DataFrame:
     """Add one column per running aggregate, computed per key in ``order``.
 
     ``order`` names the ordering column, or several for a composite order whose first
-    column decides the bucket. The order must be unique within a key. When ``df``
-    already carries scan columns from :func:`prepare` (or from an earlier call with
-    ``keep_scan_columns=True``), they are reused, and so is the partitioning.
+    column decides the bucket. The order must be unique within a key, except that with
+    ``copies=True`` rows repeating a key and order value are taken as identical copies
+    and kept once. When ``df`` already carries scan columns from :func:`prepare` (or
+    from an earlier call with ``keep_scan_columns=True``), they are reused, and so is
+    the partitioning.
     """
     order = [order] if isinstance(order, str) else list(order)
     order_cols = [F.col(c) for c in order]
     pairs = None
     if KEY not in df.columns or BUCKET not in df.columns:
         df, pairs = prepare_with_bound(df, keys, order[0], buckets, splits)
+    if copies:
+        df = drop_copies(df, order)
 
     local = df.select("*", *[c.alias(n) for n, c in (_local(a, order_cols) for a in aggs)])
     # Only hot buckets need a prefix. The filter is on a partition column, so it moves below

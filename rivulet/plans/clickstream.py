@@ -80,13 +80,14 @@ SELECT seq, count(*) {_GLOBAL_RUNNING} AS n FROM user_behavior WHERE behavior =
 
 
 def running_distinct(df: DataFrame, user: str, order: str, out: str, buckets: int | None = None,
-                     splits=None) -> DataFrame:
+                     splits=None, copies: bool = False) -> DataFrame:
     """Distinct non-null ``user`` values among rows up to each row, in ``order``: one row per input row.
 
     A user adds one at its first row. First rows come from ``groupBy(user).min(order)``,
     which aggregates partially per task, so a crawler with a tenth of the rows is cheap.
     Each first row becomes a marker placed just before its row. A running sum of the
-    markers, over the union of rows and markers, gives the count.
+    markers, over the union of rows and markers, gives the count. With ``copies=True``,
+    rows repeating an ``order`` value are identical copies and count once.
     """
     if splits is None:
         splits = order_splits(df, order, buckets or default_buckets(df))
@@ -94,7 +95,8 @@ def running_distinct(df: DataFrame, user: str, order: str, out: str, buckets: in
     firsts = (df.where(F.col(user).isNotNull()).groupBy(user).agg(F.min(order).alias("_o"))
               .select("_o", F.lit(0).alias("_emit"), F.lit(1).alias("_flag")))
     marked = rows.unionByName(firsts)
-    out_df = running(marked, [], ["_o", "_emit"], [Running(out, "sum", F.col("_flag"))], splits=splits)
+    out_df = running(marked, [], ["_o", "_emit"], [Running(out, "sum", F.col("_flag"))], splits=splits,
+                     copies=copies)
     return out_df.where("_emit = 1").select(F.col("_o").alias(order), F.col(out).cast("bigint").alias(out))
 
 

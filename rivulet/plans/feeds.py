@@ -158,8 +158,16 @@ def write_quarantine(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole jobs from raw lines
 
+def parsed_copies(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Valid typed rows of a feed, parsed line by line where they are read, repeated
+    shipments not yet removed. The running scans drop the copies themselves, after a
+    shuffle that carries typed columns instead of raw text."""
+    lines = raw_lines(spark, folder).where(F.col("feed") == feed)
+    return valid_rows(parse_feed(lines, LAYOUTS[feed]), LAYOUTS[feed])
+
+
 def _kept_page_views(spark: SparkSession, folder: str) -> DataFrame:
-    typed, _ = ingest(spark, folder, "behavior")
+    typed = parsed_copies(spark, folder, "behavior")
     return typed.where(F.col("behavior") == PAGE_VIEW)
 
 
@@ -177,7 +185,7 @@ def page_view_report(spark: SparkSession, folder: str) -> DataFrame:
     """Page views of the raw behaviour feed, each with the running count labelled ``pv``."""
     views = _kept_page_views(spark, folder).select("offset")
     out = running(views, [], "offset", [Running("pv_count", "count")],
-                  splits=feed_splits(spark, folder, ["behavior"]))
+                  splits=feed_splits(spark, folder, ["behavior"]), copies=True)
     return out.select("offset", F.lit("pv").alias("label"), "pv_count")
 
 
@@ -185,20 +193,21 @@ def page_view_counter_report(spark: SparkSession, folder: str) -> DataFrame:
     """Page views of the raw behaviour feed with their bare running number."""
     views = _kept_page_views(spark, folder).select("offset")
     return running(views, [], "offset", [Running("n", "count")],
-                   splits=feed_splits(spark, folder, ["behavior"])).select("offset", "n")
+                   splits=feed_splits(spark, folder, ["behavior"]), copies=True).select("offset", "n")
 
 
 def unique_visitor_report(spark: SparkSession, folder: str) -> DataFrame:
     """On every page view of the raw feed, distinct visitors so far (users as parsed integers)."""
     views = _kept_page_views(spark, folder).select("offset", "user_id")
-    return running_distinct(views, "user_id", "offset", "uv", splits=feed_splits(spark, folder, ["behavior"]))
+    return running_distinct(views, "user_id", "offset", "uv", splits=feed_splits(spark, folder, ["behavior"]),
+                            copies=True)
 
 
 def ad_click_report(spark: SparkSession, folder: str) -> DataFrame:
     """For every valid click line, the running click count of its (province, ad)."""
-    typed, _ = ingest(spark, folder, "adclick")
+    typed = parsed_copies(spark, folder, "adclick")
     out = running(typed.select("offset", "province", "ad_id"), ["province", "ad_id"], "offset",
-                  [Running("clicks", "count")], splits=feed_splits(spark, folder, ["adclick"]))
+                  [Running("clicks", "count")], splits=feed_splits(spark, folder, ["adclick"]), copies=True)
     return out.select("offset", "province", "ad_id", "clicks")
 
 

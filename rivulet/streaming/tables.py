@@ -18,6 +18,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 EPOCH = "epoch"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk, checkpointed with each micro-batch.
+
+    Set this before the first query starts. Exact distinct visitors and waiting payments
+    never expire, so their state grows with the data and is better off the JVM heap.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def run_continuously(writer: DataStreamWriter, checkpoint: str, every: str = "1 minute",
+                     name: str | None = None) -> StreamingQuery:
+    """Start the query on an endless source with a micro-batch every ``every``; returns the
+    running query, which resumes from ``checkpoint`` whenever it is restarted."""
+    if name:
+        writer = writer.queryName(name)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Run the query over everything available now, in as many micro-batches as its source
     allows, and stop. Progress and state are kept in ``checkpoint``, so a later run resumes."""

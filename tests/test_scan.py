@@ -66,3 +66,23 @@ def test_no_single_partition_window_over_rows(spark):
     assert "Exchange hashpartitioning(_scan_bucket" in plan
     single = plan.index("Exchange SinglePartition")
     assert "HashAggregate" in plan[single:] or "SortAggregate" in plan[single:]
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # one key holds a third of the rows; no task may hold it whole
+    rows = [(s, "hot" if s % 3 == 0 else f"k{s % 500}", 1) for s in range(6000)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int")
+    out = running(df, ["k"], "seq", [Running("n", "count")], buckets=8)
+    placed = out.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert placed >= 4
+    want = {s: s // 3 + 1 for s in range(0, 6000, 3)}
+    assert {r.seq: r.n for r in out.where("k = 'hot'").collect()} == want
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan
+
+
+def test_cold_keys_skip_the_prefix(spark):
+    rows = [(s, f"k{s % 50}", 1) for s in range(1000)]
+    df = spark.createDataFrame(rows, "seq long, k string, v int")
+    out = running(df, ["k"], "seq", [Running("n", "count")], buckets=4)
+    assert {r.seq: r.n for r in out.collect()} == {s: s // 50 + 1 for s in range(1000)}
