@@ -8,7 +8,8 @@ in one task. Either fails at scale when one sensor, user or ad holds a third of
 This module computes the same values without one task per key:
 
 1. A key is *hot* when it holds more than ``1/buckets`` of the rows, so there are fewer
-   than ``buckets`` hot keys, a list small enough to collect and broadcast.
+   than ``buckets`` hot keys. A frequent-items sketch over a key hash finds them, in the
+   same aggregation job that counts the rows and finds the bucket boundaries.
 2. Cold keys take a plain running window partitioned by key. Each holds at most one
    bucket's share of the rows.
 3. Hot rows (every row, when there is no key) get a *bucket*, a contiguous range of the
@@ -32,7 +33,6 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 KEY = "_scan_key"
 BUCKET = "_scan_bucket"
@@ -107,35 +107,40 @@ def with_scan_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
 
 
-def profile(df: DataFrame, column: str, buckets: int) -> tuple[int, list[float]]:
-    """Row count and bucket boundaries of ``column`` in one aggregation job.
+def key_hash(keys: Sequence[str]) -> Column:
+    """64-bit hash of the key columns, used only to pick out hot keys.
 
-    Only the count and ``buckets - 1`` numbers come back to the driver.
+    Two keys sharing a hash both count as hot, which sends the cooler one through the
+    bucketed path as well: still exact, only less cheap.
     """
-    if buckets <= 1:
-        return df.count(), []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(F.col(column), probs, max(10_000, 4 * buckets)).alias("q")).first()
-    out: list[float] = []
-    for q in row["q"] or []:
-        if q is not None and (not out or float(q) > out[-1]):
-            out.append(float(q))
-    return row["n"], out
+    return F.xxhash64(*[F.col(k) for k in keys])
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], buckets: int, total: int | None = None) -> list:
-    """Keys holding more than ``1/buckets`` of the rows; there are fewer than ``buckets``.
+def profile(df: DataFrame, column: str, buckets: int, keys: Sequence[str] = (),
+            want_splits: bool = True) -> tuple[int, list[float], list[int]]:
+    """Row count, bucket boundaries of ``column`` and hot key hashes, in one aggregation job.
 
-    A per-key count, aggregated partially on the map side, of which only the hot keys come
-    back to the driver.
+    Hot keys hold more than ``1/buckets`` of the rows; a frequent-items sketch over the
+    key hash finds them. Only the count, ``buckets - 1`` boundaries and fewer than
+    ``buckets`` hashes come back to the driver.
     """
-    keyed = with_scan_key(df.select(*keys), keys).select(KEY)
-    total = keyed.count() if total is None else total
-    if total == 0 or buckets <= 1:
-        return []
-    counts = keyed.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > total / buckets).select(KEY).collect()
+    cols = [F.count(F.lit(1)).alias("n")]
+    if want_splits and buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cols.append(F.percentile_approx(F.col(column), probs, max(10_000, 4 * buckets)).alias("q"))
+    source = df
+    if keys and buckets > 1:
+        source = df.withColumn("_scan_hash", key_hash(keys))
+        cols.append(F.expr(f"approx_top_k(_scan_hash, {buckets}, {max(10_000, 4 * buckets)})").alias("top"))
+    row = source.agg(*cols).first()
+    total = row["n"]
+    splits: list[float] = []
+    for q in (row["q"] if "q" in row else None) or []:
+        if q is not None and (not splits or float(q) > splits[-1]):
+            splits.append(float(q))
+    hot = [t["item"] for t in (row["top"] if "top" in row else None) or []
+           if t["item"] is not None and t["count"] > total / buckets]
+    return total, splits, hot
 
 
 def prepare_with_bound(df: DataFrame, keys: Sequence[str], order: str, buckets: int | None,
@@ -143,21 +148,16 @@ def prepare_with_bound(df: DataFrame, keys: Sequence[str], order: str, buckets:
     """Scan columns, and a bound on the rows of the prefix table (hot keys times buckets)."""
     buckets = buckets or default_buckets(df)
     keyed = with_scan_key(df, keys)
-    if splits is None:
-        total, splits = profile(df, order, buckets)
-    else:
-        total = None
+    _, found, hot = profile(df, order, buckets, keys, want_splits=splits is None)
+    splits = found if splits is None else list(splits)
     if not keys:
         return with_bucket(keyed, order, splits), len(splits) + 1
-    hot = hot_keys(df, keys, buckets, total)
     if not hot:
         return keyed.withColumn(BUCKET, F.lit(COLD)), 0
-    spark = df.sparkSession
-    marks = spark.createDataFrame(hot, StructType([keyed.schema[KEY]])).withColumn("_hot", F.lit(True))
-    flagged = keyed.join(F.broadcast(marks), [KEY], "left").select(*keyed.columns, "_hot")
-    bucketed = with_bucket(flagged, order, splits)
-    bucketed = bucketed.withColumn(BUCKET, F.when(F.col("_hot"), F.col(BUCKET)).otherwise(F.lit(COLD)))
-    return bucketed.drop("_hot"), len(hot) * (len(splits) + 1)
+    bucketed = with_bucket(keyed, order, splits)
+    is_hot = key_hash(keys).isin(hot)
+    bucketed = bucketed.withColumn(BUCKET, F.when(is_hot, F.col(BUCKET)).otherwise(F.lit(COLD)))
+    return bucketed, len(hot) * (len(splits) + 1)
 
 
 def prepare(df: DataFrame, keys: Sequence[str], order: str, buckets: int | None = None,

@@ -119,9 +119,20 @@ def all_feeds_checked(df: DataFrame) -> DataFrame:
     return checked.select("feed", "offset", "line", "reason")
 
 
+def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``feed, offset, reason`` of every distinct raw line.
+
+    Lines are checked where they are read. Copies of a line are identical and get the
+    same verdict, so duplicates are dropped afterwards, and the shuffle carries
+    ``(feed, offset, reason)`` instead of the line text.
+    """
+    checked = all_feeds_checked(raw_lines(spark, folder)).select("feed", "offset", "reason")
+    return checked.dropDuplicates(["feed", "offset"])
+
+
 def raw_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Validity of every raw line of the five feeds: ``feed, offset, valid, reason``."""
-    checked = all_feeds_checked(distinct_lines(raw_lines(spark, folder)))
+    checked = checked_lines(spark, folder)
     return checked.select("feed", "offset", F.col("reason").isNull().alias("valid"), "reason")
 
 
@@ -134,13 +145,16 @@ def feed_counts(checked: DataFrame) -> DataFrame:
 
 def raw_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and rejected line counts per feed of the raw line table."""
-    return feed_counts(all_feeds_checked(distinct_lines(raw_lines(spark, folder))))
+    return feed_counts(checked_lines(spark, folder))
 
 
 def raw_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine table: every rejected raw line with feed, offset, line and reason."""
-    checked = all_feeds_checked(distinct_lines(raw_lines(spark, folder)))
-    return checked.where(F.col("reason").isNotNull())
+    """The quarantine table: every rejected raw line with feed, offset, line and reason.
+
+    Rejects are filtered before duplicates are dropped, so only they are shuffled.
+    """
+    checked = all_feeds_checked(raw_lines(spark, folder))
+    return checked.where(F.col("reason").isNotNull()).dropDuplicates(["feed", "offset"])
 
 
 def write_quarantine(spark: SparkSession, folder: str, out: str) -> DataFrame:
