@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import BUCKET, COLD, KEY, bounded_broadcast, prepare_with_bound
+from rivulet.operators.scan import BUCKET, COLD, KEY, bounded_broadcast, drop_copies, prepare_with_bound
 
 ORDER_SIDE, RECEIPT_SIDE = "order", "receipt"
 
@@ -81,12 +81,14 @@ def arrivals(orders: DataFrame, receipts: DataFrame, key: str = "tx_id",
 
 
 def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
-                       buckets: int | None = None) -> DataFrame:
+                       buckets: int | None = None, copies: bool = False) -> DataFrame:
     """Mark each arrival ``matched`` or not under consume-once, with its partner in ``prev``.
 
     ``events`` has ``tx_id``, ``side`` and the ``order`` columns (unique per id). ``prev``
     is a struct of the id's previous arrival, null on its first one; ``rn`` is the
-    arrival number within the id and ``anchor`` the latest anchor's number.
+    arrival number within the id and ``anchor`` the latest anchor's number. With
+    ``copies=True``, arrivals repeating an id and ``order`` value are identical copies
+    and count once.
 
     One two-level pass. Within each ``(id, bucket)``, a window gives the local row
     number, the previous row and the latest local anchor. The bucket's first row is
@@ -99,6 +101,8 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
     order_cols = [F.col(c) for c in order]
     payload = F.struct(*[F.col(c) for c in events.columns if c != "tx_id"])
     base, pairs = prepare_with_bound(events, ["tx_id"], order[0], buckets, None)
+    if copies:
+        base = drop_copies(base, order)
 
     w = Window.partitionBy(KEY, BUCKET).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -232,17 +232,19 @@ _SIDE_RANK = {reconcile.ORDER_SIDE: 0, reconcile.RECEIPT_SIDE: 1}
 def order_receipt_report(spark: SparkSession, folder: str) -> DataFrame:
     """Consume-once matches of the raw order and receipt feeds, each with a success message.
 
-    Arrival order is event time, then order lines before receipts, then offset.
+    Arrival order is event time, then order lines before receipts, then offset. Lines
+    are parsed where they are read; repeated shipments are dropped inside the matching
+    pass, whose partitioning already brings copies together.
     """
-    orders, _ = ingest(spark, folder, "order")
-    receipts, _ = ingest(spark, folder, "receipt")
+    orders = parsed_copies(spark, folder, "order")
+    receipts = parsed_copies(spark, folder, "receipt")
     o = orders.where(F.col("tx_id") != "").select(
         "tx_id", F.col("offset").alias("seq"), F.lit(reconcile.ORDER_SIDE).alias("side"), "ts", "order_id")
     r = receipts.select(
         "tx_id", F.col("offset").alias("seq"), F.lit(reconcile.RECEIPT_SIDE).alias("side"), "ts", "pay_channel")
     events = o.unionByName(r, allowMissingColumns=True)
     events = events.withColumn("_arrival", F.col("ts") * 2 + F.when(F.col("side") == "receipt", 1).otherwise(0))
-    flags = reconcile.consume_once_flags(events, order=("_arrival", "seq"))
+    flags = reconcile.consume_once_flags(events, order=("_arrival", "seq"), copies=True)
     matches = reconcile.matches_from_flags(flags)
     return matches.select(
         "tx_id", F.col("order_seq").alias("order_offset"), F.col("receipt_seq").alias("receipt_offset"),

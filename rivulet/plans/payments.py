@@ -137,7 +137,8 @@ m AS (
          CASE WHEN side = 'receipt' THEN p_order_id ELSE order_id END AS order_id
   FROM flags WHERE matched)
 SELECT order_seq, tx_id, order_id,
-       'order ' || CAST(order_id AS VARCHAR) || ' reconciled: payment ' || tx_id || ' matches its receipt' AS message
+       'order ' || coalesce(CAST(order_id AS VARCHAR), 'null') || ' reconciled: payment ' || tx_id
+       || ' matches its receipt' AS message
 FROM m
 """
 

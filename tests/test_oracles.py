@@ -59,6 +59,17 @@ CASES = {
     "ad_click_report": (feeds.ad_click_report, feeds.AD_CLICK_REPORT_SQL),
     "udtf_expand": (feeds.udtf_expand, feeds.UDTF_EXPAND_SQL),
     "text_lines": (feeds.text_lines, feeds.TEXT_LINES_SQL),
+    "order_receipt_report": (feeds.order_receipt_report, feeds.ORDER_RECEIPT_REPORT_SQL),
+    "raw_feed_counts": (feeds.raw_feed_counts, feeds.RAW_FEED_COUNTS_SQL),
+    "export_json_records": (sensors.export_json_records, sensors.EXPORT_JSON_RECORDS_SQL),
+    "export_json_arrays": (sensors.export_json_arrays, sensors.EXPORT_JSON_ARRAYS_SQL),
+    "topic_messages": (sensors.readings_to_topic_messages, sensors.TOPIC_MESSAGES_SQL),
+    "kafka_messages": (sensors.kafka_messages, sensors.KAFKA_MESSAGES_SQL),
+    "latest_to_kv_hash": (sensors.latest_to_kv_hash, sensors.LATEST_TO_KV_HASH_SQL),
+    "latest_to_index_docs": (sensors.latest_to_index_docs, sensors.LATEST_TO_INDEX_DOCS_SQL),
+    "export_match_messages": (payments.export_match_messages, payments.EXPORT_MATCH_MESSAGES_SQL),
+    "ad_click_totals": (clickstream.ad_click_totals, clickstream.AD_CLICK_TOTALS_SQL),
+    "channel_totals": (clickstream.channel_event_totals, clickstream.CHANNEL_TOTALS_SQL),
 }
 
 
