@@ -16,6 +16,8 @@ from rivulet.functions.json import json_object
 from rivulet.operators import layout, rolling, transforms, udfs, upsert
 from rivulet.operators.combine import union_all
 from rivulet.operators.scan import Running, running
+from rivulet.sinks.jdbc import create_table_sql, execute_statement, insert_rows, read_rows
+from rivulet.sinks.stores import append_to_topic, index_documents, write_hash
 from rivulet.sources.tables import read_table
 
 
@@ -395,3 +397,60 @@ def udaf_ordered_fold(spark: SparkSession, folder: str) -> DataFrame:
     """A user-defined, order-sensitive fold per sensor; here a polynomial hash of its levels."""
     df = readings(spark, folder).where(F.col("vc").isNotNull())
     return udfs.ordered_fold(df, ["id"], "seq", "vc", hash_zero, hash_step, FOLD_STATE, merge=hash_merge)
+
+
+# ---------------------------------------------------------------- delivering to external stores
+
+SENSOR_TABLE_COLUMNS = "id VARCHAR(20) NOT NULL, ts BIGINT NOT NULL, vc INT NOT NULL"
+
+
+def send_readings_to_topic(spark: SparkSession, folder: str, servers: str, topic: str = "topic_sensor",
+                           chunk: int = 1000) -> DataFrame:
+    """Append all readings to a topic as keyless JSON-array messages; returns the messages.
+
+    Delivery is at least once: a retried task resends whole messages, never parts.
+    """
+    messages = readings_to_topic_messages(spark, folder, chunk)
+    append_to_topic(messages.select(F.lit(None).cast("string").alias("key"), "value"), servers, topic)
+    return messages
+
+
+def send_latest_to_hash(spark: SparkSession, folder: str, client_factory, hash_key: str = "sensor") -> DataFrame:
+    """Set one field per sensor in hash ``hash_key`` to its latest reading; returns the fields.
+
+    Each field is written once per run with the same value, so reruns leave the same hash.
+    """
+    fields = latest_to_kv_hash(spark, folder, hash_key)
+    write_hash(fields, client_factory)
+    return fields
+
+
+def index_latest(spark: SparkSession, folder: str, client_factory, index: str = "sensor") -> DataFrame:
+    """Index each sensor's latest reading as a whole document; returns the documents."""
+    docs = latest_to_index_docs(spark, folder, index)
+    index_documents(docs, client_factory)
+    return docs
+
+
+def load_sensor_table(spark: SparkSession, folder: str, url: str, table: str = "sensor",
+                      properties: dict | None = None, create: bool = True) -> DataFrame:
+    """Insert readings into the keyed ``sensor`` table; returns the refused readings with reasons.
+
+    The table is created with its primary key when ``create`` is set and it is absent.
+    Keys already stored count as conflicts and are not sent, so a second run over the
+    same input adds no row and reports every reading as a conflict or a reject.
+    """
+    if create:
+        try:
+            read_rows(spark, url, table, properties).limit(0).collect()
+        except Exception:
+            execute_statement(spark, url, create_table_sql(table, SENSOR_TABLE_COLUMNS, STORE_KEYS), properties)
+    current = read_rows(spark, url, table, properties)
+    # Databases may report column names in upper case.
+    names = {c.lower(): c for c in current.columns}
+    stored = current.select(*[F.col(names[k]).alias(k) for k in STORE_KEYS])
+    rows = rows_to_database(spark, folder)
+    insert_rows(rows.join(stored, STORE_KEYS, "left_anti"), url, table, properties)
+    already = readings(spark, folder).join(stored, STORE_KEYS, "left_semi").withColumn(
+        "reason", F.lit("key already stored"))
+    return database_rejects(spark, folder).unionByName(already)

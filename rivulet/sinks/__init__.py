@@ -1,0 +1 @@
+"""Outputs: text files, key-value hashes, search indexes, message topics, JDBC tables, custom writers."""

@@ -32,3 +32,23 @@ def merge_batch_sql(target: str, staging: str, keys: list[str], values: list[str
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
             f"WHEN MATCHED THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
+
+
+def execute_statement(spark, url: str, statement: str, properties: dict | None = None) -> None:
+    """Run one DDL or DML statement on the database from the driver (table setup, merges)."""
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        stmt = conn.createStatement()
+        stmt.execute(statement)
+        stmt.close()
+    finally:
+        conn.close()
+
+
+def create_table_sql(table: str, columns: str, keys: list[str]) -> str:
+    """``CREATE TABLE`` with a primary key; callers run it when the table is absent."""
+    return f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({', '.join(keys)}))"

@@ -86,3 +86,22 @@ def test_text_lines_round_trip_keeps_carriage_returns(spark, scratch):
     target = os.path.join(scratch, "text")
     write_lines(df.coalesce(1), "text", target)
     assert sorted(r.value for r in read_lines(spark, target).collect()) == sorted(lines)
+
+
+def test_latest_readings_reach_hash_and_index(spark, data_dir, scratch):
+    from rivulet.plans import sensors
+    folder = os.path.join(data_dir, "odd")
+    hash_dir, index_dir = os.path.join(scratch, "hash"), os.path.join(scratch, "index")
+    os.makedirs(hash_dir)
+    os.makedirs(index_dir)
+    fields = sensors.send_latest_to_hash(spark, folder, lambda: FileHashClient(hash_dir))
+    sensors.send_latest_to_hash(spark, folder, lambda: FileHashClient(hash_dir))
+    want = {r.field: r.value for r in fields.collect()}
+    assert replay_hash(hash_dir) == {"sensor": want}
+    docs = sensors.index_latest(spark, folder, lambda: FileIndexClient(index_dir))
+    indexed = {}
+    for path in glob.glob(os.path.join(index_dir, "bulk-*.jsonl")):
+        for line in open(path, encoding="utf-8"):
+            a = json.loads(line)
+            indexed[a["_id"]] = a["_source"]
+    assert indexed == {r.doc_id: r.source for r in docs.collect()} and indexed == want
