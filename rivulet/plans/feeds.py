@@ -123,7 +123,7 @@ def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``feed, offset, reason`` of every distinct raw line.
 
     Lines are checked where they are read. Copies of a line are identical and get the
-    same verdict, so duplicates are dropped afterwards, and the shuffle carries
+    same result, so duplicates are dropped afterwards, and the shuffle carries
     ``(feed, offset, reason)`` instead of the line text.
     """
     checked = all_feeds_checked(raw_lines(spark, folder)).select("feed", "offset", "reason")
