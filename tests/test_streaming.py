@@ -57,7 +57,7 @@ def reading_rows(seed=1, n=120):
 
 
 def rows_of(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
 def test_keyed_aggregate_stream_equals_batch(spark, scratch):
@@ -140,3 +140,69 @@ def test_custom_source_resumes_without_repeats(spark, scratch, caps):
         out = jobs.run_ingest(lines, LAYOUTS["sensor"], os.path.join(scratch, "ck"), os.path.join(scratch, "out"),
                               os.path.join(scratch, "rejects"))
     assert sorted(r.offset for r in out.collect()) == list(range(1, 81))
+
+
+def test_count_streams_equal_batch(spark, scratch):
+    from rivulet.schemas import AD_CLICKS, MARKETING_EVENTS
+    rng = random.Random(6)
+    clicks = [(s, 1, rng.choice([1, 2, None]), rng.choice(["north", "North", None]), "c", s) for s in range(150)]
+    events = [(s, 1, rng.choice(["install", "Install", None]), rng.choice(["app_store", "web ", None]), s)
+              for s in range(150)]
+    got = in_two_runs(spark, os.path.join(scratch, "a"), {"a": (AD_CLICKS, clicks)},
+                      lambda s, c, o: jobs.run_ad_clicks(s["a"], c, o))
+    want = spark.createDataFrame(clicks, AD_CLICKS).groupBy("province", "ad_id").count()
+    assert rows_of(got, ["province", "ad_id", "clicks"]) == rows_of(want, ["province", "ad_id", "count"])
+    got = in_two_runs(spark, os.path.join(scratch, "m"), {"m": (MARKETING_EVENTS, events)},
+                      lambda s, c, o: jobs.run_channel_counts(s["m"], c, o))
+    want = clickstream.channel_totals(spark.createDataFrame(events, MARKETING_EVENTS))
+    cols = ["channel", "behavior", "label", "events"]
+    assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_kv_hash_stream_keeps_latest_and_writes_store(spark, scratch):
+    rows = reading_rows(7)
+    written = []
+
+    def store(batch):
+        written.extend((r.hash_key, r.field, r.value) for r in batch.collect())
+
+    got = in_two_runs(spark, scratch, {"r": (WATER_READINGS, rows)},
+                      lambda s, c, o: jobs.run_kv_hash(s["r"], c, o, store_writer=store))
+    from rivulet.plans.sensors import latest_json
+    want = latest_json(spark.createDataFrame(rows, WATER_READINGS))
+    assert rows_of(got, ["field", "value"]) == rows_of(want, ["id", "json"])
+    final = {}
+    for key, field, value in written:
+        final[(key, field)] = value
+    assert {f: v for (_, f), v in final.items()} == {r.id: r.json for r in want.collect()}
+
+
+def test_line_echo_streams_drop_repeated_shipments(spark, scratch):
+    from rivulet.schemas import RAW_LINES
+    # made-up raw lines; offsets 3 and 7 are shipped twice
+    rows = [("sensor", i, f"line {i}\r") for i in range(1, 11)] + [("sensor", 3, "line 3\r"), ("sensor", 7, "line 7\r")]
+    keyed = [(i, *r) for i, r in enumerate(sorted(rows, key=lambda r: r[1]))]
+    schema_rows = [(feed, off, line) for _, feed, off, line in keyed]
+
+    def land_lines(folder, first, last):
+        os.makedirs(folder, exist_ok=True)
+        base = time.time() - 10_000
+        size = -(-len(schema_rows) // 4)
+        for k in range(first, last):
+            chunk = schema_rows[k * size:(k + 1) * size]
+            table = pa.Table.from_pylist([{"feed": f, "offset": o, "line": t} for f, o, t in chunk])
+            path = os.path.join(folder, f"part-{k:04d}.parquet")
+            pq.write_table(table, path)
+            os.utime(path, (base + k * 10, base + k * 10))
+
+    folder = os.path.join(scratch, "landing")
+    out = None
+    for first, last in ((0, 2), (2, 4)):
+        land_lines(folder, first, last)
+        stream = jobs.read_stream_folder(spark, folder, RAW_LINES)
+        out = jobs.run_line_echo(stream, os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    assert sorted((r.offset, r.text) for r in out.collect()) == [(i, f"line {i}\r") for i in range(1, 11)]
+    messages = jobs.read_stream_folder(spark, folder, RAW_LINES).selectExpr("offset", "line AS value")
+    echo = jobs.run_labelled_echo(messages, "kafka source", os.path.join(scratch, "ck2"), os.path.join(scratch, "out2"))
+    rendered = [r.rendered for r in echo.collect()]
+    assert sorted(rendered) == sorted(f"kafka source> line {i}\r" for i in range(1, 11))
