@@ -19,7 +19,8 @@ from rivulet.operators.scan import Running, default_buckets, order_splits, runni
 from rivulet.operators.udfs import expand
 from rivulet.plans.clickstream import PAGE_VIEW, running_distinct
 from rivulet.plans.payments import match_message
-from rivulet.sinks.text import read_lines, write_lines
+from rivulet.sinks.text import write_lines
+from rivulet.sources.text import read_lines
 from rivulet.sources.tables import read_table
 
 # Field layouts of the five feeds, by position: (name, type).

@@ -84,16 +84,3 @@ def append_to_topic(df: DataFrame, servers: str, topic: str, options: dict | Non
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save()
-
-
-def read_topic(spark, servers: str, topic: str, starting: str = "latest", options: dict | None = None) -> DataFrame:
-    """A stream of a Kafka topic's messages as UTF-8 text with their offsets.
-
-    ``starting`` applies only when the query has no checkpoint yet; after that the
-    checkpointed offsets decide, so a restart neither repeats nor skips a message.
-    """
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load().select("offset", F.col("value").cast("string").alias("value"))

@@ -1,10 +1,10 @@
-"""Text sinks: labelled lines and plain line files, for batch and streaming DataFrames."""
+"""Text sinks: labelled lines and plain line files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE_SEP = "\n"
@@ -26,11 +26,3 @@ def write_lines(df: DataFrame, text: str, path: str, partition_by: Sequence[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
-
-
-def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
-    """Lines of the text files under ``path`` (split on line feeds only), optionally with the file name."""
-    df = spark.read.option("lineSep", LINE_SEP).text(path)
-    if with_file:
-        df = df.select(F.col("_metadata.file_name").alias("file"), "value")
-    return df

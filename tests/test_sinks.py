@@ -6,7 +6,8 @@ import os
 
 from rivulet.sinks.custom import FolderWriter, write_with
 from rivulet.sinks.stores import index_documents, write_hash
-from rivulet.sinks.text import read_lines, write_lines
+from rivulet.sinks.text import write_lines
+from rivulet.sources.text import read_lines
 
 
 class FileHashClient:

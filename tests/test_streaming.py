@@ -206,3 +206,22 @@ def test_line_echo_streams_drop_repeated_shipments(spark, scratch):
     echo = jobs.run_labelled_echo(messages, "kafka source", os.path.join(scratch, "ck2"), os.path.join(scratch, "out2"))
     rendered = [r.rendered for r in echo.collect()]
     assert sorted(rendered) == sorted(f"kafka source> line {i}\r" for i in range(1, 11))
+
+
+def test_text_folder_stream_resumes(spark, scratch):
+    from rivulet.sources.text import read_line_stream
+    from rivulet.streaming.tables import run_available
+    folder, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
+    os.makedirs(folder)
+    base = time.time() - 1000
+    # made-up text files landing one after the other, one line ending in a carriage return
+    for k, body in enumerate(["a\nb\r\n", "c\n", "d\ne\n"]):
+        path = os.path.join(folder, f"f{k}.txt")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+        os.utime(path, (base + k * 10, base + k * 10))
+        if k in (1, 2):
+            stream = read_line_stream(spark, folder, files_per_batch=1)
+            run_available(stream.writeStream.format("parquet").option("path", out), ck)
+    got = sorted((r.file, r.value) for r in spark.read.parquet(out).collect())
+    assert got == [("f0.txt", "a"), ("f0.txt", "b\r"), ("f1.txt", "c"), ("f2.txt", "d"), ("f2.txt", "e")]
