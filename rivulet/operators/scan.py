@@ -148,6 +148,8 @@ def prepare_with_bound(df: DataFrame, keys: Sequence[str], order: str, buckets:
     """Scan columns, and a bound on the rows of the prefix table (hot keys times buckets)."""
     buckets = buckets or default_buckets(df)
     keyed = with_scan_key(df, keys)
+    if not keys and splits is not None:
+        return with_bucket(keyed, order, splits), len(splits) + 1
     _, found, hot = profile(df, order, buckets, keys, want_splits=splits is None)
     splits = found if splits is None else list(splits)
     if not keys:
