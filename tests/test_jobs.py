@@ -113,3 +113,33 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = clickstream.page_views(spark, folder(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan
     assert "ReadSchema: struct<seq:bigint,behavior:string>" in plan
+
+
+def valid_by_hand(feed, line):
+    """The strict field rules written out in plain Python, as an independent check."""
+    layout = feeds.LAYOUTS.get(feed)
+    if layout is None or line == "":
+        return False
+    fields = line.split(",")
+    if len(fields) < len(layout):
+        return False
+    limits = {"int": 2 ** 31, "bigint": 2 ** 63}
+    for text, (_, dtype) in zip(fields, layout):
+        if dtype == "string":
+            continue
+        t = text.strip(" \t\r\n\f\v")
+        digits = t[1:] if t[:1] in "+-" and t else t
+        if not digits or not all("0" <= c <= "9" for c in digits):
+            return False
+        value = int(t)
+        if not -limits[dtype] <= value < limits[dtype]:
+            return False
+    return True
+
+
+def test_quarantine_matches_plain_python_rules(spark, data_dir):
+    f = folder(data_dir)
+    got = {(r.feed, r.offset): r.valid for r in feeds.raw_feed_quarantine(spark, f).collect()}
+    lines = feeds.raw_lines(spark, f).collect()
+    want = {(r.feed, r.offset): valid_by_hand(r.feed, r.line) for r in lines}
+    assert got == want
