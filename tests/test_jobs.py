@@ -143,3 +143,14 @@ def test_quarantine_matches_plain_python_rules(spark, data_dir):
     lines = feeds.raw_lines(spark, f).collect()
     want = {(r.feed, r.offset): valid_by_hand(r.feed, r.line) for r in lines}
     assert got == want
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch, capsys):
+    from rivulet import cli
+    assert cli.main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "payments.reconcile_consume_once" in listed and "feeds.raw_feed_quarantine" in listed
+    out = os.path.join(scratch, "totals")
+    assert cli.main(["run", "clickstream.ad_click_totals", folder(data_dir, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == clickstream.ad_click_totals(spark, folder(data_dir, "sf0.001")).count()
+    assert cli.main(["run", "no.such_job", "x", "y"]) == 2
