@@ -105,23 +105,28 @@ def _run_append(stream: DataFrame, checkpoint: str, out: str) -> DataFrame:
 
 
 def run_keyed_aggregate(readings: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Live count, sum, minimum and maximum of level per sensor; returns the current table."""
     return _run_update(keyed_aggregate_stream(readings), ["id"], checkpoint, out)
 
 
 def run_page_views(behavior: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Live page-view count, labelled ``pv``; returns the current one-row table."""
     return _run_update(page_view_count_stream(behavior), ["label"], checkpoint, out)
 
 
 def run_unique_visitors(behavior: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Live exact count of distinct page-view visitors; returns the current one-row table."""
     table = _run_update(unique_visitor_stream(behavior).withColumn("_k", F.lit(0)), ["_k"], checkpoint, out)
     return table.select("uv_count")
 
 
 def run_ad_clicks(clicks: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Live click count per (province, ad); returns the current table."""
     return _run_update(ad_click_stream(clicks), ["province", "ad_id"], checkpoint, out)
 
 
 def run_channel_counts(events: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Live event count per (channel, behavior) with its label; returns the current table."""
     return _run_update(channel_count_stream(events), ["channel", "behavior"], checkpoint, out)
 
 
@@ -145,6 +150,7 @@ def run_level_store_merge(stored: DataFrame, readings: DataFrame, checkpoint: st
 
 
 def run_rolling_reduce(readings: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Per sensor, the folded reading for every reading, appended as it comes; returns all rows so far."""
     return _run_append(state.rolling_reduce_stream(readings), checkpoint, out)
 
 
