@@ -8,7 +8,7 @@ into arrival ranges rather than sent through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import layout, transforms
@@ -170,7 +170,7 @@ def marketing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "marketing_events")
 
 
-def channel_label() -> "F.Column":
+def channel_label() -> Column:
     """``channel_behavior``; null when either part is null."""
     return F.concat(F.col("channel"), F.lit("_"), F.col("behavior"))
 

@@ -8,7 +8,7 @@ arrival order of both inputs.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -117,7 +117,7 @@ SELECT side, seq, tx_id, ts, order_id, pay_channel FROM flags WHERE rn = n AND N
 """
 
 
-def match_message(order_id: "F.Column", tx_id: "F.Column", template: str = MATCH_MESSAGE) -> "F.Column":
+def match_message(order_id: Column, tx_id: Column, template: str = MATCH_MESSAGE) -> Column:
     """The success text for one match, from a template naming ``order_id`` and ``tx_id``."""
     fmt = template.replace("%", "%%").replace("{order_id}", "%1$s").replace("{tx_id}", "%2$s")
     return F.format_string(fmt, F.coalesce(order_id.cast("string"), F.lit("null")),

@@ -8,7 +8,7 @@ tests run them with DuckDB as an independent check.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -301,7 +301,7 @@ MAX_ID_LENGTH = 20
 STORE_KEYS = ["id", "ts"]
 
 
-def _store_reason() -> "F.Column":
+def store_reason() -> Column:
     return upsert.store_reject_reason(STORE_KEYS, ["vc"], {"id": MAX_ID_LENGTH})
 
 
@@ -313,7 +313,7 @@ def rows_to_database(spark: SparkSession, folder: str) -> DataFrame:
     the rest are key conflicts.
     """
     df = readings(spark, folder)
-    ok = df.where(_store_reason().isNull())
+    ok = df.where(store_reason().isNull())
     return upsert.first_per_key(ok, STORE_KEYS, "seq", ["vc"])
 
 
@@ -326,7 +326,7 @@ GROUP BY id, ts
 
 def database_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Readings the database load refuses, with the reason: invalid rows and key conflicts."""
-    df = readings(spark, folder).withColumn("reason", _store_reason())
+    df = readings(spark, folder).withColumn("reason", store_reason())
     invalid = df.where(F.col("reason").isNotNull())
     conflicts = upsert.key_conflicts(df.where(F.col("reason").isNull()), STORE_KEYS, "seq")
     conflicts = conflicts.withColumn("reason", F.lit("duplicate key (id, ts)"))
@@ -336,7 +336,7 @@ def database_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def level_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sensor table after upserting every valid reading by ``(id, ts)``."""
     stored = read_table(spark, folder, "level_store")
-    valid = readings(spark, folder).where(_store_reason().isNull())
+    valid = readings(spark, folder).where(store_reason().isNull())
     return upsert.upsert(stored, valid, STORE_KEYS, ["vc"])
 
 
@@ -353,7 +353,7 @@ SELECT s.id, s.ts, s.vc FROM level_store s ANTI JOIN latest l ON s.id = l.id AND
 
 def level_store_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Readings the merge refuses, with the reason."""
-    df = readings(spark, folder).withColumn("reason", _store_reason())
+    df = readings(spark, folder).withColumn("reason", store_reason())
     return df.where(F.col("reason").isNotNull())
 
 

@@ -71,7 +71,7 @@ def test_level_store_merge_is_idempotent(spark, data_dir):
     f = folder(data_dir)
     from rivulet.operators import upsert
     once = sensors.level_store_merge(spark, f)
-    valid = sensors.readings(spark, f).where(sensors._store_reason().isNull())
+    valid = sensors.readings(spark, f).where(sensors.store_reason().isNull())
     twice = upsert.upsert(once, valid, ["id", "ts"], ["vc"])
     assert sorted(once.collect()) == sorted(twice.collect())
 
