@@ -19,7 +19,7 @@ from rivulet.operators.scan import Running, default_buckets, order_splits, runni
 from rivulet.operators.udfs import expand
 from rivulet.plans.clickstream import PAGE_VIEW, running_distinct
 from rivulet.plans.payments import match_message
-from rivulet.sinks.text import write_lines
+from rivulet.sinks.text import labelled, write_lines
 from rivulet.sources.text import read_lines
 from rivulet.sources.tables import read_table
 
@@ -404,3 +404,24 @@ SELECT *, 'order ' || CAST(order_id AS VARCHAR) || ' reconciled: payment ' || tx
           AS message
 FROM m
 """
+
+
+# ---------------------------------------------------------------- delivering results
+
+def load_feed(spark: SparkSession, folder: str, feed: str, out: str, strict: bool = False) -> DataFrame:
+    """Write a feed's typed table to ``out/typed`` and its rejects to ``out/rejects``.
+
+    In strict mode the job fails, before writing, when any line is rejected. Returns
+    one row: the feed and its valid and rejected line counts.
+    """
+    typed, rejects = ingest(spark, folder, feed)
+    write_ingest(typed, rejects, f"{out}/typed", f"{out}/rejects", strict=strict, feed=feed)
+    valid = spark.read.parquet(f"{out}/typed").count()
+    rejected = spark.read.parquet(f"{out}/rejects").count()
+    return spark.createDataFrame([(feed, valid, rejected)], "feed string, valid long, rejected long")
+
+
+def write_page_view_lines(spark: SparkSession, folder: str, out: str) -> None:
+    """One labelled text line per page view of the raw feed, ``pv> <running count>``."""
+    report = page_view_report(spark, folder)
+    write_lines(report.select(labelled([F.col("pv_count")], "pv").alias("text")), "text", out)

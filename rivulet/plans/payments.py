@@ -17,6 +17,7 @@ from rivulet.operators.combine import connect
 from rivulet.operators.udfs import co_process
 from rivulet.session import work_path
 from rivulet.sinks.custom import FolderWriter, write_with
+from rivulet.sinks.text import write_lines
 from rivulet.sources.tables import read_table
 
 # Success message of a reconciled payment; fields are filled in by name.
@@ -224,3 +225,8 @@ def sink_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SINK_CUSTOM_SQL = "SELECT seq, order_id, event_type, tx_id, ts FROM order_events"
+
+
+def write_match_messages(spark: SparkSession, folder: str, out: str, template: str = MATCH_MESSAGE) -> None:
+    """Write one success message line per consume-once match to the text folder ``out``."""
+    write_lines(export_match_messages(spark, folder, template), "message", out)

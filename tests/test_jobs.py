@@ -154,3 +154,19 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, scratch, capsys):
     assert cli.main(["run", "clickstream.ad_click_totals", folder(data_dir, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == clickstream.ad_click_totals(spark, folder(data_dir, "sf0.001")).count()
     assert cli.main(["run", "no.such_job", "x", "y"]) == 2
+
+
+def test_delivery_jobs_write_their_outputs(spark, data_dir, scratch):
+    f = folder(data_dir, "sf0.001")
+    counts = feeds.load_feed(spark, f, "sensor", os.path.join(scratch, "sensor")).collect()[0]
+    typed, rejects = feeds.ingest(spark, f, "sensor")
+    assert (counts.valid, counts.rejected) == (typed.count(), rejects.count())
+    if rejects.count():
+        with pytest.raises(feeds.RejectedLines):
+            feeds.load_feed(spark, f, "sensor", os.path.join(scratch, "strict"), strict=True)
+        assert not os.path.exists(os.path.join(scratch, "strict", "typed"))
+    feeds.write_page_view_lines(spark, f, os.path.join(scratch, "pv"))
+    lines = [r.value for r in spark.read.text(os.path.join(scratch, "pv")).collect()]
+    assert sorted(int(x.split("> ")[1]) for x in lines) == list(range(1, len(lines) + 1))
+    payments.write_match_messages(spark, f, os.path.join(scratch, "msg"))
+    assert spark.read.text(os.path.join(scratch, "msg")).count() == payments.reconcile_consume_once(spark, f).count()
