@@ -38,8 +38,11 @@ KEY = "_scan_key"
 BUCKET = "_scan_bucket"
 COLD = -1
 
-# Largest prefix table (hot keys times buckets) that is broadcast without a runtime check.
-BROADCAST_PAIRS = 1_000_000
+# Largest prefix table (hot keys times buckets) broadcast without a runtime check: a few
+# narrow columns per row keep it within tens of megabytes. Above it, adaptive execution
+# picks the join, and only the prefix side is shuffled since the rows are already
+# partitioned by (key, bucket).
+BROADCAST_PAIRS = 200_000
 
 KINDS = ("count", "sum", "min", "max", "first", "prev")
 
