@@ -86,3 +86,17 @@ def test_cold_keys_skip_the_prefix(spark):
     df = spark.createDataFrame(rows, "seq long, k string, v int")
     out = running(df, ["k"], "seq", [Running("n", "count")], buckets=4)
     assert {r.seq: r.n for r in out.collect()} == {s: s // 50 + 1 for s in range(1000)}
+
+
+def test_large_prefix_tables_are_joined_without_broadcast(spark, monkeypatch):
+    from rivulet.operators import scan
+    monkeypatch.setattr(scan, "BROADCAST_PAIRS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(s, "hot" if s % 2 else f"k{s % 7}", s % 5) for s in range(2000)]
+        df = spark.createDataFrame(rows, "seq long, k string, v int")
+        got = running(df, ["k"], "seq", all_kinds(), buckets=6).select("seq", "n", "s", "lo", "hi", "f", "p")
+        assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(got.collect()) == sorted(direct(df, ["k"]).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
