@@ -8,8 +8,9 @@ Arrow, pruning row groups by their offset statistics. Positions are checkpointed
 Spark, so a restarted query resumes after the last committed offset. Copies of a line
 shipped twice share an offset and fall in the same slice, where they are dropped.
 
-Register once per session with ``spark.dataSource.register(FeedLineSource)`` and read
-with ``spark.readStream.format("feed_lines").option("path", ...).option("feed", ...)``.
+:func:`read_feed_lines` registers the source and returns the stream (or the table). By
+hand: ``spark.dataSource.register(FeedLineSource)``, then
+``spark.readStream.format("feed_lines").option("path", ...).option("feed", ...)``.
 """
 
 from __future__ import annotations
@@ -45,8 +46,9 @@ def _max_offset(path: str, cap: int | None) -> int:
                 best = max(best, int(stats.max))
             else:
                 import pyarrow.compute as pc
-                col = fragment.to_table(columns=["offset"])["offset"]
-                best = max(best, int(pc.max(col).as_py() or -1))
+                top = pc.max(fragment.to_table(columns=["offset"])["offset"]).as_py()
+                if top is not None:
+                    best = max(best, int(top))
                 break
     return best if cap is None else min(best, cap)
 
@@ -127,3 +129,19 @@ class FeedLineStreamReader(DataSourceStreamReader):
 
     def commit(self, end: dict) -> None:
         pass
+
+
+def read_feed_lines(spark, path: str, feed: str, stream: bool = True, partitions: int = 4,
+                    max_offset: int | None = None, start_after: int = -1):
+    """``offset, line`` rows of one feed through :class:`FeedLineSource`, as a stream or a table.
+
+    ``max_offset`` caps what is visible (lines landed so far); ``start_after`` skips the
+    offsets up to and including it.
+    """
+    spark.dataSource.register(FeedLineSource)
+    reader = spark.readStream if stream else spark.read
+    reader = (reader.format(FeedLineSource.name()).option("path", path).option("feed", feed)
+              .option("partitions", str(partitions)).option("start_after", str(start_after)))
+    if max_offset is not None:
+        reader = reader.option("max_offset", str(max_offset))
+    return reader.load()

@@ -225,3 +225,13 @@ def test_text_folder_stream_resumes(spark, scratch):
             run_available(stream.writeStream.format("parquet").option("path", out), ck)
     got = sorted((r.file, r.value) for r in spark.read.parquet(out).collect())
     assert got == [("f0.txt", "a"), ("f0.txt", "b\r"), ("f1.txt", "c"), ("f2.txt", "d"), ("f2.txt", "e")]
+
+
+def test_custom_source_batch_read_matches_table(spark, data_dir):
+    from rivulet.plans.feeds import distinct_lines, raw_lines
+    from rivulet.sources.custom import read_feed_lines
+    folder = os.path.join(data_dir, "odd")
+    lines = read_feed_lines(spark, os.path.join(folder, "raw_lines.parquet"), "sensor", stream=False, partitions=3)
+    want = distinct_lines(raw_lines(spark, folder), "sensor").select("offset", "line")
+    assert lines.rdd.getNumPartitions() == 3
+    assert sorted(lines.collect()) == sorted(want.collect())
