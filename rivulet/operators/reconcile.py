@@ -86,7 +86,8 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
 
     ``events`` has ``tx_id``, ``side`` and the ``order`` columns (unique per id). ``prev``
     is a struct of the id's previous arrival, null on its first one; ``rn`` is the
-    arrival number within the id and ``anchor`` the latest anchor's number. With
+    arrival number within the id, ``anchor`` the latest anchor's number, and ``last``
+    marks the id's last arrival. With
     ``copies=True``, arrivals repeating an id and ``order`` value are identical copies
     and count once.
 
@@ -108,7 +109,8 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.select("*", F.count(F.lit(1)).over(upto).alias("_lrn"), F.lag(payload).over(w).alias("_lprev"))
     local_anchor = F.when(F.col("_lprev").isNotNull() & (F.col("_lprev")["side"] == F.col("side")), F.col("_lrn"))
-    local = local.select("*", F.max(local_anchor).over(upto).alias("_lanchor"))
+    local = local.select("*", F.max(local_anchor).over(upto).alias("_lanchor"),
+                         F.lead(F.lit(True)).over(w).isNull().alias("_bucket_end"))
 
     ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], payload.alias("v"))
     # Cold ids sit whole in one window partition and need no prefix. The filter is on a
@@ -129,8 +131,10 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
                            F.col("_plast").isNull() | (F.col("_plast")["side"] == F.col("_first_side")))
     step = step.withColumn("_banchor", F.greatest(F.when(F.col("_first_anchor"), F.col("_off") + 1),
                                                   F.col("_bmax") + F.col("_off")))
+    whole = Window.partitionBy(KEY).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prefix = step.select(KEY, BUCKET, "_off", "_plast", "_first_anchor",
-                         F.max("_banchor").over(before).alias("_panchor"))
+                         F.max("_banchor").over(before).alias("_panchor"),
+                         (F.col(BUCKET) == F.max(BUCKET).over(whole)).alias("_final_bucket"))
 
     joined = local.join(bounded_broadcast(prefix, pairs), [KEY, BUCKET], "left")
     # Rows of cold ids find no prefix: no rows before them, and their first row is an anchor.
@@ -138,10 +142,13 @@ def consume_once_flags(events: DataFrame, order: Sequence[str] = ("seq",),
     first_anchor = F.coalesce(F.col("_first_anchor"), F.lit(True))
     rn = F.col("_lrn") + off
     anchor = F.greatest(F.col("_panchor"), F.when(first_anchor, off + 1), F.col("_lanchor") + off)
+    # The id's last arrival ends its bucket, and the bucket is the id's last (cold ids have one).
+    last = F.col("_bucket_end") & F.coalesce(F.col("_final_bucket"), F.lit(True))
     out = joined.select(*base.columns,
                         rn.alias("rn"),
                         F.coalesce(F.col("_lprev"), F.col("_plast")).alias("prev"),
-                        anchor.alias("anchor"))
+                        anchor.alias("anchor"),
+                        last.alias("last"))
     return out.withColumn("matched", ((F.col("rn") - F.col("anchor")) % 2) == 1)
 
 
@@ -172,15 +179,10 @@ def matches_from_flags(flags: DataFrame, order_seq: str = "seq") -> DataFrame:
     )
 
 
-def pending(flags: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+def pending(flags: DataFrame) -> DataFrame:
     """Rows still waiting after all input: an id's last arrival, unless it completed a match.
 
-    The last arrival per id comes from a ``groupBy`` with map-side partial aggregation,
-    so a hot id costs one partial row per task.
+    The matching pass marks each id's last arrival, so this is a filter with no shuffle.
     """
-    cols = [c for c in flags.columns if c not in (KEY, BUCKET, "prev", "rn", "anchor")]
-    last = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                          *[F.col(c) for c in cols if c != "tx_id"]))
-    per_id = flags.groupBy("tx_id").agg(last.alias("_last"))
-    return per_id.where(~F.col("_last")["matched"]).select(
-        "tx_id", *[F.col("_last")[c].alias(c) for c in cols if c not in ("tx_id", "matched")])
+    cols = [c for c in flags.columns if c not in (KEY, BUCKET, "prev", "rn", "anchor", "matched", "last")]
+    return flags.where(F.col("last") & ~F.col("matched")).select(*cols)
