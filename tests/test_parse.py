@@ -54,3 +54,14 @@ def test_each_feed_checked_by_its_own_layout(spark):
     got = {r.feed: r.reason is None for r in all_feeds_checked(df).collect()}
     assert got == {"sensor": True, "receipt": True, "order": False, "behavior": True,
                    "adclick": False, "other": False}
+
+
+def test_staged_parse_agrees_with_expression_form(spark):
+    from rivulet.functions.parse import parse_columns
+    df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(CASES)], "n long, line string")
+    staged = {r.n: (r.id, r.ts, r.vc, r.reason is None) for r in parse_columns(df, SENSOR).collect()}
+    typed, reason = parse_fields(F.col("line"), SENSOR)
+    single = {r.n: (r.id, r.ts, r.vc, r.reason is None) for r in df.select("n", *typed, reason.alias("reason")).collect()}
+    assert staged == single
+    for n, (line, expected) in enumerate(CASES):
+        assert staged[n][3] == (expected is not None), line
