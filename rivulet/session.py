@@ -40,9 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``). Raises when none is configured, because a
     machine-local fallback would not survive the loss of an executor.
     """
-    found = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if found.isDefined():
-        return str(found.get())
+    found = spark.sparkContext.getCheckpointDir()
+    if found:
+        return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
