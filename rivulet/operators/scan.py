@@ -71,6 +71,7 @@ class Running:
 
 
 def default_buckets(df: DataFrame) -> int:
+    """The session's shuffle partition count: one bucket per reduce task by default."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 

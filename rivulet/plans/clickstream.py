@@ -23,6 +23,7 @@ def behavior(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_view_rows(df: DataFrame, column: str = "behavior") -> DataFrame:
+    """Rows whose behaviour is exactly ``pv``; the filter reaches the Parquet scan."""
     return transforms.filter_rows(df, transforms.equals_exactly(F.col(column), PAGE_VIEW))
 
 

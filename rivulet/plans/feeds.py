@@ -56,10 +56,12 @@ def parse_feed(lines: DataFrame, layout: Sequence[tuple[str, str]], line_col: st
 
 
 def valid_rows(parsed: DataFrame, layout: Sequence[tuple[str, str]], keep: Sequence[str] = ("offset",)) -> DataFrame:
+    """Typed fields of the lines without a reject reason."""
     return parsed.where(F.col("reason").isNull()).select(*keep, *[name for name, _ in layout])
 
 
 def rejected_rows(parsed: DataFrame, keep: Sequence[str] = ("feed", "offset", "line")) -> DataFrame:
+    """Lines with a reject reason, kept with their text for the quarantine table."""
     return parsed.where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 

@@ -65,6 +65,7 @@ FROM o JOIN r ON o.tx_id = r.tx_id AND abs(r.ts - o.ts) <= 900
 
 
 def consume_once_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tables' arrivals, each marked matched or not under consume-once, with its partner."""
     events = reconcile.arrivals(orders(spark, folder), receipts(spark, folder))
     return reconcile.consume_once_flags(events)
 

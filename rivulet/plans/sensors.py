@@ -302,6 +302,7 @@ STORE_KEYS = ["id", "ts"]
 
 
 def store_reason() -> Column:
+    """Why a reading cannot be stored in the sensor table; null when it can."""
     return upsert.store_reject_reason(STORE_KEYS, ["vc"], {"id": MAX_ID_LENGTH})
 
 
@@ -379,6 +380,7 @@ FOLD_STATE = StructType([StructField("n", LongType()), StructField("fold", LongT
 
 
 def hash_zero() -> tuple:
+    """Empty state of the polynomial hash: no readings, accumulator zero."""
     return (0, 0)
 
 

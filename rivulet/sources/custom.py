@@ -24,6 +24,8 @@ SCHEMA = "offset bigint, line string"
 
 @dataclass
 class OffsetSlice(InputPartition):
+    """A range of line offsets read by one task."""
+
     low: int   # exclusive
     high: int  # inclusive
 
@@ -101,6 +103,8 @@ class FeedLineSource(DataSource):
 
 
 class FeedLineBatchReader(DataSourceReader):
+    """Reads the whole feed once, in offset slices."""
+
     def __init__(self, opts: _Options):
         self.opts = opts
 
@@ -112,6 +116,8 @@ class FeedLineBatchReader(DataSourceReader):
 
 
 class FeedLineStreamReader(DataSourceStreamReader):
+    """Reads the offsets after the last committed position, in slices, per micro-batch."""
+
     def __init__(self, opts: _Options):
         self.opts = opts
 

@@ -12,6 +12,7 @@ from rivulet.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
