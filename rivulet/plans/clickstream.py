@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import layout, transforms
-from rivulet.operators.scan import Running, default_buckets, order_splits, running
+from rivulet.operators.scan import BUCKET, KEY, Running, default_buckets, drop_copies, order_splits, running
 from rivulet.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -97,7 +97,12 @@ def running_distinct(df: DataFrame, user: str, order: str, out: str, buckets: in
               .select("_o", F.lit(0).alias("_emit"), F.lit(1).alias("_flag")))
     marked = rows.unionByName(firsts)
     out_df = running(marked, [], ["_o", "_emit"], [Running(out, "sum", F.col("_flag"))], splits=splits,
-                     copies=copies)
+                     keep_scan_columns=copies)
+    if copies:
+        # Copies carry flag 0, so they add nothing to the sums and the bucket totals need no
+        # deduplication. They share position and sum, and are dropped after the scan within
+        # its own partitioning.
+        out_df = drop_copies(out_df, ["_o", "_emit"]).drop(KEY, BUCKET)
     return out_df.where("_emit = 1").select(F.col("_o").alias(order), F.col(out).cast("bigint").alias(out))
 
 
