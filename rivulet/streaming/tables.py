@@ -74,3 +74,12 @@ class EpochTable:
         values = [c for c in df.columns if c not in (*keys, EPOCH)]
         best = F.max(F.struct(F.col(EPOCH), *[F.col(c) for c in values]))
         return df.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[F.col("_b")[c].alias(c) for c in values])
+
+    def compact(self, spark: SparkSession, keys: Sequence[str], target: str) -> DataFrame:
+        """Write the newest row per key to ``target`` as one plain table and return it.
+
+        Long-running update streams add a folder per micro-batch; readers of the compacted
+        table no longer pay for every batch ever written.
+        """
+        self.read_latest(spark, keys).write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)

@@ -235,3 +235,13 @@ def test_custom_source_batch_read_matches_table(spark, data_dir):
     want = distinct_lines(raw_lines(spark, folder), "sensor").select("offset", "line")
     assert lines.rdd.getNumPartitions() == 3
     assert sorted(lines.collect()) == sorted(want.collect())
+
+
+def test_epoch_table_compacts_to_latest_rows(spark, scratch):
+    from rivulet.streaming.tables import EpochTable
+    table = EpochTable(os.path.join(scratch, "t"))
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    table.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)  # a replayed batch
+    out = table.compact(spark, ["k"], os.path.join(scratch, "compact"))
+    assert sorted(tuple(r) for r in out.select("k", "v").collect()) == [("a", 2), ("b", 1)]
