@@ -25,12 +25,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import Remembered
+from rivulet.llm.common import Remembered, in_parts
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 # Words that are remembered with their tokens.
-ROOM = 400_000
+ROOM = 250_000
 # Python splits at these separators, which the vocabulary's pattern takes for signs.
 SIGNS = regex.compile(r"[\x1c-\x1f]")
 # Ranks after every other: the pair doesn't merge.
@@ -179,7 +179,7 @@ def encode_documents(docs: DataFrame, bpe: WordBpe) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.encode
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [encode(t.as_py() or "") for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(ids, pa.binary())], ["row", "ids"])
 
@@ -192,7 +192,7 @@ def decode_documents(encoded: DataFrame, bpe: WordBpe) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(bpe)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = ["".join(shared.value.decode(i.as_py())) for i in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["ids"], pa.array(texts, pa.string())],
                                              ["row", "ids", "decoded"])
