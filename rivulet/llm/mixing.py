@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import WORD, boxed, stage
+from rivulet.operators.scan import default_buckets
 
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
@@ -139,7 +140,8 @@ def _drawn_blocks(sources: DataFrame, seed: int, shard_blocks: int) -> DataFrame
     slots = (taken.select(columns).unionByName(lacking.select(columns)).where("n > 0")
              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("k"))
              .withColumn("draw", F.col("first") + F.col("k")))
-    # The permutation is worked out on evenly spread rows: a shard's counts are few rows.
+    # The counts are few rows, and so in few tasks; the permutation is worked out on all.
+    slots = slots.repartition(default_buckets(slots), "source_no", "draw")
     round_no = F.floor(F.col("draw") / F.col("blocks"))
     return slots.select(
         "source_no",
