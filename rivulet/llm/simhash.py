@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import boxed, stage, unboxed
+from rivulet.llm.common import boxed, in_parts, stage, unboxed
 from rivulet.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -55,7 +55,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``text_hash`` and the signed 64-bit ``fingerprint`` of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             prints = [fingerprint(t.as_py() or b"", shingle_words) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], pa.array(np.array(prints, np.uint64).view(np.int64))],

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.bpe import WordBpe
+from rivulet.llm.common import in_parts
 
 LEAF = 256
 TREE = "struct<characters:array<int>,tokens:array<int>>"
@@ -100,7 +101,7 @@ def count_tokens(docs: DataFrame, bpe: WordBpe) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.encode
-        for batch in batches:
+        for batch in in_parts(batches):
             leaves = [cut(t.as_py() or "") for t in batch["text"]]
             tokens = [[len(encode(p)) // 4 for p in pieces] for pieces in leaves]
             tree = pa.StructArray.from_arrays([pa.array([[len(p) for p in pieces] for pieces in leaves], pa.list_(pa.int32())),
@@ -127,7 +128,7 @@ def count_after_edits(counted: DataFrame, bpe: WordBpe) -> DataFrame:
         def count(piece: str) -> int:
             return len(shared.value.encode(piece)) // 4
 
-        for batch in batches:
+        for batch in in_parts(batches):
             tokens, encoded, texts = [], [], []
             for text, tree, edits in zip(batch["text"], batch["tree"], batch["edits"]):
                 text, start, pieces = text.as_py() or "", 0, []

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import boxed, unboxed
+from rivulet.llm.common import boxed, in_parts, unboxed
 
 TERM = regex.compile(r"\p{L}+")
 BUCKETS = 1 << 22
@@ -140,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms()
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([terms.of(t.as_py() or "") for t in batch["text"]], pa.list_(pa.int32())), batch["toxic"]],
                 ["terms", "toxic"])
@@ -163,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, column: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(shared.value.terms)
-        for batch in batches:
+        for batch in in_parts(batches):
             scores = shared.value.scores([terms.of(t.as_py() or "") for t in batch["text"]])
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores)], ["row", "score"])
 
