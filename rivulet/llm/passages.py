@@ -15,7 +15,8 @@ stretches whose shingles the other text has too, and reports those of passage le
 share at least ``SIMILARITY`` of their shingles.
 
 Null texts and texts shorter than a passage share nothing, and neither do rows with null ids.
-Passages that repeat only within one document are not reported.
+Passages that repeat only within one document are not reported, and one that a document shares
+and repeats is reported where it comes first.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import stage
+from rivulet.llm.common import in_parts, stage
 
 SHINGLE_WORDS = 5
 PASSAGE = 50
@@ -119,6 +120,11 @@ def _heads(rows: np.ndarray, keys: int) -> np.ndarray:
     return np.flatnonzero(new)[np.cumsum(new) - 1]
 
 
+def _once(rows: np.ndarray) -> np.ndarray:
+    """Sorted windows without those that a text repeats: the first one of each kind stays."""
+    return rows[:, np.unique(_heads(rows, 3))]
+
+
 def _linked(rows: np.ndarray, heads: np.ndarray, width: int) -> np.ndarray:
     """Links of windows to their heads, where both windows cover a whole passage around the centre."""
     a, b = rows, rows[:, heads]
@@ -148,7 +154,7 @@ def _links(docs: DataFrame, width: int, functions: int) -> DataFrame:
                 rows = _windows(ids[start:i + 1], texts, width, functions)
                 texts, start = [], i + 1
                 # Windows with one signature and surroundings meet here already where they can.
-                rows = rows[:, np.lexsort(rows[3::-1])]
+                rows = _once(rows[:, np.lexsort(rows[3::-1])])
                 heads = _heads(rows, 2)
                 links = _linked(rows, heads, width)
                 yield _batch(np.pad(rows[:, np.unique(heads)], ((0, 2), (0, 0)), constant_values=-1), window)
@@ -162,7 +168,7 @@ def _links(docs: DataFrame, width: int, functions: int) -> DataFrame:
             rows = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
             done = rows[3] < 0
             yield _batch(rows[:, done][[2, 4, 5, 6, 7]], LINK)
-            rows = np.concatenate([last, rows[:6, ~done]], axis=1)
+            rows = np.concatenate([last, _once(rows[:6, ~done])], axis=1)
             if rows.shape[1]:
                 first, alike = _heads(rows, 1), _heads(rows, 2)
                 yield _batch(_linked(rows, first, width), LINK)
@@ -200,6 +206,8 @@ def similar_stretches(a: np.ndarray, b: np.ndarray, width: int, similarity: floa
     An edited word spoils several shingles in a row, so a stretch is first looked for with a low
     cost for those, and with a high one if that took in too many.
     """
+    if np.array_equal(a, b):
+        return [(0, len(a), 0, 1.0)] if len(a) >= width else []
     found, ahead = [], [(0, len(a))]
     while ahead:
         low, high = ahead.pop()
@@ -221,15 +229,22 @@ def similar_stretches(a: np.ndarray, b: np.ndarray, width: int, similarity: floa
 def _shingles_of(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The shingles, as 32-bit hashes, of every span (``key``: ``doc_id``, ``first``, ``last``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text, first, last in zip(batch["text"], batch["first"].to_pylist(), batch["last"].to_pylist()):
-                found.append(shingle_hashes(text.as_py())[first:last + 1].astype(np.uint32).view(np.int32))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["first"], batch["last"], pa.array(found, pa.list_(pa.int32()))],
-                                             ["doc_id", "first", "last", "shingles"])
+        for batch in in_parts(batches, 64):
+            ids, firsts, lasts, found = [], [], [], []
+            for doc_id, text, intervals in zip(batch["doc_id"].to_pylist(), batch["text"], batch["intervals"].to_pylist()):
+                hashes = shingle_hashes(text.as_py()).astype(np.uint32).view(np.int32)
+                for interval in intervals:
+                    ids.append(doc_id)
+                    firsts.append(interval["first"])
+                    lasts.append(interval["last"])
+                    found.append(hashes[interval["first"]:interval["last"] + 1])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32()),
+                                              pa.array(found, pa.list_(pa.int32()))], ["doc_id", "first", "last", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where("text is not null")
-    return (texts.join(spans, "doc_id").select("doc_id", "text", "first", "last")
+    # One row per document, so that each text is hashed once.
+    wanted = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("intervals"))
+    return (texts.join(wanted, "doc_id").select("doc_id", "text", "intervals")
             .mapInArrow(run, "doc_id long, first int, last int, shingles array<int>")
             .select(F.struct("doc_id", "first", "last").alias("key"), "shingles"))
 
