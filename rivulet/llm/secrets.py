@@ -11,6 +11,7 @@ Positions count code points, ends are exclusive. Null texts count as empty.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
 # Log-likelihood ratio from which a run counts as random: odds of about 20,000 to 1.
 MARGIN = 10.0
+# Weight of a character's own frequency against the sightings of a pair.
+PRIOR = 5.0
 # Documents whose words teach what is ordinary, about.
 SAMPLE = 2_000
 
@@ -53,8 +56,9 @@ def _numbers(text: Column) -> Column:
 def pair_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every pair of characters.
 
-    ``samples`` has ``value`` and the label ``random``. Each model starts from one imagined
-    sighting of every pair, so without samples all strings are equally likely. The result
+    ``samples`` has ``value`` and the label ``random``. A pair that is rare in the
+    samples falls back on how common its second character is. Without samples all strings
+    are equally likely. The result
     has one number for every two characters of the alphabet, whatever the number of samples.
     """
     size = len(ALPHABET) + 1
@@ -63,9 +67,15 @@ def pair_ratios(samples: DataFrame) -> list[float]:
                                        lambda a, b: a * size + b)).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
 
+    firsts, seconds, totals = Counter(), Counter(), Counter()
+    for (label, pair), n in counts.items():
+        firsts[label, pair // size] += n
+        seconds[label, pair % size] += n
+        totals[label] += n
+
     def log_share(label: bool, pair: int) -> float:
-        first = pair // size * size
-        return math.log((counts.get((label, pair), 0) + 1) / (sum(counts.get((label, p), 0) for p in range(first, first + size)) + size))
+        alone = (seconds[label, pair % size] + 1) / (totals[label] + size)
+        return math.log((counts.get((label, pair), 0) + PRIOR * alone) / (firsts[label, pair // size] + PRIOR))
 
     return [log_share(True, p) - log_share(False, p) for p in range(size * size)]
 
