@@ -59,10 +59,18 @@ def match_all(orders: DataFrame, receipts: DataFrame, key: str = "tx_id") -> Dat
 
 
 def match_within(orders: DataFrame, receipts: DataFrame, bound: int, key: str = "tx_id") -> DataFrame:
-    """Pairs with the same id whose times differ by at most ``bound`` in either direction."""
-    o = _order_fields(with_id(orders, key), key)
+    """Pairs with the same id whose times differ by at most ``bound`` in either direction.
+
+    Time is cut into slots of ``bound``, and each receipt also goes to the slots next to its own.
+    The join is on id and slot, so a hot id's rows only meet those near in time.
+    """
+    width = max(1, bound)
+    o = _order_fields(with_id(orders, key), key).withColumn("_slot", F.expr(f"order_ts div {width} - int(order_ts % {width} < 0)"))
     r = _receipt_fields(with_id(receipts, key), key)
+    own = F.expr(f"receipt_ts div {width} - int(receipt_ts % {width} < 0)")
+    r = r.withColumn("_receipt_slot", F.explode(F.array(own - 1, own, own + 1)))
     cond = [o.tx_id == r.tx_id,
+            o["_slot"] == r["_receipt_slot"],
             r.receipt_ts >= o.order_ts - F.lit(bound),
             r.receipt_ts <= o.order_ts + F.lit(bound)]
     return o.join(r, cond, "inner").select(o.tx_id, "order_seq", "receipt_seq", "order_id",

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Label prefix of the keyed process step in the original tutorial job: "key is:" in Chinese.
+# Label prefix of the keyed process step: "key is:" in Chinese.
 KEY_LABEL_PREFIX = "key是："
 
 EXACT = "decimal(38,0)"

@@ -246,8 +246,8 @@ def order_receipt_report(spark: SparkSession, folder: str) -> DataFrame:
     r = receipts.select(
         "tx_id", F.col("offset").alias("seq"), F.lit(reconcile.RECEIPT_SIDE).alias("side"), "ts", "pay_channel")
     events = o.unionByName(r, allowMissingColumns=True)
-    events = events.withColumn("_arrival", F.col("ts") * 2 + F.when(F.col("side") == "receipt", 1).otherwise(0))
-    flags = reconcile.consume_once_flags(events, order=("_arrival", "seq"), copies=True)
+    events = events.withColumn("_rank", F.when(F.col("side") == reconcile.RECEIPT_SIDE, 1).otherwise(0))
+    flags = reconcile.consume_once_flags(events, order=("ts", "_rank", "seq"), copies=True)
     matches = reconcile.matches_from_flags(flags)
     return matches.select(
         "tx_id", F.col("order_seq").alias("order_offset"), F.col("receipt_seq").alias("receipt_offset"),

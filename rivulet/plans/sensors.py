@@ -236,11 +236,11 @@ def kafka_messages(spark: SparkSession, folder: str) -> DataFrame:
 def latest_json(df: DataFrame, key: str = "id") -> DataFrame:
     """Per key, the compact JSON of its reading with the greatest ``seq``.
 
-    A ``groupBy`` with map-side partial aggregation, so a hot sensor costs one partial
-    row per task.
+    A hash aggregation over fixed-width columns with map-side partial results, so a hot
+    sensor costs one partial row per task; only the rows that stay are rendered.
     """
-    best = F.max(F.struct(F.col("seq"), json_object().alias("json")))
-    return df.groupBy(key).agg(best["json"].alias("json"))
+    latest = df.groupBy(key).agg(F.max_by("ts", "seq").alias("ts"), F.max_by("vc", "seq").alias("vc"))
+    return latest.select(key, json_object().alias("json"))
 
 
 # A reading as compact JSON in SQL: keys id, ts, vc in that order, null fields left out.

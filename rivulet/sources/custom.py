@@ -1,8 +1,8 @@
 """A user-defined source of feed lines, read in parallel partitions, for batch and streaming.
 
 The source serves one feed of a line table (``feed, offset, line`` in Parquet files) as
-``offset, line`` rows. A stream's position is the highest line offset delivered. Each
-micro-batch reads the offsets after that position up to the newest one in the table.
+``offset, line`` rows. A stream's position is the highest line offset delivered of its
+feed. Each micro-batch reads the offsets after that position up to the feed's newest one.
 The range is split into ``partitions`` slices that executors read in parallel with
 Arrow, pruning row groups by their offset statistics. Positions are checkpointed by
 Spark, so a restarted query resumes after the last committed offset. Copies of a line
@@ -21,6 +21,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 
 SCHEMA = "offset bigint, line string"
 
+# Most line offsets read by one task.
+SLICE_LINES = 1_000_000
+
 
 @dataclass
 class OffsetSlice(InputPartition):
@@ -34,31 +37,38 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _max_offset(path: str, cap: int | None) -> int:
-    """Highest offset in the table, from Parquet footers only."""
+def _max_offset(path: str, feed: str, cap: int | None) -> int:
+    """Highest offset of ``feed`` in the table; every feed counts its lines on its own.
+
+    Footers tell for row groups that hold one feed, and rule out those that can't hold a
+    higher offset. Only mixed row groups are read, two columns each.
+    """
+    import pyarrow.compute as pc
     import pyarrow.dataset as ds
 
     best = -1
-    for fragment in ds.dataset(_local(path), format="parquet").get_fragments():
+    for fragment in ds.dataset(_local(path), format="parquet").get_fragments(ds.field("feed") == feed):
         meta = fragment.metadata
         idx = meta.schema.names.index("offset")
         for rg in range(meta.num_row_groups):
             stats = meta.row_group(rg).column(idx).statistics
+            feeds = meta.row_group(rg).column(meta.schema.names.index("feed")).statistics
             if stats is not None and stats.has_min_max:
-                best = max(best, int(stats.max))
-            else:
-                import pyarrow.compute as pc
-                top = pc.max(fragment.to_table(columns=["offset"])["offset"]).as_py()
-                if top is not None:
-                    best = max(best, int(top))
-                break
+                if stats.max <= best:
+                    continue
+                if feeds is not None and feeds.has_min_max and feeds.min == feeds.max == feed:
+                    best = int(stats.max)
+                    continue
+            group = fragment.subset(row_group_ids=[rg])
+            top = pc.max(group.to_table(columns=["offset"], filter=ds.field("feed") == feed)["offset"]).as_py()
+            best = max(best, -1 if top is None else int(top))
     return best if cap is None else min(best, cap)
 
 
 def _slices(low: int, high: int, parts: int) -> list[OffsetSlice]:
     if high <= low:
         return []
-    step = max(1, -(-(high - low) // parts))
+    step = min(SLICE_LINES, max(1, -(-(high - low) // parts)))
     return [OffsetSlice(a, min(a + step, high)) for a in range(low, high, step)]
 
 
@@ -109,7 +119,7 @@ class FeedLineBatchReader(DataSourceReader):
         self.opts = opts
 
     def partitions(self):
-        return _slices(self.opts.start, _max_offset(self.opts.path, self.opts.cap), self.opts.partitions)
+        return _slices(self.opts.start, _max_offset(self.opts.path, self.opts.feed, self.opts.cap), self.opts.partitions)
 
     def read(self, partition: OffsetSlice):
         yield from _read_slice(self.opts.path, self.opts.feed, partition)
@@ -125,7 +135,7 @@ class FeedLineStreamReader(DataSourceStreamReader):
         return {"offset": self.opts.start}
 
     def latestOffset(self) -> dict:
-        return {"offset": max(self.opts.start, _max_offset(self.opts.path, self.opts.cap))}
+        return {"offset": max(self.opts.start, _max_offset(self.opts.path, self.opts.feed, self.opts.cap))}
 
     def partitions(self, start: dict, end: dict):
         return _slices(int(start["offset"]), int(end["offset"]), self.opts.partitions)
