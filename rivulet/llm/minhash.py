@@ -12,12 +12,10 @@ have the fingerprint of only zeros, and are wholly alike among each other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import WORD, stage
+from rivulet.llm.common import WORD, bound, stage
 from rivulet.operators.scan import default_buckets, order_splits, with_bucket
 
 SHINGLE_WORDS = 5
@@ -26,11 +24,6 @@ BINS = 128
 BITS = 8
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, with ``value`` worked out once however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _shingles(text: Column, shingle_words: int) -> Column:
     def hashed(words: Column) -> Column:
         count = F.size(words)

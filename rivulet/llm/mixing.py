@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import WORD, boxed, stage
+from rivulet.llm.common import WORD, bound, boxed, stage
 from rivulet.operators.scan import default_buckets
 
 BLOCK_WORDS = 256
@@ -186,12 +186,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     mix = mix_sources(docs, **options)
     spans = mix.spans.join(mix.documents.select("source_no", "doc_no", "doc_id", "source", "text_hash"), ["source_no", "doc_no"])
     keys = ["doc_id", "source", "text_hash"]
-    spans = stage(spans.select(F.struct(*keys).alias("key"), "first_word", "words"), "mix_spans")
+    # A document has few pieces for its length, each taken at most max_repeats times.
+    spans = stage(spans.groupBy(F.struct(*keys).alias("key")).agg(F.collect_list(F.struct("first_word", "words")).alias("spans")), "mix_spans")
     # Repeated rows are listed one by one in the spans, so their text is needed once.
     texts = (docs.select(boxed(docs).alias("row"), F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key"))
              .groupBy("key").agg(F.first("row").alias("row")))
-    pieces = texts.join(spans, "key").select(
-        "row", F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)),
-                                    F.col("first_word") + 1, F.col("words")), "").alias("piece"))
+
+    def cut(words: Column) -> Column:
+        return F.transform("spans", lambda s: F.array_join(F.slice(words, s["first_word"] + 1, s["words"]), ""))
+
+    words = F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    pieces = texts.join(spans, "key").select("row", F.explode(bound(words, cut)).alias("piece"))
     changed = {"text": F.col("piece"), "n_chars": F.char_length("piece").cast("long")}
     return pieces.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
