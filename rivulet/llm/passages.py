@@ -38,10 +38,15 @@ SIMILARITY = 0.8
 FUNCTIONS = 4
 # Shingles on either side of a centre whose smallest hash stands for its surroundings.
 AROUND = 10
-# Words whose windows are worked out at a time.
+# Words whose windows are worked out at a time: few enough to stay in a processor's cache.
+CACHED_WORDS = 40_000
+# Words whose windows are compared before they are sent on, and shingles sent on at a time.
 BATCH_WORDS = 300_000
+# Links verified at a time.
+VERIFIED = 512
 RESULT = pa.schema([("doc_id", pa.int64()), ("first_word", pa.int32()), ("n_words", pa.int32()),
                     ("other_id", pa.int64()), ("other_first_word", pa.int32()), ("similarity", pa.float64())])
+PLACE = "struct<doc_id:bigint,first:int,last:int>"
 LINK = "doc_id long, first int, last int, other_id long, other_first int"
 
 
@@ -73,13 +78,16 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     while len(lows[-1]) > 1 << (len(lows) - 1) and lows[-1].any():
         half = 1 << (len(lows) - 1)
         lows.append(np.minimum(lows[-1][:-half], lows[-1][half:]))
-    # Only a hash that is the smallest of some stretch of `width` can be a centre.
-    level = width.bit_length() - 1
+    # The centre of a wide window is the smallest of a little over half that width, to its left or right.
+    reach = width // 2 + 1
+    level = reach.bit_length() - 1
     if level >= len(lows):
         return none, none, none
-    smallest = np.minimum(lows[level][:len(hashes) - width + 1], lows[level][width - (1 << level):])
-    smallest = np.unique(smallest[smallest > 0])
-    centre = np.flatnonzero(np.isin(hashes, smallest))
+    smallest = np.minimum(lows[level][:len(hashes) - reach + 1], lows[level][reach - (1 << level):])
+    central = np.zeros(len(hashes), bool)
+    central[:len(smallest)] = hashes[:len(smallest)] == smallest
+    central[reach - 1:] |= hashes[reach - 1:] == smallest
+    centre = np.flatnonzero(central & (hashes > 0))
     own = hashes[centre]
     left, right = centre.copy(), centre + 1
     for k in range(len(lows) - 1, -1, -1):
@@ -145,14 +153,20 @@ def _links(docs: DataFrame, width: int, functions: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, start = [], 0
             ids = batch["doc_id"].to_numpy()
-            for i, text in enumerate(batch["text"]):
+            texts, found, start, waiting, total = [], [], 0, 0, 0
+            for i, text in enumerate(batch["text"], 1):
                 texts.append(shingle_hashes(text.as_py()))
-                if i + 1 < len(ids) and sum(map(len, texts)) < BATCH_WORDS:
+                waiting += len(texts[-1])
+                if i < len(ids) and waiting < CACHED_WORDS:
                     continue
-                rows = _windows(ids[start:i + 1], texts, width, functions)
-                texts, start = [], i + 1
+                found.append(_windows(ids[start:i], texts, width, functions))
+                total += waiting
+                texts, start, waiting = [], i, 0
+                if i < len(ids) and total < BATCH_WORDS:
+                    continue
+                rows = np.concatenate(found, axis=1)
+                found, total = [], 0
                 # Windows with one signature and surroundings meet here already where they can.
                 rows = _once(rows[:, np.lexsort(rows[3::-1])])
                 heads = _heads(rows, 2)
@@ -185,68 +199,127 @@ def _merged(links: DataFrame) -> DataFrame:
     apart = F.col("other_first") - F.col("first")
     pair = Window.partitionBy("doc_id", "other_id", "apart").orderBy("first", "last")
     new = F.coalesce(F.col("first") > F.max("last").over(pair.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    return (links.withColumn("apart", apart).distinct().withColumn("new", new.cast("int"))
+    return (links.withColumn("apart", apart).withColumn("new", new.cast("int"))
             .withColumn("part", F.sum("new").over(pair.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "other_id", "apart", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .select("doc_id", "first", "last", "other_id", (F.col("first") + F.col("apart")).alias("other_first"),
                     (F.col("last") + F.col("apart")).alias("other_last")))
 
 
-def _best_stretch(shared: np.ndarray, cost: int) -> tuple[int, int]:
-    """The stretch with most shared places, each other place costing ``cost`` of them."""
-    total = np.r_[0, np.cumsum(np.where(shared, 1, -cost))]
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place of several runs, one after the other, and the number of the run that each belongs to."""
+    run = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(run)) + (starts - np.cumsum(lengths) + lengths)[run], run
+
+
+def _keys(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The values in several runs, each with the number of its run in the upper half."""
+    places, run = _spread(starts, lengths)
+    return run << 32 | values[places]
+
+
+def _among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each key is one of ``others``."""
+    if not len(others):
+        return np.zeros(len(keys), bool)
+    others = np.sort(others)
+    return others[np.minimum(np.searchsorted(others, keys), len(others) - 1)] == keys
+
+
+def _best_stretches(shared: np.ndarray, lengths: np.ndarray, cost: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every run, the stretch with most shared places, each other place costing ``cost`` of them."""
+    ends = np.cumsum(lengths + 1)
+    heads = ends - lengths - 1
+    run = np.repeat(np.arange(len(lengths)), lengths + 1)
+    step = np.zeros(len(run), np.int64)
+    inside = np.ones(len(run), bool)
+    inside[heads] = False
+    step[inside] = np.where(shared, 1, -cost)
+    total = np.cumsum(step)
+    # Each run starts far below the one before, so that the lowest value so far is the run's own.
+    total -= total[heads][run] + run * (len(run) * (cost + 1) + 1)
     lowest = np.minimum.accumulate(total)
-    end = int((total - lowest).argmax())
-    return int(total[:end + 1].argmin()), end
+    gain = total - lowest
+    tops = np.flatnonzero(gain == np.maximum.reduceat(gain, heads)[run])
+    end = tops[np.searchsorted(tops, heads)]
+    bottoms = np.flatnonzero(lowest == lowest[end][run])
+    return bottoms[np.searchsorted(bottoms, heads)] - heads, end - heads
 
 
-def similar_stretches(a: np.ndarray, b: np.ndarray, width: int, similarity: float) -> list[tuple[int, int, int, float]]:
-    """(start in a, end in a, start in b, similarity) of stretches that two shingle sequences share.
+def similar_stretches(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths: np.ndarray,
+                      width: int, similarity: float) -> np.ndarray:
+    """Rows of (pair, start in a, end in a, start in b, similarity): stretches that pairs of shingle sequences share.
 
+    ``a`` and ``b`` hold the sequences of all pairs one after the other, as unsigned 32-bit values.
     An edited word spoils several shingles in a row, so a stretch is first looked for with a low
     cost for those, and with a high one if that took in too many.
     """
-    if np.array_equal(a, b):
-        return [(0, len(a), 0, 1.0)] if len(a) >= width else []
-    found, ahead = [], [(0, len(a))]
-    while ahead:
-        low, high = ahead.pop()
-        if high - low < width:
-            continue
+    a_heads, b_heads = np.cumsum(a_lengths) - a_lengths, np.cumsum(b_lengths) - b_lengths
+    ahead = np.stack([np.arange(len(a_lengths)), np.zeros_like(a_lengths), a_lengths])
+    found = [np.empty((5, 0))]
+    while True:
+        ahead = ahead[:, ahead[2] - ahead[1] >= width]
+        if not ahead.shape[1]:
+            return np.concatenate(found, axis=1)
+        left, later = ahead, []
         for cost in (4, 12):
-            start, end = (low + at for at in _best_stretch(np.isin(a[low:high], b), cost))
-            at, to = _best_stretch(np.isin(b, a[start:end]), cost)
-            one, other = np.unique(a[start:end]), np.unique(b[at:to])
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            share = common / max(1, len(one) + len(other) - common)
-            if end - start >= width and to - at >= width and share >= similarity:
-                found.append((start, end, at, share))
-                ahead += [(low, start), (end, high)]
+            if not left.shape[1]:
                 break
-    return found
-
-
-def _shingles_of(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The shingles, as 32-bit hashes, of every span (``key``: ``doc_id``, ``first``, ``last``)."""
+            pair, low, high = left
+            ours, theirs = _keys(a, a_heads[pair] + low, high - low), _keys(b, b_heads[pair], b_lengths[pair])
+            start, end = _best_stretches(_among(ours, theirs), high - low, cost)
+            # A higher cost only shortens a stretch, so one that is too short now stays so.
+            wide = end - start >= width
+            left, start, end = left[:, wide], start[wide], end[wide]
+            if not left.shape[1]:
+                break
+            pair, low, high = left
+            stretch, theirs = _keys(a, a_heads[pair] + low + start, end - start), _keys(b, b_heads[pair], b_lengths[pair])
+            at, to = _best_stretches(_among(theirs, stretch), b_lengths[pair], cost)
+            one = np.unique(stretch)
+            other = np.unique(_keys(b, b_heads[pair] + at, to - at))
+            common = np.bincount(one[_among(one, other)] >> 32, minlength=len(pair))
+            either = np.bincount(one >> 32, minlength=len(pair)) + np.bincount(other >> 32, minlength=len(pair)) - common
+            share = common / np.maximum(1, either)
+            good = (to - at >= width) & (share >= similarity)
+            found.append(np.stack([pair, low + start, low + end, at, share])[:, good])
+            later += [np.stack([pair, low, low + start])[:, good], np.stack([pair, low + end, high])[:, good]]
+            left = left[:, ~good]
+        ahead = np.concatenate([ahead[:, :0], *later], axis=1)
+
+
+def _shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingles, as 32-bit hashes, of both passages of every pair.
+
+    A document's own passages (``doc_id``, ``first``, ``last``) carry the one they are paired with in
+    ``other``. Those that others are paired with are listed once, without ``other``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches, 64):
-            ids, firsts, lasts, found = [], [], [], []
-            for doc_id, text, intervals in zip(batch["doc_id"].to_pylist(), batch["text"], batch["intervals"].to_pylist()):
-                hashes = shingle_hashes(text.as_py()).astype(np.uint32).view(np.int32)
-                for interval in intervals:
-                    ids.append(doc_id)
-                    firsts.append(interval["first"])
-                    lasts.append(interval["last"])
-                    found.append(hashes[interval["first"]:interval["last"] + 1])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32()),
-                                              pa.array(found, pa.list_(pa.int32()))], ["doc_id", "first", "last", "shingles"])
+            texts = [shingle_hashes(text.as_py()).astype(np.uint32).view(np.int32) for text in batch["text"]]
+            sizes = np.array([len(t) for t in texts])
+            flat, spans = np.concatenate(texts), batch["spans"].flatten()
+            text = np.repeat(np.arange(len(texts)), batch["spans"].value_lengths().to_numpy())
+            first, last = (spans.field(name).to_numpy() for name in ("first", "last"))
+            # Rows that share an id may be shorter than the text in which a passage was found.
+            lengths = np.maximum(0, np.minimum(last + 1, sizes[text]) - first)
+            starts = (np.cumsum(sizes) - sizes)[text] + first
+            for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(np.cumsum(lengths) // BATCH_WORDS)) + 1):
+                ends = np.r_[0, np.cumsum(lengths[part])].astype(np.int32)
+                shingles = pa.ListArray.from_arrays(ends, flat[_spread(starts[part], lengths[part])[0]])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(text[part])), pa.array(first[part]), pa.array(last[part]),
+                                                  spans.field("other").take(pa.array(part)), shingles],
+                                                 ["doc_id", "first", "last", "other", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where("text is not null")
-    # One row per document, so that each text is hashed once.
-    wanted = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("intervals"))
-    return (texts.join(wanted, "doc_id").select("doc_id", "text", "intervals")
-            .mapInArrow(run, "doc_id long, first int, last int, shingles array<int>")
-            .select(F.struct("doc_id", "first", "last").alias("key"), "shingles"))
+    other = F.struct(F.col("other_id").alias("doc_id"), F.col("other_first").alias("first"), F.col("other_last").alias("last"))
+    own = pairs.select("doc_id", F.struct("first", "last", other.alias("other")).alias("span"))
+    paired = pairs.select(other.alias("key")).distinct().select(
+        "key.doc_id", F.struct("key.first", "key.last", F.lit(None).cast(PLACE).alias("other")).alias("span"))
+    # One row per document, so that each text is hashed once. A document has few pairs of its own for each window.
+    wanted = own.unionByName(paired).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    return texts.join(wanted, "doc_id").select("doc_id", "text", "spans").mapInArrow(
+        run, f"doc_id long, first int, last int, other {PLACE}, shingles array<int>")
 
 
 def shared_passages(docs: DataFrame, passage: int = PASSAGE, similarity: float = SIMILARITY, functions: int = FUNCTIONS) -> DataFrame:
@@ -257,21 +330,19 @@ def shared_passages(docs: DataFrame, passage: int = PASSAGE, similarity: float =
     """
     width = passage - SHINGLE_WORDS + 1
     pairs = stage(_merged(_links(docs, width, functions)), "passages_pairs")
-    own = F.struct("doc_id", "first", "last")
-    other = F.struct(F.col("other_id").alias("doc_id"), F.col("other_first").alias("first"), F.col("other_last").alias("last"))
-    spans = stage(pairs.select(F.explode(F.array(own, other)).alias("key")).distinct().select("key.*"), "passages_spans")
-    shingles = stage(_shingles_of(docs, spans), "passages_shingles")
-    both = (pairs.select(own.alias("own"), other.alias("other"))
-            .join(shingles.select(F.col("key").alias("own"), F.col("shingles").alias("a")), "own")
-            .join(shingles.select(F.col("key").alias("other"), F.col("shingles").alias("b")), "other"))
+    shingles = stage(_shingles_of(docs, pairs), "passages_shingles")
+    paired = shingles.where("other is null").select(F.struct("doc_id", "first", "last").alias("other"), F.col("shingles").alias("b"))
+    both = shingles.where("other is not null").withColumnRenamed("shingles", "a").join(paired, "other")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, first, other_id, other_first, a, b in zip(*[c.to_pylist() for c in batch.columns[:4]], batch["a"], batch["b"]):
-                for start, end, at, share in similar_stretches(a.values.to_numpy(), b.values.to_numpy(), width, similarity):
-                    rows.append((doc_id, first + start, end - start + SHINGLE_WORDS - 1, other_id, other_first + at, share))
-            yield pa.RecordBatch.from_pylist([dict(zip(RESULT.names, r)) for r in rows], RESULT)
-
-    return both.select("own.doc_id", "own.first", F.col("other.doc_id").alias("other_id"), F.col("other.first").alias("other_first"), "a", "b").mapInArrow(
+        for batch in in_parts(batches, VERIFIED):
+            (a, a_lengths), (b, b_lengths) = (
+                (c.flatten().to_numpy().view(np.uint32).astype(np.int64), c.value_lengths().to_numpy().astype(np.int64))
+                for c in (batch["a"], batch["b"]))
+            pair, start, end, at, share = similar_stretches(a, a_lengths, b, b_lengths, width, similarity)
+            doc_id, first, other_id, other_first = (c.to_numpy()[pair.astype(int)] for c in batch.columns[:4])
+            columns = [doc_id, first + start, end - start + SHINGLE_WORDS - 1, other_id, other_first + at, share]
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, RESULT.types)], schema=RESULT)
+
+    return both.select("doc_id", "first", F.col("other.doc_id").alias("other_id"), F.col("other.first").alias("other_first"), "a", "b").mapInArrow(
         verify, "doc_id long, first_word int, n_words int, other_id long, other_first_word int, similarity double").distinct()

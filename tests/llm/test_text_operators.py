@@ -252,6 +252,40 @@ def test_shared_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_compact_windows_match_brute_force():
+    rng = np.random.default_rng(5)
+    for size in range(60):
+        width = int(rng.integers(1, 9))
+        hashes = rng.integers(0, 30, size).astype(np.uint64)
+        expected = []
+        for i, own in enumerate(hashes):
+            left, right = i, i
+            while left > 0 and hashes[left - 1] > own:
+                left -= 1
+            while right + 1 < size and hashes[right + 1] >= own:
+                right += 1
+            if own and right - left + 1 >= width:
+                expected.append((i, left, right))
+        assert list(zip(*passages.compact_windows(hashes, width))) == expected
+
+
+def test_stretches_of_many_pairs_match_single_pairs():
+    rng = np.random.default_rng(6)
+    pairs = []
+    for _ in range(40):
+        a = rng.integers(0, 1 << 32, int(rng.integers(0, 90)))
+        b = np.r_[rng.integers(0, 1 << 32, int(rng.integers(0, 30))), a[rng.random(len(a)) < 0.97]]
+        pairs.append((a, b))
+
+    def stretches(some):
+        a, b = ([pair[side] for pair in some] for side in (0, 1))
+        return passages.similar_stretches(np.concatenate(a), np.array([len(x) for x in a]), np.concatenate(b), np.array([len(x) for x in b]), 20, 0.8)
+
+    together = sorted(map(tuple, stretches(pairs).T))
+    assert together == sorted((i, *row[1:]) for i, pair in enumerate(pairs) for row in stretches([pair]).T)
+    assert together and all(end - start >= 20 and share >= 0.8 for _, start, end, _, share in together)
+
+
 def test_counts_follow_edits(spark, docs, empty, words):
     tree_docs = token_counts.count_tokens(docs, words)
     rng = random.Random(3)
