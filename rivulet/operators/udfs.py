@@ -2,8 +2,8 @@
 
 Built-in expressions come first everywhere else. These operators cover the rest:
 
-* :func:`apply_scalar`  a vectorised function of one column (``pandas_udf``)
-* :func:`expand`        a function emitting any number of rows per input row (``mapInPandas``)
+* :func:`apply_scalar`  a vectorised function of one column (``arrow_udf``)
+* :func:`expand`        a function emitting any number of rows per input row (``mapInArrow``)
 * :func:`ordered_fold`  an order-sensitive fold per key. With a ``merge`` function, segments
   of a key fold in parallel and merge in order; without one, each key's rows stream
   through one task in order, a batch at a time.
@@ -17,18 +17,34 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from rivulet.operators.scan import BUCKET, KEY, default_buckets, prepare
 
 
+# pandas types that keep whole numbers exact next to nulls.
+EXACT = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
+
 def apply_scalar(df: DataFrame, fn: Callable[[pd.Series], pd.Series], column: str, out: str,
                  return_type: DataType | str, keep: Sequence[str] = ("seq",)) -> DataFrame:
-    """``keep`` columns plus ``fn(column)``, where ``fn`` maps a pandas Series to a Series."""
-    udf = F.pandas_udf(fn, returnType=return_type)
-    return df.select(*keep, udf(F.col(column)).alias(out))
+    """``keep`` columns plus ``fn(column)``, where ``fn`` maps a pandas Series to a Series.
+
+    Whole numbers arrive in pandas' nullable types, so that a null beside them costs no digits.
+    """
+    def run(values: pa.Array) -> pa.Array:
+        return pa.Array.from_pandas(fn(values.to_pandas(types_mapper=EXACT.get)))
+
+    return df.select(*keep, F.arrow_udf(run, return_type)(F.col(column)).alias(out))
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
 
 def expand(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], out_schema: StructType,
@@ -38,22 +54,23 @@ def expand(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], out_schema: Str
     Output rows are ``keep`` columns of the input row followed by the yielded values;
     ``out_schema`` describes all of them.
     """
-    names = out_schema.fieldNames()
+    arrow_schema = to_arrow_schema(out_schema)
     keep = list(keep)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for rec in pdf.to_dict("records"):
+            for rec in batch.to_pylist():
                 head = tuple(rec[k] for k in keep)
                 rows.extend(head + tuple(v) for v in fn(rec))
-            yield pd.DataFrame.from_records(rows, columns=names)
+            yield _record_batch(rows, arrow_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
-def _null_safe(values: tuple) -> tuple:
-    return tuple(None if pd.isna(v) else v for v in values)
+def _comparable(values: tuple) -> tuple:
+    """Group values with None for not-a-number, which doesn't equal itself."""
+    return tuple(v if v == v else None for v in values)
 
 
 def _fold_sorted(df: DataFrame, group_cols: list[str], sort_cols: list[str], value_cols: list[str],
@@ -61,32 +78,32 @@ def _fold_sorted(df: DataFrame, group_cols: list[str], sort_cols: list[str], val
                  emit: Callable[[tuple, object], tuple], out_schema: StructType) -> DataFrame:
     """Cluster rows by ``group_cols``, sort them, and fold each group in one ordered pass.
 
-    Partitions stream through ``mapInPandas`` one Arrow batch at a time, so memory stays
+    Partitions stream through ``mapInArrow`` one Arrow batch at a time, so memory stays
     bounded however long a group is; each call folds many groups.
     """
-    names = out_schema.fieldNames()
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state, rows = None, None, []
-        for pdf in batches:
-            groups = pdf[group_cols].itertuples(index=False, name=None)
-            values = pdf[value_cols].itertuples(index=False, name=None)
+        for batch in batches:
+            groups = zip(*(batch[c].to_pylist() for c in group_cols))
+            values = zip(*(batch[c].to_pylist() for c in value_cols))
             for g, v in zip(groups, values):
-                g = _null_safe(g)
+                g = _comparable(g)
                 if g != current:
                     if current is not None:
                         rows.append(emit(current, state))
                     current, state = g, start()
                 state = absorb(state, v)
             if len(rows) >= 10_000:
-                yield pd.DataFrame.from_records(rows, columns=names)
+                yield _record_batch(rows, arrow_schema)
                 rows = []
         if current is not None:
             rows.append(emit(current, state))
-        yield pd.DataFrame.from_records(rows, columns=names)
+        yield _record_batch(rows, arrow_schema)
 
     clustered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *sort_cols)
-    return clustered.mapInPandas(run, out_schema)
+    return clustered.mapInArrow(run, out_schema)
 
 
 def ordered_fold(df: DataFrame, keys: Sequence[str], order: str, value: str,

@@ -190,7 +190,12 @@ def run_labelled_echo(messages: DataFrame, label: str, checkpoint: str, out: str
     return _run_append(rendered, checkpoint, out)
 
 
-def read_stream_folder(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A landing folder of Parquet files as a stream, oldest file first, ``files_per_batch`` per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
-            .parquet(folder))
+def read_stream_folder(spark: SparkSession, folder: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A landing folder of Parquet files as a stream, oldest file first, ``files_per_batch`` per batch.
+
+    With None, a batch takes every file that is new.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(folder)

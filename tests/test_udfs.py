@@ -4,6 +4,7 @@ import random
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rivulet.operators.udfs import apply_scalar, co_process, expand, ordered_fold
 from rivulet.plans import payments, sensors
@@ -85,3 +86,15 @@ def test_count_both_sides_handles_one_empty_side():
     row = out.to_dict("records")[0]
     assert (row["tx_id"], row["orders"], row["receipts"], row["first_order_seq"]) == ("a", 2, 0, 1)
     assert pd.isna(row["first_receipt_seq"])
+
+
+def test_whole_numbers_stay_exact_next_to_nulls(spark):
+    large = 2**53 + 1
+    df = spark.createDataFrame([(1, "a", None), (2, "a", large), (3, "b", large)], "seq long, id string, v long").coalesce(1)
+    scalar = apply_scalar(df, lambda s: s, "v", "r", "bigint")
+    assert {r.seq: r.r for r in scalar.collect()} == {1: None, 2: large, 3: large}
+    schema = StructType([StructField("seq", LongType()), StructField("v", LongType())])
+    assert {tuple(r) for r in expand(df, lambda r: [(r["v"],)], schema, keep=["seq"]).collect()} == {(1, None), (2, large), (3, large)}
+    last = StructType([StructField("last", LongType())])
+    folded = ordered_fold(df, ["id"], "seq", "v", lambda: (None,), lambda state, v: (v,), last)
+    assert {tuple(r) for r in folded.collect()} == {("a", large), ("b", large)}
