@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from rivulet.functions.json import json_object
 from rivulet.functions.parse import parse_columns
 from rivulet.operators import upsert
-from rivulet.operators.reconcile import arrivals
 from rivulet.plans.clickstream import channel_label, page_view_rows
 from rivulet.sinks.text import labelled
 from rivulet.streaming import state
@@ -154,11 +153,6 @@ def run_rolling_reduce(readings: DataFrame, checkpoint: str, out: str) -> DataFr
     return _run_append(state.rolling_reduce_stream(readings), checkpoint, out)
 
 
-def run_reconcile(orders: DataFrame, receipts: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    """Consume-once matches of two live streams; a match split across batches is still found."""
-    return _run_append(state.reconcile_stream(arrivals(orders, receipts)), checkpoint, out)
-
-
 def run_ingest(lines: DataFrame, layout, checkpoint: str, out: str, rejects: str) -> DataFrame:
     """Parse a stream of ``(feed, offset, line)`` rows: valid rows to ``out``, rejects (with
     offset, line and reason) to ``rejects``. Each batch goes to its own folder in both, so

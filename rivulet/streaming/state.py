@@ -48,44 +48,3 @@ def rolling_reduce_stream(readings: DataFrame) -> DataFrame:
     rows = readings.where("vc IS NOT NULL").select("seq", "id", "ts", "vc")
     return rows.groupBy("id").applyInPandasWithState(
         _subtract_fold, ROLLING_OUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-MATCH_OUT = ("tx_id string, order_seq long, receipt_seq long, order_id long, order_ts long, "
-             "pay_channel string, receipt_ts long")
-WAITING_STATE = "side string, seq long, ts long, order_id long, pay_channel string"
-
-
-def _none(v):
-    return None if pd.isna(v) else v
-
-
-def _int_or_none(v):
-    # A column that is null on one side arrives as float64 in pandas; state fields are longs.
-    return None if pd.isna(v) else int(v)
-
-
-def _consume_once(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    waiting = state.get if state.exists else None
-    out = []
-    for row in _rows(pdfs).itertuples(index=False):
-        current = (row.side, int(row.seq), int(row.ts), _int_or_none(row.order_id), _none(row.pay_channel))
-        if waiting is not None and waiting[0] != current[0]:
-            o, r = (waiting, current) if current[0] == "receipt" else (current, waiting)
-            out.append((key[0], o[1], r[1], o[3], o[2], r[4], r[2]))
-            waiting = None
-        else:
-            waiting = current
-    if waiting is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update(waiting)
-    cols = ["tx_id", "order_seq", "receipt_seq", "order_id", "order_ts", "pay_channel", "receipt_ts"]
-    yield pd.DataFrame.from_records(out, columns=cols).astype({"order_id": "Int64"})
-
-
-def reconcile_stream(arrivals: DataFrame) -> DataFrame:
-    """Consume-once matches of a stream of arrivals (``tx_id, seq, side, ts, order_id,
-    pay_channel``). Each id keeps at most one waiting row in state, and it never expires."""
-    return arrivals.groupBy("tx_id").applyInPandasWithState(
-        _consume_once, MATCH_OUT, WAITING_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -13,7 +13,7 @@ from rivulet.operators import reconcile, rolling, upsert
 from rivulet.plans import clickstream
 from rivulet.schemas import ORDER_EVENTS, PAYMENT_RECEIPTS, USER_BEHAVIOR, WATER_READINGS
 from rivulet.sources.custom import FeedLineSource
-from rivulet.streaming import jobs
+from rivulet.streaming import jobs, matching
 
 
 def land(folder, schema, rows, cuts, first, last):
@@ -88,7 +88,7 @@ def test_reconcile_stream_finds_matches_split_across_batches(spark, scratch):
         else:
             receipts.append((s, tx, "card", 5000 + s))
     got = in_two_runs(spark, scratch, {"o": (ORDER_EVENTS, orders), "r": (PAYMENT_RECEIPTS, receipts)},
-                      lambda s, c, o: jobs.run_reconcile(s["o"], s["r"], c, o))
+                      lambda s, c, o: matching.run_reconcile(s["o"], s["r"], c, o))
     want = reconcile.consume_once(spark.createDataFrame(orders, ORDER_EVENTS),
                                   spark.createDataFrame(receipts, PAYMENT_RECEIPTS), buckets=3)
     cols = reconcile.MATCH_COLUMNS
@@ -245,3 +245,21 @@ def test_epoch_table_compacts_to_latest_rows(spark, scratch):
     table.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)  # a replayed batch
     out = table.compact(spark, ["k"], os.path.join(scratch, "compact"))
     assert sorted(tuple(r) for r in out.select("k", "v").collect()) == [("a", 2), ("b", 1)]
+
+
+def test_matches_do_not_depend_on_how_batches_line_up(spark, scratch):
+    large = 2**53 + 1
+    orders = [(1, large, "pay", "t", 10), (5, None, "pay", "t", 50), (6, 8, "pay", "u", 60)]
+    receipts = [(3, "t", "card", 30), (7, "t", "card", 70), (9, "u", "card", 90)]
+    order_schema = "seq long, order_id long, event_type string, tx_id string, ts long"
+    receipt_schema = "seq long, tx_id string, pay_channel string, ts long"
+    folders = {name: os.path.join(scratch, name) for name in ("orders", "receipts")}
+    # The receipts of each part arrive one run after the orders they belong between.
+    for some_orders, some_receipts in ((orders[:2], []), (orders[2:], receipts[:1]), ([], receipts[1:])):
+        spark.createDataFrame(some_orders, order_schema).write.mode("append").parquet(folders["orders"])
+        spark.createDataFrame(some_receipts, receipt_schema).write.mode("append").parquet(folders["receipts"])
+        found = matching.run_reconcile(jobs.read_stream_folder(spark, folders["orders"], order_schema, None),
+                                       jobs.read_stream_folder(spark, folders["receipts"], receipt_schema, None),
+                                       os.path.join(scratch, "checkpoint"), os.path.join(scratch, "out"))
+    assert {(r.tx_id, r.order_seq, r.receipt_seq, r.order_id) for r in found.collect()} == {
+        ("t", 1, 3, large), ("t", 5, 7, None), ("u", 6, 9, 8)}
