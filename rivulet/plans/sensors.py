@@ -7,6 +7,8 @@ tests run them with DuckDB as an independent check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from rivulet.functions.json import json_object
 from rivulet.operators import layout, rolling, transforms, udfs, upsert
 from rivulet.operators.combine import union_all
 from rivulet.operators.scan import Running, running
+from rivulet.session import work_path
 from rivulet.sinks.jdbc import create_table_sql, execute_statement, insert_rows, read_rows
 from rivulet.sinks.stores import append_to_topic, index_documents, write_hash
 from rivulet.sources.tables import read_table
@@ -434,25 +437,41 @@ def index_latest(spark: SparkSession, folder: str, client_factory, index: str =
     return docs
 
 
+def insert_new_readings(spark: SparkSession, folder: str, stored: DataFrame, insert: Callable[[DataFrame], None]) -> DataFrame:
+    """``insert`` the readings whose key isn't among ``stored`` (``id``, ``ts``); returns the refused ones with reasons.
+
+    Which keys were stored is written down before anything is inserted, so a first run doesn't
+    report its own rows. Each refused reading is reported once: as invalid, as a later
+    reading with the same key, or as one whose key was stored before.
+    """
+    valid = readings(spark, folder).where(store_reason().isNull())
+    first = upsert.first_per_key(valid, STORE_KEYS, "seq", ["seq", "vc"])
+    known = stored.select(*STORE_KEYS).distinct().withColumn("known", F.lit(True))
+    path = work_path(spark, "sensor_load")
+    first.join(known, STORE_KEYS, "left").write.parquet(path)
+    checked = spark.read.parquet(path)
+    insert(checked.where("known IS NULL").select(*STORE_KEYS, "vc"))
+    already = checked.where("known").select("seq", *STORE_KEYS, "vc", F.lit("key already stored").alias("reason"))
+    return database_rejects(spark, folder).select(*already.columns).unionByName(already)
+
+
 def load_sensor_table(spark: SparkSession, folder: str, url: str, table: str = "sensor",
-                      properties: dict | None = None, create: bool = True) -> DataFrame:
+                      properties: dict | None = None, create: bool = True, connections: int = 16) -> DataFrame:
     """Insert readings into the keyed ``sensor`` table; returns the refused readings with reasons.
 
-    The table is created with its primary key when ``create`` is set and it is absent.
-    Keys already stored count as conflicts and are not sent, so a second run over the
-    same input adds no row and reports every reading as a conflict or a reject.
+    The table is created with its primary key when ``create`` is set and it is absent. Its keys are
+    read over several ``connections``, each a range of ``ts``. A second run over the same input
+    adds no row and reports every reading once.
     """
     if create:
         try:
             read_rows(spark, url, table, properties).limit(0).collect()
         except Exception:
             execute_statement(spark, url, create_table_sql(table, SENSOR_TABLE_COLUMNS, STORE_KEYS), properties)
-    current = read_rows(spark, url, table, properties)
+    low, high = readings(spark, folder).agg(F.min("ts"), F.max("ts")).first()
+    ranges = None if low is None or low == high else ("ts", low, high, connections)
+    current = read_rows(spark, url, table, properties, ranges)
     # Databases may report column names in upper case.
     names = {c.lower(): c for c in current.columns}
     stored = current.select(*[F.col(names[k]).alias(k) for k in STORE_KEYS])
-    rows = rows_to_database(spark, folder)
-    insert_rows(rows.join(stored, STORE_KEYS, "left_anti"), url, table, properties)
-    already = readings(spark, folder).join(stored, STORE_KEYS, "left_semi").withColumn(
-        "reason", F.lit("key already stored"))
-    return database_rejects(spark, folder).unionByName(already)
+    return insert_new_readings(spark, folder, stored, lambda rows: insert_rows(rows, url, table, properties))

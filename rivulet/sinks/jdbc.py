@@ -19,9 +19,16 @@ def insert_rows(df: DataFrame, url: str, table: str, properties: dict | None = N
     writer.jdbc(url, table, properties=properties or {})
 
 
-def read_rows(spark, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """The current rows of ``table``."""
-    return spark.read.jdbc(url, table, properties=properties or {})
+def read_rows(spark, url: str, table: str, properties: dict | None = None,
+              ranges: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """The current rows of ``table``.
+
+    With ``ranges`` (a whole-number column, its usual lowest and highest value, a number of
+    connections), each connection reads one range of the column; rows outside go to the ends.
+    """
+    column, low, high, connections = ranges or (None,) * 4
+    return spark.read.jdbc(url, table, column=column, lowerBound=low, upperBound=high, numPartitions=connections,
+                           properties=properties or {})
 
 
 def merge_batch_sql(target: str, staging: str, keys: list[str], values: list[str]) -> str:

@@ -4,6 +4,7 @@ import glob
 import json
 import os
 
+from rivulet.plans import sensors
 from rivulet.sinks.custom import FolderWriter, write_with
 from rivulet.sinks.stores import index_documents, write_hash
 from rivulet.sinks.text import write_lines
@@ -106,3 +107,19 @@ def test_latest_readings_reach_hash_and_index(spark, data_dir, scratch):
             a = json.loads(line)
             indexed[a["_id"]] = a["_source"]
     assert indexed == {r.doc_id: r.source for r in docs.collect()} and indexed == want
+
+
+def test_loading_readings_twice_reports_each_refusal_once(spark, scratch):
+    rows = [(1, "a", 10, 5), (2, "a", 10, 6), (3, "b", 10, 7), (4, None, 10, 8), (5, "c" * 21, 10, 9)]
+    folder, table = f"{scratch}/tables", f"{scratch}/stored"
+    spark.createDataFrame(rows, "seq long, id string, ts long, vc int").write.parquet(f"{folder}/water_readings.parquet")
+    spark.createDataFrame([("z", 1, 1)], "id string, ts long, vc int").write.parquet(table)
+
+    def load():
+        refused = sensors.insert_new_readings(spark, folder, spark.read.parquet(table), lambda new: new.write.mode("append").parquet(table))
+        return sorted(r.seq for r in refused.collect()), {(r.id, r.ts, r.vc) for r in spark.read.parquet(table).collect()}
+
+    stored = {("z", 1, 1), ("a", 10, 5), ("b", 10, 7)}
+    assert load() == ([2, 4, 5], stored)
+    assert load() == ([1, 2, 3, 4, 5], stored)
+    assert spark.read.parquet(table).count() == 3
