@@ -10,9 +10,8 @@ Documents with equal signatures share a passage at least in part. In each task,
 for each signature, every window is linked to the first one, and to the first one that has
 the same surroundings, should the first of all be another text that only shares a few words.
 So a passage found in very many documents gives as many links, not all pairs. Links of one pair of documents at one offset
-are joined where their intervals overlap. Verification then trims such an interval to the
-stretches whose shingles the other text has too, and reports those of passage length that
-share at least ``SIMILARITY`` of their shingles.
+are joined where their intervals overlap. Verification then reports the longest stretches of such
+an interval that have passage length and share at least ``SIMILARITY`` of their shingles.
 
 Null texts and texts shorter than a passage share nothing, and neither do rows with null ids.
 Passages that repeat only within one document are not reported, and one that a document shares
@@ -212,38 +211,61 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.arange(len(run)) + (starts - np.cumsum(lengths) + lengths)[run], run
 
 
-def _keys(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The values in several runs, each with the number of its run in the upper half."""
-    places, run = _spread(starts, lengths)
-    return run << 32 | values[places]
-
-
-def _among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether each key is one of ``others``."""
-    if not len(others):
-        return np.zeros(len(keys), bool)
-    others = np.sort(others)
-    return others[np.minimum(np.searchsorted(others, keys), len(others) - 1)] == keys
-
-
-def _best_stretches(shared: np.ndarray, lengths: np.ndarray, cost: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every run, the stretch with most shared places, each other place costing ``cost`` of them."""
-    ends = np.cumsum(lengths + 1)
-    heads = ends - lengths - 1
-    run = np.repeat(np.arange(len(lengths)), lengths + 1)
-    step = np.zeros(len(run), np.int64)
-    inside = np.ones(len(run), bool)
-    inside[heads] = False
-    step[inside] = np.where(shared, 1, -cost)
-    total = np.cumsum(step)
-    # Each run starts far below the one before, so that the lowest value so far is the run's own.
-    total -= total[heads][run] + run * (len(run) * (cost + 1) + 1)
-    lowest = np.minimum.accumulate(total)
-    gain = total - lowest
-    tops = np.flatnonzero(gain == np.maximum.reduceat(gain, heads)[run])
-    end = tops[np.searchsorted(tops, heads)]
-    bottoms = np.flatnonzero(lowest == lowest[end][run])
-    return bottoms[np.searchsorted(bottoms, heads)] - heads, end - heads
+def _partners(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths: np.ndarray) -> np.ndarray:
+    """Blocks of shingles that pairs of sequences share in a row: (pair, start in a, end in a, start in b).
+
+    A shingle that the other sequence holds several times is matched with the one nearest to its own place.
+    """
+    (ours, ours_in), (theirs, theirs_in) = (_spread(np.zeros_like(n), n) for n in (a_lengths, b_lengths))
+    values, code = np.unique(theirs_in << 32 | b, return_inverse=True)
+    keys = ours_in << 32 | a
+    wanted = np.searchsorted(values, keys)
+    shared = np.flatnonzero(np.r_[values, -1][wanted] == keys)
+    if not len(shared):
+        return np.empty((4, 0), np.int64)
+    pair, place, wanted = ours_in[shared], ours[shared], wanted[shared]
+    size = max(a_lengths.max(), b_lengths.max()) + 1
+    spots = np.sort(code * size + theirs)
+    after = np.searchsorted(spots, wanted * size + place)
+    near = np.stack([spots[np.maximum(after - 1, 0)], spots[np.minimum(after, len(spots) - 1)]])
+    away = np.where(near // size == wanted, np.abs(near % size - place), size)
+    to = np.where(away[0] <= away[1], near[0], near[1]) % size
+    new = np.r_[True, (np.diff(pair) != 0) | (np.diff(place) != 1) | (np.diff(to) != 1)]
+    starts = np.flatnonzero(new)
+    return np.stack([pair[starts], place[starts], place[starts] + np.diff(np.r_[starts, len(new)]), to[starts]])
+
+
+def _longest_stretch(a: np.ndarray, b: np.ndarray, blocks: np.ndarray, low: int, high: int,
+                     width: int, similarity: float) -> tuple[int, int, int, float] | None:
+    """The longest stretch between ``low`` and ``high`` of ``a`` that is alike to one in ``b``: (start, end, start in b, similarity).
+
+    It starts and ends with shared blocks, as a whole block never makes a stretch less alike, and
+    takes in places next to it only where it would be shorter than ``width``. Text that stands
+    elsewhere in ``b`` would stretch the other side, so blocks far from their own place are left out in turn.
+    """
+    best, longest, seen = None, width - 1, -1
+    for reach in (max(len(a), len(b)), width, SHINGLE_WORDS):
+        _, start, end, to = blocks[:, np.abs(blocks[3] - blocks[1]) <= reach]
+        if len(start) == seen:
+            continue
+        seen = len(start)
+        for i in range(len(start)):
+            if max(end[-1] - start[i], width) <= longest:
+                break
+            first, last = np.minimum.accumulate(to[i:]), np.maximum.accumulate(to[i:] + end[i:] - start[i:])
+            common = np.minimum(np.cumsum(end[i:] - start[i:]), last - first)
+            either = np.maximum(end[i:] - start[i], width) + np.maximum(last - first, width) - common
+            for j in np.flatnonzero(common >= similarity * either)[::-1]:
+                if max(end[i + j] - start[i], width) <= longest:
+                    break
+                till, other_till = min(max(end[i + j], start[i] + width), high), min(max(last[j], first[j] + width), len(b))
+                since, other_since = max(low, min(start[i], till - width)), max(0, min(first[j], other_till - width))
+                one, other = set(a[since:till].tolist()), set(b[other_since:other_till].tolist())
+                share = len(one & other) / len(one | other)
+                if share >= similarity:
+                    best, longest = (since, till, other_since, share), till - since
+                    break
+    return best
 
 
 def similar_stretches(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths: np.ndarray,
@@ -251,41 +273,28 @@ def similar_stretches(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_len
     """Rows of (pair, start in a, end in a, start in b, similarity): stretches that pairs of shingle sequences share.
 
     ``a`` and ``b`` hold the sequences of all pairs one after the other, as unsigned 32-bit values.
-    An edited word spoils several shingles in a row, so a stretch is first looked for with a low
-    cost for those, and with a high one if that took in too many.
+    Of each pair, the longest stretch is taken first, and then what is left on either side of it.
     """
-    a_heads, b_heads = np.cumsum(a_lengths) - a_lengths, np.cumsum(b_lengths) - b_lengths
-    ahead = np.stack([np.arange(len(a_lengths)), np.zeros_like(a_lengths), a_lengths])
-    found = [np.empty((5, 0))]
-    while True:
-        ahead = ahead[:, ahead[2] - ahead[1] >= width]
-        if not ahead.shape[1]:
-            return np.concatenate(found, axis=1)
-        left, later = ahead, []
-        for cost in (4, 12):
-            if not left.shape[1]:
-                break
-            pair, low, high = left
-            ours, theirs = _keys(a, a_heads[pair] + low, high - low), _keys(b, b_heads[pair], b_lengths[pair])
-            start, end = _best_stretches(_among(ours, theirs), high - low, cost)
-            # A higher cost only shortens a stretch, so one that is too short now stays so.
-            wide = end - start >= width
-            left, start, end = left[:, wide], start[wide], end[wide]
-            if not left.shape[1]:
-                break
-            pair, low, high = left
-            stretch, theirs = _keys(a, a_heads[pair] + low + start, end - start), _keys(b, b_heads[pair], b_lengths[pair])
-            at, to = _best_stretches(_among(theirs, stretch), b_lengths[pair], cost)
-            one = np.unique(stretch)
-            other = np.unique(_keys(b, b_heads[pair] + at, to - at))
-            common = np.bincount(one[_among(one, other)] >> 32, minlength=len(pair))
-            either = np.bincount(one >> 32, minlength=len(pair)) + np.bincount(other >> 32, minlength=len(pair)) - common
-            share = common / np.maximum(1, either)
-            good = (to - at >= width) & (share >= similarity)
-            found.append(np.stack([pair, low + start, low + end, at, share])[:, good])
-            later += [np.stack([pair, low, low + start])[:, good], np.stack([pair, low + end, high])[:, good]]
-            left = left[:, ~good]
-        ahead = np.concatenate([ahead[:, :0], *later], axis=1)
+    blocks = _partners(a, a_lengths, b, b_lengths)
+    a_ends, b_ends, ends = np.cumsum(a_lengths), np.cumsum(b_lengths), np.searchsorted(blocks[0], np.arange(len(a_lengths) + 1))
+    # Two stretches of this width are alike only if they share so many places.
+    least = 2 * width * similarity / (1 + similarity)
+    found = []
+    for pair in np.flatnonzero((np.bincount(blocks[0], blocks[2] - blocks[1], len(a_lengths)) >= least - 1e-6) & (b_lengths >= width)):
+        ours, theirs = (x[end - n:end] for x, end, n in ((a, a_ends[pair], a_lengths[pair]), (b, b_ends[pair], b_lengths[pair])))
+        ahead = [(0, len(ours), blocks[:, ends[pair]:ends[pair + 1]])]
+        while ahead:
+            low, high, some = ahead.pop()
+            if high - low < width or (some[2] - some[1]).sum() < least - 1e-6:
+                continue
+            best = _longest_stretch(ours, theirs, some, low, high, width, similarity)
+            if best:
+                found.append((pair, *best))
+                for since, till in ((low, best[0]), (best[1], high)):
+                    kept = some[:, (some[1] < till) & (some[2] > since)]
+                    cut = np.maximum(since - kept[1], 0)
+                    ahead.append((since, till, np.stack([kept[0], kept[1] + cut, np.minimum(kept[2], till), kept[3] + cut])))
+    return np.array(found, float).reshape(-1, 5).T
 
 
 def _shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -286,6 +286,27 @@ def test_stretches_of_many_pairs_match_single_pairs():
     assert together and all(end - start >= 20 and share >= 0.8 for _, start, end, _, share in together)
 
 
+@pytest.mark.parametrize("size", [50, 55, 60, 70, 120])
+def test_passages_with_an_edited_word_are_found(size):
+    width = passages.PASSAGE - passages.SHINGLE_WORDS + 1
+    own = [f"own{i}" for i in range(size)]
+    around = [[f"{side}{i}" for i in range(60)] for side in "abcd"]
+    for place in range(size):
+        for changed in (["new"], ["new", "er"], []):
+            if size == 50 and len(changed) != 1:
+                continue  # under the limit
+            edited = own[:place] + changed + own[place + 1:]
+            a, b = (passages.shingle_hashes(" ".join(left + text + right).encode()).astype(np.uint32).astype(np.int64)
+                    for left, text, right in ((around[0], own, around[1]), (around[2], edited, around[3])))
+            found = passages.similar_stretches(a, np.array([len(a)]), b, np.array([len(b)]), width, 0.8).T
+            assert len(found) == 1, (place, changed)
+            _, start, end, other, share = found[0]
+            # An edit next to the border may be left out; the rest of the passage is in.
+            assert start <= 60 + (place + 1 if place < 5 else 0)
+            assert end >= 60 + size - 4 - (size - place if place >= size - 5 else 0)
+            assert end - start >= width and share >= 0.8
+
+
 def test_counts_follow_edits(spark, docs, empty, words):
     tree_docs = token_counts.count_tokens(docs, words)
     rng = random.Random(3)
