@@ -14,8 +14,9 @@ are joined where their intervals overlap. Verification then reports the longest
 an interval that have passage length and share at least ``SIMILARITY`` of their shingles.
 
 Null texts and texts shorter than a passage share nothing, and neither do rows with null ids.
-Passages that repeat only within one document are not reported, and one that a document shares
-and repeats is reported where it comes first.
+Passages that repeat only within one document are not reported. One that a document shares and
+repeats is linked where it comes first; once that link is verified, its other places are looked
+up in the document and verified too, so that each of them is reported.
 """
 
 from __future__ import annotations
@@ -331,15 +332,9 @@ def _shingles_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         run, f"doc_id long, first int, last int, other {PLACE}, shingles array<int>")
 
 
-def shared_passages(docs: DataFrame, passage: int = PASSAGE, similarity: float = SIMILARITY, functions: int = FUNCTIONS) -> DataFrame:
-    """Passages of at least ``passage`` words that a document shares with another one.
-
-    Returns ``doc_id``, ``first_word``, ``n_words``, ``other_id``, ``other_first_word`` and ``similarity``.
-    Of several documents with one passage, each is listed with a document that has it too.
-    """
-    width = passage - SHINGLE_WORDS + 1
-    pairs = stage(_merged(_links(docs, width, functions)), "passages_pairs")
-    shingles = stage(_shingles_of(docs, pairs), "passages_shingles")
+def _verified(docs: DataFrame, pairs: DataFrame, width: int, similarity: float, job: str) -> DataFrame:
+    """The passages that pairs really share, in the columns of ``RESULT``."""
+    shingles = stage(_shingles_of(docs, pairs), job)
     paired = shingles.where("other is null").select(F.struct("doc_id", "first", "last").alias("other"), F.col("shingles").alias("b"))
     both = shingles.where("other is not null").withColumnRenamed("shingles", "a").join(paired, "other")
 
@@ -355,3 +350,74 @@ def shared_passages(docs: DataFrame, passage: int = PASSAGE, similarity: float =
 
     return both.select("doc_id", "first", F.col("other.doc_id").alias("other_id"), F.col("other.first").alias("other_first"), "a", "b").mapInArrow(
         verify, "doc_id long, first_word int, n_words int, other_id long, other_first_word int, similarity double").distinct()
+
+
+def _repeating(docs: DataFrame, least: float) -> DataFrame:
+    """The shingles of the documents in which at least ``least`` places repeat an earlier one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches, 64):
+            texts = [shingle_hashes(text.as_py()).astype(np.uint32) for text in batch["text"]]
+            kept = [i for i, t in enumerate(texts) if len(t) - len(np.unique(t)) >= least]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(kept, pa.int64())),
+                                              pa.array([texts[i].view(np.int32) for i in kept], pa.list_(pa.int32()))], ["doc_id", "shingles"])
+
+    rows = docs.where("doc_id is not null and text is not null")
+    return rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, "doc_id long, shingles array<int>")
+
+
+def _other_places(docs: DataFrame, found: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs like those of ``found``, for the places where either document repeats its passage.
+
+    Two texts that are each alike to a third by ``similarity`` differ from one another at most twice as much.
+    """
+    alike = 2 * similarity - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches, 16):
+            for doc_id, shingles, spans in zip(batch["doc_id"], batch["shingles"], batch["spans"]):
+                text = shingles.values.to_numpy().view(np.uint32).astype(np.int64)
+                _, code, counts = np.unique(text, return_inverse=True, return_counts=True)
+                repeated = np.r_[0, np.cumsum(counts[code] > 1)]
+                rows = []
+                for first, n_words in {(s["first"], s["n_words"]) for s in spans.as_py()}:
+                    last = min(first + n_words - SHINGLE_WORDS + 1, len(text))
+                    if repeated[last] - repeated[min(first, last)] < alike * width:
+                        continue
+                    own = text[first:last]
+                    for shift, rest in ((0, text[:first]), (last, text[last:])):
+                        places = similar_stretches(rest, np.array([len(rest)]), own, np.array([len(own)]), width, alike)
+                        rows += [(first, n_words, shift + int(start), shift + int(end) - 1) for _, start, end, _, _ in places.T]
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()] * len(rows), pa.int64()),
+                                                  *(pa.array([r[k] for r in rows], pa.int32()) for k in range(4))],
+                                                 ["doc_id", "first_word", "n_words", "first", "last"])
+
+    own = found.select("doc_id", F.struct(F.col("first_word").alias("first"), "n_words").alias("span"))
+    other = found.select(F.col("other_id").alias("doc_id"), F.struct(F.col("other_first_word").alias("first"), "n_words").alias("span"))
+    spans = own.union(other).distinct().groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    places = stage(_repeating(docs, alike * width).join(spans, "doc_id").select("doc_id", "shingles", "spans").mapInArrow(
+        run, "doc_id long, first_word int, n_words int, first int, last int"), "passages_places")
+    # A passage with words left out may be longer in the other text.
+    longest = (F.col("n_words") / similarity).cast("int")
+    of_other = places.select(F.col("doc_id").alias("other_id"), F.col("first_word").alias("other_first_word"), "n_words",
+                             F.col("first").alias("other_first"), F.col("last").alias("other_last"))
+    return found.join(places, ["doc_id", "first_word", "n_words"]).select(
+        "doc_id", "first", "last", "other_id", F.col("other_first_word").alias("other_first"),
+        (F.col("other_first_word") + longest).alias("other_last")).union(
+        found.join(of_other, ["other_id", "other_first_word", "n_words"]).select(
+            "doc_id", F.col("first_word").alias("first"), (F.col("first_word") + F.col("n_words") - SHINGLE_WORDS).alias("last"),
+            "other_id", "other_first", "other_last")).distinct()
+
+
+def shared_passages(docs: DataFrame, passage: int = PASSAGE, similarity: float = SIMILARITY, functions: int = FUNCTIONS) -> DataFrame:
+    """Passages of at least ``passage`` words that a document shares with another one.
+
+    Returns ``doc_id``, ``first_word``, ``n_words``, ``other_id``, ``other_first_word`` and ``similarity``.
+    Of several documents with one passage, each is listed with a document that has it too. A passage
+    that either document repeats is listed for each of its places.
+    """
+    width = passage - SHINGLE_WORDS + 1
+    pairs = stage(_merged(_links(docs, width, functions)), "passages_pairs")
+    found = stage(_verified(docs, pairs, width, similarity, "passages_shingles"), "passages_found")
+    places = stage(_other_places(docs, found, width, similarity), "passages_repeated")
+    return found.union(_verified(docs, places, width, similarity, "passages_repeated_shingles")).distinct()

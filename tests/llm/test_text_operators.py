@@ -252,6 +252,23 @@ def test_shared_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_every_place_of_a_shared_passage_is_found(spark):
+    rows, places = [], {}
+    for i in range(0, 80, 2):
+        passage = prose(1000 + i, 60 + i)
+        once = " ".join([prose(2000 + i, 70), passage, prose(3000 + i, 70)])
+        twice = " ".join([prose(4000 + i, 70), passage, prose(5000 + i, 90), passage, prose(6000 + i, 70)])
+        repeating = i + i // 2 % 2
+        rows += [(repeating, twice), (i + i + 1 - repeating, once)]
+        places[repeating] = [(70, 130 + i), (220 + i, 280 + 2 * i)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = {(r.doc_id, r.first_word, r.first_word + r.n_words) for r in found}
+    spans |= {(r.other_id, r.other_first_word, r.other_first_word + r.n_words) for r in found}
+    for doc_id, wanted in places.items():
+        for first, end in wanted:
+            assert any(d == doc_id and a <= first + 2 and b >= end - 2 for d, a, b in spans), (doc_id, first)
+
+
 def test_compact_windows_match_brute_force():
     rng = np.random.default_rng(5)
     for size in range(60):
