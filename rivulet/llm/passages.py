@@ -236,6 +236,24 @@ def _partners(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_lengths: np
     return np.stack([pair[starts], place[starts], place[starts] + np.diff(np.r_[starts, len(new)]), to[starts]])
 
 
+def _segments(blocks: np.ndarray, least: float, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks that may belong to alike stretches, and the number of the segment of each.
+
+    No stretch reaches over a gap that is too long for all that is shared around it.
+    """
+    segment = blocks[0]
+    while blocks.shape[1]:
+        total = np.bincount(segment, blocks[2] - blocks[1])[segment]
+        kept = total >= least
+        blocks, segment, total = blocks[:, kept], segment[kept], total[kept]
+        apart = np.diff(segment) != 0
+        wide = blocks[1, 1:] - blocks[2, :-1] > total[1:] * (1 - similarity) / similarity
+        segment = np.r_[0, np.cumsum(apart | wide)][:len(segment)]
+        if not (wide & ~apart).any():
+            break
+    return blocks, segment
+
+
 def _longest_stretch(a: np.ndarray, b: np.ndarray, blocks: np.ndarray, low: int, high: int,
                      width: int, similarity: float) -> tuple[int, int, int, float] | None:
     """The longest stretch between ``low`` and ``high`` of ``a`` that is alike to one in ``b``: (start, end, start in b, similarity).
@@ -250,8 +268,9 @@ def _longest_stretch(a: np.ndarray, b: np.ndarray, blocks: np.ndarray, low: int,
         if len(start) == seen:
             continue
         seen = len(start)
+        ahead = np.cumsum((end - start)[::-1])[::-1]
         for i in range(len(start)):
-            if max(end[-1] - start[i], width) <= longest:
+            if max(end[-1] - start[i], width) <= longest or ahead[i] < similarity * max(width, longest + 1):
                 break
             first, last = np.minimum.accumulate(to[i:]), np.maximum.accumulate(to[i:] + end[i:] - start[i:])
             common = np.minimum(np.cumsum(end[i:] - start[i:]), last - first)
@@ -276,25 +295,31 @@ def similar_stretches(a: np.ndarray, a_lengths: np.ndarray, b: np.ndarray, b_len
     ``a`` and ``b`` hold the sequences of all pairs one after the other, as unsigned 32-bit values.
     Of each pair, the longest stretch is taken first, and then what is left on either side of it.
     """
-    blocks = _partners(a, a_lengths, b, b_lengths)
-    a_ends, b_ends, ends = np.cumsum(a_lengths), np.cumsum(b_lengths), np.searchsorted(blocks[0], np.arange(len(a_lengths) + 1))
     # Two stretches of this width are alike only if they share so many places.
-    least = 2 * width * similarity / (1 + similarity)
+    least = 2 * width * similarity / (1 + similarity) - 1e-6
+    blocks, segment = _segments(_partners(a, a_lengths, b, b_lengths), least, similarity)
+    a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
+    cuts = np.r_[np.flatnonzero(np.diff(segment, prepend=-1)), len(segment)]
     found = []
-    for pair in np.flatnonzero((np.bincount(blocks[0], blocks[2] - blocks[1], len(a_lengths)) >= least - 1e-6) & (b_lengths >= width)):
+    for since, till in zip(cuts, cuts[1:]):
+        pair = blocks[0, since]
         ours, theirs = (x[end - n:end] for x, end, n in ((a, a_ends[pair], a_lengths[pair]), (b, b_ends[pair], b_lengths[pair])))
-        ahead = [(0, len(ours), blocks[:, ends[pair]:ends[pair + 1]])]
+        if len(theirs) < width:
+            continue
+        low = blocks[2, since - 1] if since and blocks[0, since - 1] == pair else 0
+        high = blocks[1, till] if till < len(segment) and blocks[0, till] == pair else len(ours)
+        ahead = [(low, high, blocks[:, since:till])]
         while ahead:
             low, high, some = ahead.pop()
-            if high - low < width or (some[2] - some[1]).sum() < least - 1e-6:
+            if high - low < width or (some[2] - some[1]).sum() < least:
                 continue
             best = _longest_stretch(ours, theirs, some, low, high, width, similarity)
             if best:
                 found.append((pair, *best))
-                for since, till in ((low, best[0]), (best[1], high)):
-                    kept = some[:, (some[1] < till) & (some[2] > since)]
-                    cut = np.maximum(since - kept[1], 0)
-                    ahead.append((since, till, np.stack([kept[0], kept[1] + cut, np.minimum(kept[2], till), kept[3] + cut])))
+                for start, end in ((low, best[0]), (best[1], high)):
+                    kept = some[:, (some[1] < end) & (some[2] > start)]
+                    cut = np.maximum(start - kept[1], 0)
+                    ahead.append((start, end, np.stack([kept[0], kept[1] + cut, np.minimum(kept[2], end), kept[3] + cut])))
     return np.array(found, float).reshape(-1, 5).T
 
 
