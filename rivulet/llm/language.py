@@ -198,16 +198,23 @@ class Reader:
         return [(languages[row.argmax()], float(min(1, row.max() / row.sum()))) if row.any() else (UNKNOWN, 0.0) for row in total]
 
 
+def sampled(docs: DataFrame, sample: int, seed: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``sample`` documents that have both.
+
+    They are chosen by a hash of id and text, so that the copies of a common text aren't all in together.
+    """
+    usable = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    share = min(1.0, sample / max(1, usable.count()))
+    chosen = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000)
+    return usable.where(chosen).select("lang", "text")
+
+
 def fit_language(docs: DataFrame, sample: int = SAMPLE, seed: int = 11) -> LanguageModel:
-    """Fit to ``text`` and ``lang`` of about ``sample`` documents, chosen by a hash of their text.
+    """Fit to ``text`` and ``lang`` of about ``sample`` documents, chosen by a hash of their id and text.
 
     Rows without a language or text are not used. A document gives up to ``SAMPLE_CHAINS`` chains,
     evenly spread over its text, so that what reaches the driver is bounded.
     """
-    usable = docs.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, sample / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
             found = []
@@ -218,7 +225,7 @@ def fit_language(docs: DataFrame, sample: int = SAMPLE, seed: int = 11) -> Langu
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                               pa.array([f[1] for f in found], pa.list_(pa.string()))], ["lang", "words"])
 
-    table = chosen.mapInArrow(run, "lang string, words array<string>").toArrow()
+    table = sampled(docs, sample, seed).mapInArrow(run, "lang string, words array<string>").toArrow()
     return LanguageModel.fit(list(zip(table["lang"].to_pylist(), table["words"].to_pylist())))
 
 

@@ -200,6 +200,11 @@ def test_language_on_held_out_documents(spark, empty):
     assert language.identify_language(empty, language.fit_language(empty)).count() == 0
 
 
+def test_language_sample_is_bounded_with_many_copies(spark):
+    copies = spark.range(2000).selectExpr("id AS doc_id", "'one text for all' AS text", "'en' AS lang")
+    assert 400 < language.sampled(copies, 500, 11).count() < 600
+
+
 def test_forward_backward_equals_enumeration():
     from itertools import product
     rng = np.random.default_rng(1)
