@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, exact, language, minhash, mixing, passages, secrets, simhash, toxicity
+from rivulet.llm import (bpe, byte_bpe, exact, fill_middle, language, minhash, mixing, passages, phrases, secrets, simhash,
+                         toxicity)
 from rivulet.sources.tables import read_table
 
 
@@ -77,3 +78,26 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which row each document is a copy of, white space aside."""
     return exact.label_copies(read_table(spark, folder, "documents"))
+
+
+def byte_token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """The number of byte-level tokens of each document, with digests of its token ids and decoded bytes."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokens = byte_bpe.ByteBpe.load(tokenizer_folder)
+    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, tokens), tokens)
+    return coded.select("row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    made = fill_middle.fill_in_middle(docs)
+    original = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original, 256).alias("restored_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most, relative to apart."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
