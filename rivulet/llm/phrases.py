@@ -31,7 +31,7 @@ SUPPORT, LONGEST, TOP = 10, 3, 2000
 COVERED = 50
 SHARDS = 4
 # Bytes of text that a task counts at a time.
-CHUNK = 16_000_000
+CHUNK = 8_000_000
 # Words in the documents for each part that hashes are dealt into.
 PART = 2_000_000
 # Most candidates that are sent to the tasks as a bitmap, and bits of the bitmap for each.
