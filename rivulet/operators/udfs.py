@@ -7,9 +7,8 @@ Built-in expressions come first everywhere else. These operators cover the rest:
 * :func:`ordered_fold`  an order-sensitive fold per key. With a ``merge`` function, segments
   of a key fold in parallel and merge in order; without one, each key's rows stream
   through one task in order, a batch at a time.
-* :func:`co_process`    logic over the rows of two inputs that share a key (``cogroup``).
-  Rows are salted into several groups per key, and partial results merge with
-  JVM-side aggregates.
+* :func:`co_process`    logic over the rows of two inputs that share a key and its state, in
+  one ordered pass.
 """
 
 from __future__ import annotations
@@ -18,12 +17,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from rivulet.operators.scan import BUCKET, KEY, default_buckets, prepare
+from rivulet.operators.combine import connect
+from rivulet.operators.ordered import Step, by_side, process, record_batch
+from rivulet.operators.scan import BUCKET, KEY, prepare
 
 
 # pandas types that keep whole numbers exact next to nulls.
@@ -42,11 +43,6 @@ def apply_scalar(df: DataFrame, fn: Callable[[pd.Series], pd.Series], column: st
     return df.select(*keep, F.arrow_udf(run, return_type)(F.col(column)).alias(out))
 
 
-def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * len(schema)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
-
-
 def expand(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], out_schema: StructType,
            keep: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn`` to every row (as a dict) and emit one output row per tuple it yields.
@@ -63,7 +59,7 @@ def expand(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], out_schema: Str
             for rec in batch.to_pylist():
                 head = tuple(rec[k] for k in keep)
                 rows.extend(head + tuple(v) for v in fn(rec))
-            yield _record_batch(rows, arrow_schema)
+            yield record_batch(rows, arrow_schema)
 
     return df.mapInArrow(run, out_schema)
 
@@ -96,11 +92,11 @@ def _fold_sorted(df: DataFrame, group_cols: list[str], sort_cols: list[str], val
                     current, state = g, start()
                 state = absorb(state, v)
             if len(rows) >= 10_000:
-                yield _record_batch(rows, arrow_schema)
+                yield record_batch(rows, arrow_schema)
                 rows = []
         if current is not None:
             rows.append(emit(current, state))
-        yield _record_batch(rows, arrow_schema)
+        yield record_batch(rows, arrow_schema)
 
     clustered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *sort_cols)
     return clustered.mapInArrow(run, out_schema)
@@ -147,28 +143,14 @@ def ordered_fold(df: DataFrame, keys: Sequence[str], order: str, value: str,
     return _fold_sorted(segments, keys, [BUCKET], state_fields, lambda: None, merge_in, emit, out_schema)
 
 
-def co_process(left: DataFrame, right: DataFrame, key: str,
-               fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], partial_schema: StructType,
-               merge: Sequence[Column], salt_column: str = "seq", salts: int = 8,
-               groups: int | None = None) -> DataFrame:
-    """Run ``fn(left_rows, right_rows)`` on co-grouped rows of both inputs, then merge per key.
+def co_process(inputs: dict[str, DataFrame], key: str, order: str, steps: dict[str, Step], out: StructType,
+               finish: Callable[[object, object], Iterable[tuple]] | None = None) -> DataFrame:
+    """Run one logic for each of two inputs over the state of their common ``key``, both taken together in ``order``.
 
-    Rows go to ``groups`` hash groups by ``key``, and each key's rows are further split
-    into ``salts`` groups by a hash of ``salt_column``. One call of ``fn`` sees many keys
-    at once, so it can work per key with vectorised pandas, and no call holds a hot key
-    whole. ``fn`` returns partial rows (with ``key``). ``merge``, a list of JVM
-    aggregate expressions grouped by ``key``, combines them.
+    ``inputs`` and ``steps`` are by side. Every step sees and changes the same state and may emit
+    rows, as may ``finish(key, state)`` after a key's last row. On equal ``order`` the side named first
+    comes first. The logic sees all rows of a key, one at a time, so no key has to fit in memory.
     """
-    groups = groups or default_buckets(left)
-
-    def tagged(df: DataFrame) -> DataFrame:
-        return (df.withColumn("_grp", F.pmod(F.xxhash64(F.col(key)), F.lit(groups)))
-                .withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_column)), F.lit(salts))))
-
-    def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(lpdf.drop(columns=["_grp", "_salt"]), rpdf.drop(columns=["_grp", "_salt"]))
-
-    partial = (tagged(left).groupBy("_grp", "_salt")
-               .cogroup(tagged(right).groupBy("_grp", "_salt"))
-               .applyInPandas(run, partial_schema))
-    return partial.groupBy(key).agg(*merge)
+    left, right = inputs
+    rows = connect(inputs[left], inputs[right], left, right).withColumn("_second", F.col("side") == right)
+    return process(rows, key, [order, "_second"], by_side(steps), out, finish)

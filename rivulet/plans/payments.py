@@ -7,7 +7,6 @@ arrival order of both inputs.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -171,29 +170,24 @@ CO_COUNT_SCHEMA = StructType([
 ])
 
 
-def count_both_sides(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """User logic over the rows of some transaction ids: per id, row counts and first arrival
-    on each side."""
-    lc = left.groupby("tx_id")["seq"].agg(["size", "min"]).rename(
-        columns={"size": "orders", "min": "first_order_seq"})
-    rc = right.groupby("tx_id")["seq"].agg(["size", "min"]).rename(
-        columns={"size": "receipts", "min": "first_receipt_seq"})
-    both = lc.join(rc, how="outer").reset_index()
-    both["orders"] = both["orders"].fillna(0).astype("int64")
-    both["receipts"] = both["receipts"].fillna(0).astype("int64")
-    both["first_order_seq"] = both["first_order_seq"].astype("Int64")
-    both["first_receipt_seq"] = both["first_receipt_seq"].astype("Int64")
-    return both[CO_COUNT_SCHEMA.fieldNames()]
+def count_order(state: tuple | None, row) -> tuple[tuple, list]:
+    """Count an order row; the state holds each side's count and first arrival."""
+    orders, receipts, first_order, first_receipt = state or (0, 0, None, None)
+    return (orders + 1, receipts, row.seq if first_order is None else first_order, first_receipt), []
+
+
+def count_receipt(state: tuple | None, row) -> tuple[tuple, list]:
+    """Count a receipt row."""
+    orders, receipts, first_order, first_receipt = state or (0, 0, None, None)
+    return (orders, receipts + 1, first_order, row.seq if first_receipt is None else first_receipt), []
 
 
 def udf_co_process(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction id, counts and first arrivals of payments and receipts, via user logic."""
-    o = reconcile.with_id(orders(spark, folder)).select("tx_id", "seq")
-    r = reconcile.with_id(receipts(spark, folder)).select("tx_id", "seq")
-    merge = [F.sum("orders").alias("orders"), F.sum("receipts").alias("receipts"),
-             F.min("first_order_seq").alias("first_order_seq"),
-             F.min("first_receipt_seq").alias("first_receipt_seq")]
-    return co_process(o, r, "tx_id", count_both_sides, CO_COUNT_SCHEMA, merge)
+    sides = {"order": orders(spark, folder), "receipt": receipts(spark, folder)}
+    return co_process({side: reconcile.with_id(df).select("tx_id", "seq") for side, df in sides.items()}, "tx_id", "seq",
+                      {"order": count_order, "receipt": count_receipt}, CO_COUNT_SCHEMA,
+                      finish=lambda tx_id, state: [(tx_id, *state)])
 
 
 UDF_CO_PROCESS_SQL = f"""
@@ -231,3 +225,34 @@ SINK_CUSTOM_SQL = "SELECT seq, order_id, event_type, tx_id, ts FROM order_events
 def write_match_messages(spark: SparkSession, folder: str, out: str, template: str = MATCH_MESSAGE) -> None:
     """Write one success message line per consume-once match to the text folder ``out``."""
     write_lines(export_match_messages(spark, folder, template), "message", out)
+
+
+# ---------------------------------------------------------------- running counts over both inputs
+
+RUNNING_COUNT_STATE = StructType([StructField("orders", LongType()), StructField("receipts", LongType())])
+RUNNING_COUNT_SCHEMA = StructType([StructField("side", StringType()), StructField("seq", LongType()), StructField("tx_id", StringType()),
+                                   *RUNNING_COUNT_STATE.fields])
+
+
+def _running_count(state: tuple, row) -> tuple[tuple, list]:
+    return state, [(row.side, row.seq, row.tx_id, *state)]
+
+
+def count_on_order(state: tuple | None, row) -> tuple[tuple, list]:
+    """One more order of this transaction; emits the counts of both sides."""
+    orders, receipts = state or (0, 0)
+    return _running_count((orders + 1, receipts), row)
+
+
+def count_on_receipt(state: tuple | None, row) -> tuple[tuple, list]:
+    """One more receipt of this transaction; emits the counts of both sides."""
+    orders, receipts = state or (0, 0)
+    return _running_count((orders, receipts + 1), row)
+
+
+RUNNING_COUNT_SQL = f"""
+WITH {_SIDES},
+u AS (SELECT 'order' AS side, seq, tx_id FROM o UNION ALL SELECT 'receipt' AS side, seq, tx_id FROM r)
+SELECT side, seq, tx_id, count(*) FILTER (side = 'order') OVER w AS orders, count(*) FILTER (side = 'receipt') OVER w AS receipts
+FROM u WINDOW w AS (PARTITION BY tx_id ORDER BY seq, side ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

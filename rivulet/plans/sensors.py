@@ -108,6 +108,11 @@ def rolling_max(spark: SparkSession, folder: str) -> DataFrame:
     return rolling.rolling_max(readings(spark, folder), "id", "vc", "vc_max").select("seq", "id", "vc_max")
 
 
+LEVELS_SO_FAR_SQL = f"""
+SELECT seq, id, CAST(sum(vc) {_RUNNING} AS BIGINT) AS vc_sum, min(vc) {_RUNNING} AS vc_min, max(vc) {_RUNNING} AS vc_max
+FROM water_readings
+"""
+
 ROLLING_MAX_SQL = f"SELECT seq, id, max(vc) {_RUNNING} AS vc_max FROM water_readings"
 
 

@@ -18,13 +18,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from rivulet.functions.json import json_object
 from rivulet.functions.parse import parse_columns
 from rivulet.operators import upsert
+from rivulet.operators.reconcile import with_id
+from rivulet.plans import payments
 from rivulet.plans.clickstream import channel_label, page_view_rows
 from rivulet.sinks.text import labelled
-from rivulet.streaming import state
+from rivulet.streaming import ordered, state
 from rivulet.streaming.tables import EpochTable, run_available
 
 # ---------------------------------------------------------------- stream transforms
@@ -153,6 +156,31 @@ def run_rolling_reduce(readings: DataFrame, checkpoint: str, out: str) -> DataFr
     return _run_append(state.rolling_reduce_stream(readings), checkpoint, out)
 
 
+LEVELS_SO_FAR = StructType([StructField("vc_sum", LongType()), StructField("vc_min", IntegerType()), StructField("vc_max", IntegerType())])
+
+
+def levels_so_far(before: tuple | None, reading) -> tuple:
+    """A fold that keeps the sum, minimum and maximum of a sensor's levels; null levels change nothing."""
+    total, low, high = before or (None, None, None)
+    level = reading.vc
+    if level is None:
+        return total, low, high
+    return (level, level, level) if total is None else (total + level, min(low, level), max(high, level))
+
+
+def run_ordered_fold(readings: DataFrame, checkpoint: str, out: str, fold=levels_so_far, state: StructType = LEVELS_SO_FAR) -> DataFrame:
+    """A caller's own fold over each sensor's readings: the accumulator after every reading so far."""
+    return ordered.run_fold(readings.select("seq", "id", "ts", "vc"), "id", "seq", fold, state, checkpoint, out)
+
+
+def run_transaction_counts(orders: DataFrame, receipts: DataFrame, checkpoint: str, out: str, complete: bool = False) -> DataFrame:
+    """For every payment event and receipt, how many of each its transaction has had up to then."""
+    inputs = {"order": with_id(orders).select("seq", "tx_id"), "receipt": with_id(receipts).select("seq", "tx_id")}
+    steps = {"order": payments.count_on_order, "receipt": payments.count_on_receipt}
+    return ordered.run_co_process(inputs, "tx_id", "seq", steps, payments.RUNNING_COUNT_SCHEMA, payments.RUNNING_COUNT_STATE,
+                                  checkpoint, out, complete)
+
+
 def run_ingest(lines: DataFrame, layout, checkpoint: str, out: str, rejects: str) -> DataFrame:
     """Parse a stream of ``(feed, offset, line)`` rows: valid rows to ``out``, rejects (with
     offset, line and reason) to ``rejects``. Each batch goes to its own folder in both, so

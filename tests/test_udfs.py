@@ -2,12 +2,11 @@
 
 import random
 
-import pandas as pd
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rivulet.operators import reconcile
 from rivulet.operators.udfs import apply_scalar, co_process, expand, ordered_fold
-from rivulet.plans import payments, sensors
+from rivulet.plans import sensors
 from rivulet.plans.feeds import FIELD_SCHEMA, split_fields_builtin, split_line_fields
 
 
@@ -61,31 +60,47 @@ def test_expand_equals_builtin_split(spark):
     assert len(by_udf) == 4 + 1 + 2
 
 
-def test_co_process_equals_brute_force(spark):
-    rng = random.Random(5)
-    orders = [(s, rng.choice(["hot"] * 4 + ["a", "b"])) for s in range(0, 400, 2)]
-    receipts = [(s, rng.choice(["hot", "b", "c"])) for s in range(1, 300, 2)]
-    o = spark.createDataFrame(orders, "seq long, tx_id string")
-    r = spark.createDataFrame(receipts, "seq long, tx_id string")
-    merge = [F.sum("orders").alias("orders"), F.sum("receipts").alias("receipts"),
-             F.min("first_order_seq").alias("first_order_seq"), F.min("first_receipt_seq").alias("first_receipt_seq")]
-    got = {x.tx_id: tuple(x)[1:] for x in
-           co_process(o, r, "tx_id", payments.count_both_sides, payments.CO_COUNT_SCHEMA, merge, salts=3).collect()}
-    want = {}
-    for tx in {t for _, t in orders} | {t for _, t in receipts}:
-        os_ = [s for s, t in orders if t == tx]
-        rs = [s for s, t in receipts if t == tx]
-        want[tx] = (len(os_), len(rs), min(os_) if os_ else None, min(rs) if rs else None)
-    assert got == want
-
-
-def test_count_both_sides_handles_one_empty_side():
-    left = pd.DataFrame({"tx_id": ["a", "a"], "seq": [3, 1]})
-    right = pd.DataFrame({"tx_id": pd.Series([], dtype=object), "seq": pd.Series([], dtype="int64")})
-    out = payments.count_both_sides(left, right)
-    row = out.to_dict("records")[0]
-    assert (row["tx_id"], row["orders"], row["receipts"], row["first_order_seq"]) == ("a", 2, 0, 1)
-    assert pd.isna(row["first_receipt_seq"])
+def two_inputs(spark, seed=5):
+    rng = random.Random(seed)
+    ids = ["hot"] * 4 + ["a", "b", "c"]
+    orders = [(s, 10 * s, "pay", rng.choice(ids), s) for s in rng.sample(range(0, 900, 2), 200)]
+    receipts = [(s, rng.choice(ids), "card", s) for s in rng.sample(range(1, 900, 2), 150)]
+    return (spark.createDataFrame(orders, "seq long, order_id long, event_type string, tx_id string, ts long"),
+            spark.createDataFrame(receipts, "seq long, tx_id string, pay_channel string, ts long"))
+
+
+def match_order(waiting, row):
+    """Consume-once as a caller would write it: a waiting receipt is used up, else the order waits."""
+    if waiting and waiting[0] == "receipt":
+        return None, [(row.tx_id, row.seq, waiting[1])]
+    return ("order", row.seq), []
+
+
+def match_receipt(waiting, row):
+    if waiting and waiting[0] == "order":
+        return None, [(row.tx_id, waiting[1], row.seq)]
+    return ("receipt", row.seq), []
+
+
+def test_co_process_matches_as_consume_once_does(spark):
+    orders, receipts = two_inputs(spark)
+    out = StructType([StructField("tx_id", StringType()), StructField("order_seq", LongType()), StructField("receipt_seq", LongType())])
+    got = co_process({"order": orders, "receipt": receipts}, "tx_id", "seq", {"order": match_order, "receipt": match_receipt}, out)
+    want = reconcile.consume_once(orders, receipts).select("tx_id", "order_seq", "receipt_seq")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_co_process_gives_each_key_whole_and_in_order(spark):
+    left = spark.createDataFrame([(3, "a"), (1, "a"), (2, None), (5, "a")], "seq long, k string")
+    right = spark.createDataFrame([(3, "a", 2**53 + 1), (4, "b", None)], "seq long, k string, v long")
+
+    def note(state, row):
+        return (state or []) + [f"{row.side}{row.seq}:{row.v}"], []
+
+    out = StructType([StructField("k", StringType()), StructField("seen", StringType())])
+    got = co_process({"l": left, "r": right}, "k", "seq", {"l": note, "r": note}, out, finish=lambda k, seen: [(k, " ".join(seen))])
+    assert {tuple(r) for r in got.collect()} == {(None, "l2:None"), ("a", f"l1:None l3:None r3:{2**53 + 1} l5:None"), ("b", "r4:None")}
+    assert co_process({"l": left.limit(0), "r": right.limit(0)}, "k", "seq", {"l": note, "r": note}, out).count() == 0
 
 
 def test_whole_numbers_stay_exact_next_to_nulls(spark):
