@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rivulet.plans import clickstream, feeds, payments, sensors
+from rivulet.plans import clickstream, feeds, payments, reports, sensors
 
-MODULES = {"clickstream": clickstream, "feeds": feeds, "payments": payments, "sensors": sensors}
+MODULES = {"clickstream": clickstream, "feeds": feeds, "payments": payments, "reports": reports, "sensors": sensors}
 
 
 def jobs() -> dict[str, object]:

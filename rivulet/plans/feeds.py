@@ -19,6 +19,7 @@ from rivulet.operators.scan import Running, default_buckets, order_splits, runni
 from rivulet.operators.udfs import expand
 from rivulet.plans.clickstream import PAGE_VIEW, running_distinct
 from rivulet.plans.payments import match_message
+from rivulet.session import work_path
 from rivulet.sinks.text import labelled, write_lines
 from rivulet.sources.text import read_lines
 from rivulet.sources.tables import read_table
@@ -175,6 +176,16 @@ def write_quarantine(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole jobs from raw lines
 
+def set_aside(spark: SparkSession, folder: str, feeds: Sequence[str], path: str | None = None) -> None:
+    """Write the malformed lines of ``feeds`` with offset, text and reason to the new folder ``path``.
+
+    By default that is a fresh folder in shared storage, under ``report_rejects``.
+    """
+    lines = all_feeds_checked(raw_lines(spark, folder).where(F.col("feed").isin(*feeds)))
+    rejects = lines.where(F.col("reason").isNotNull()).dropDuplicates(["feed", "offset"])
+    rejects.write.parquet(path or work_path(spark, "report_rejects"))
+
+
 def parsed_copies(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Valid typed rows of a feed, parsed line by line where they are read, repeated
     shipments not yet removed. The running scans drop the copies themselves, after a
@@ -198,30 +209,34 @@ def feed_splits(spark: SparkSession, folder: str, feeds: Sequence[str], buckets:
     return order_splits(raw, "offset", buckets or default_buckets(raw))
 
 
-def page_view_report(spark: SparkSession, folder: str) -> DataFrame:
+def page_view_report(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """Page views of the raw behaviour feed, each with the running count labelled ``pv``."""
+    set_aside(spark, folder, ["behavior"], rejects)
     views = _kept_page_views(spark, folder).select("offset")
     out = running(views, [], "offset", [Running("pv_count", "count")],
                   splits=feed_splits(spark, folder, ["behavior"]), copies=True)
     return out.select("offset", F.lit("pv").alias("label"), "pv_count")
 
 
-def page_view_counter_report(spark: SparkSession, folder: str) -> DataFrame:
+def page_view_counter_report(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """Page views of the raw behaviour feed with their bare running number."""
+    set_aside(spark, folder, ["behavior"], rejects)
     views = _kept_page_views(spark, folder).select("offset")
     return running(views, [], "offset", [Running("n", "count")],
                    splits=feed_splits(spark, folder, ["behavior"]), copies=True).select("offset", "n")
 
 
-def unique_visitor_report(spark: SparkSession, folder: str) -> DataFrame:
+def unique_visitor_report(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """On every page view of the raw feed, distinct visitors so far (users as parsed integers)."""
+    set_aside(spark, folder, ["behavior"], rejects)
     views = _kept_page_views(spark, folder).select("offset", "user_id")
     return running_distinct(views, "user_id", "offset", "uv", splits=feed_splits(spark, folder, ["behavior"]),
                             copies=True)
 
 
-def ad_click_report(spark: SparkSession, folder: str) -> DataFrame:
+def ad_click_report(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """For every valid click line, the running click count of its (province, ad)."""
+    set_aside(spark, folder, ["adclick"], rejects)
     typed = parsed_copies(spark, folder, "adclick")
     out = running(typed.select("offset", "province", "ad_id"), ["province", "ad_id"], "offset",
                   [Running("clicks", "count")], splits=feed_splits(spark, folder, ["adclick"]), copies=True)
@@ -232,13 +247,14 @@ def ad_click_report(spark: SparkSession, folder: str) -> DataFrame:
 _SIDE_RANK = {reconcile.ORDER_SIDE: 0, reconcile.RECEIPT_SIDE: 1}
 
 
-def order_receipt_report(spark: SparkSession, folder: str) -> DataFrame:
+def order_receipt_report(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """Consume-once matches of the raw order and receipt feeds, each with a success message.
 
     Arrival order is event time, then order lines before receipts, then offset. Lines
     are parsed where they are read; repeated shipments are dropped inside the matching
     pass, whose partitioning already brings copies together.
     """
+    set_aside(spark, folder, ["order", "receipt"], rejects)
     orders = parsed_copies(spark, folder, "order")
     receipts = parsed_copies(spark, folder, "receipt")
     o = orders.where(F.col("tx_id") != "").select(

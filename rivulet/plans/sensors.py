@@ -12,7 +12,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from rivulet.functions.json import json_object
 from rivulet.operators import layout, rolling, transforms, udfs, upsert
@@ -20,6 +20,7 @@ from rivulet.operators.combine import union_all
 from rivulet.operators.scan import Running, running
 from rivulet.session import work_path
 from rivulet.sinks.jdbc import create_table_sql, execute_statement, insert_rows, read_rows
+from rivulet.sinks.stored import StoredTable
 from rivulet.sinks.stores import append_to_topic, index_documents, write_hash
 from rivulet.sources.tables import read_table
 
@@ -342,11 +343,29 @@ def database_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return invalid.unionByName(conflicts)
 
 
-def level_store_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored sensor table after upserting every valid reading by ``(id, ts)``."""
-    stored = read_table(spark, folder, "level_store")
-    valid = readings(spark, folder).where(store_reason().isNull())
-    return upsert.upsert(stored, valid, STORE_KEYS, ["vc"])
+LEVEL_STORE = StructType([StructField("id", StringType()), StructField("ts", LongType()), StructField("vc", IntegerType()),
+                          StructField("seq", LongType())])
+DAY_MS = 86_400_000
+
+
+def level_store(spark: SparkSession, path: str, start: DataFrame | None = None) -> StoredTable:
+    """The sensor table kept in ``path``, in one part per day of readings. A new table takes the contents of ``start``."""
+    table = StoredTable(spark, path, LEVEL_STORE, STORE_KEYS, "seq", F.expr(f"ts div {DAY_MS}"))
+    if start is not None and not table.versions():
+        table.merge(start.select(*STORE_KEYS, "vc", F.lit(None).cast("bigint").alias("seq")))
+    return table
+
+
+def level_store_merge(spark: SparkSession, folder: str, path: str | None = None, rejects: str | None = None) -> DataFrame:
+    """The stored sensor table after upserting every valid reading by ``(id, ts)``.
+
+    The table is kept in ``path``, and begins with the rows of ``level_store``. Refused readings are written with
+    their reasons to the new folder ``rejects``. Both default to fresh folders in shared storage.
+    """
+    table = level_store(spark, path or work_path(spark, "level_store"), read_table(spark, folder, "level_store"))
+    level_store_rejects(spark, folder).write.parquet(rejects or work_path(spark, "level_store_rejects"))
+    table.merge(readings(spark, folder).where(store_reason().isNull()))
+    return table.read().select(*STORE_KEYS, "vc")
 
 
 LEVEL_STORE_MERGE_SQL = """

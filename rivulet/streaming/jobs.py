@@ -18,13 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from rivulet.functions.json import json_object
 from rivulet.functions.parse import parse_columns
-from rivulet.operators import upsert
 from rivulet.operators.reconcile import with_id
-from rivulet.plans import payments
+from rivulet.plans import payments, sensors
 from rivulet.plans.clickstream import channel_label, page_view_rows
 from rivulet.sinks.text import labelled
 from rivulet.streaming import ordered, state
@@ -70,15 +69,6 @@ def latest_json_stream(readings: DataFrame) -> DataFrame:
         F.col("id").alias("field"), F.col("_b")["json"].alias("value"), F.col("_b")["seq"].alias("seq"))
 
 
-def level_update_stream(readings: DataFrame) -> DataFrame:
-    """Per ``(id, ts)``, the valid reading with the greatest ``seq`` so far."""
-    reason = upsert.store_reject_reason(["id", "ts"], ["vc"], {"id": 20})
-    valid = readings.where(reason.isNull())
-    best = F.max(F.struct(F.col("seq"), F.col("vc")))
-    return valid.groupBy("id", "ts").agg(best.alias("_b")).select(
-        "id", "ts", F.col("_b")["seq"].alias("seq"), F.col("_b")["vc"].alias("vc"))
-
-
 def parsed_line_stream(lines: DataFrame, layout, keep=("offset",)) -> DataFrame:
     """Lines with typed fields and a reject ``reason``; repeated ``(feed, offset)`` copies dropped."""
     distinct = lines.dropDuplicates(["feed", "offset"]).select("feed", *keep, "line")
@@ -145,10 +135,20 @@ def run_kv_hash(readings: DataFrame, checkpoint: str, out: str, hash_key: str =
 
 
 def run_level_store_merge(stored: DataFrame, readings: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    """Stage each batch's newest valid reading per ``(id, ts)``, then merge the staged rows into
-    the stored table. Replaying a batch rewrites its staging folder with the same rows."""
-    staged = _run_update(level_update_stream(readings), ["id", "ts"], checkpoint, out)
-    return upsert.upsert(stored, staged, ["id", "ts"], ["vc"])
+    """Merge each batch's valid readings into the sensor table in ``out``, by ``(id, ts)``; returns the table.
+
+    A new table begins with the rows of ``stored``. Refused readings go to ``<out>_rejects`` with their
+    reasons. Replaying a batch leaves both as they are.
+    """
+    table, rejects = sensors.level_store(readings.sparkSession, out, stored), EpochTable(f"{out}_rejects")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        checked = batch.withColumn("reason", sensors.store_reason())
+        rejects.write_batch(checked.where("reason IS NOT NULL"), epoch)
+        table.merge(checked.where("reason IS NULL"))
+
+    run_available(readings.writeStream.foreachBatch(write), checkpoint)
+    return table.read().select("id", "ts", "vc")
 
 
 def run_rolling_reduce(readings: DataFrame, checkpoint: str, out: str) -> DataFrame:
@@ -173,6 +173,34 @@ def run_ordered_fold(readings: DataFrame, checkpoint: str, out: str, fold=levels
     return ordered.run_fold(readings.select("seq", "id", "ts", "vc"), "id", "seq", fold, state, checkpoint, out)
 
 
+ALARM = StructType([StructField("seq", LongType()), StructField("id", StringType()), StructField("ts", LongType()), StructField("vc", IntegerType()),
+                    StructField("from_ts", LongType()), StructField("from_vc", IntegerType())])
+RISE = StructType([*[StructField(n, LongType()) for n in ("ts", "vc", "rises", "from_ts", "from_vc")]])
+
+
+def watch_rise(alarm_at: int):
+    """Logic that emits a row when a sensor's level has risen ``alarm_at`` readings in a row, once per rise.
+
+    The state holds the last reading that counted, the number of rises up to it, and the reading before the
+    first of them. Late and repeated readings, and those without time or level, don't count.
+    """
+    def step(state: tuple | None, row) -> tuple[tuple, list[tuple]]:
+        ts, level, rises, from_ts, from_level = state or (None,) * 5
+        if row.ts is None or row.vc is None or (ts is not None and row.ts <= ts):
+            return (ts, level, rises, from_ts, from_level), []
+        if level is None or row.vc <= level:
+            return (row.ts, row.vc, 0, None, None), []
+        start = (from_ts, from_level) if rises else (ts, level)
+        return (row.ts, row.vc, rises + 1, *start), [(row.seq, row.id, row.ts, row.vc, *start)] if rises + 1 == alarm_at else []
+
+    return step
+
+
+def run_level_alarms(readings: DataFrame, checkpoint: str, out: str, alarm_at: int = 3) -> DataFrame:
+    """Flood warnings: a row for each reading with which a sensor's level has risen ``alarm_at`` times in a row."""
+    return ordered.run_process(readings.select("seq", "id", "ts", "vc"), "id", ["seq"], watch_rise(alarm_at), ALARM, RISE, checkpoint, out)
+
+
 def run_transaction_counts(orders: DataFrame, receipts: DataFrame, checkpoint: str, out: str, complete: bool = False) -> DataFrame:
     """For every payment event and receipt, how many of each its transaction has had up to then."""
     inputs = {"order": with_id(orders).select("seq", "tx_id"), "receipt": with_id(receipts).select("seq", "tx_id")}

@@ -69,3 +69,20 @@ def test_two_inputs_give_one_result_whoever_is_ahead(spark, scratch, ahead):
                                             os.path.join(scratch, "ck"), os.path.join(scratch, "out"), complete=run == runs - 1)
     assert found.columns == payments.RUNNING_COUNT_SCHEMA.fieldNames()
     assert sorted(map(tuple, found.collect())) == brute_counts(orders, receipts)
+
+
+def test_alarms_equal_brute_force(spark, scratch):
+    rng = random.Random(4)
+    rows = [(s, rng.choice(["a", "a", "b"]), rng.choice([None, s, s, s, s, s - 40]), rng.choice([None, *range(30)])) for s in range(600)]
+    got = in_two_runs(spark, scratch, {"r": (WATER_READINGS, rows)}, lambda s, c, o: jobs.run_level_alarms(s["r"], c, o, alarm_at=2))
+    want = []
+    for sensor in "ab":
+        counted = []
+        for seq, _, ts, vc in [r for r in rows if r[1] == sensor]:
+            if None not in (ts, vc) and (not counted or ts > counted[-1][1]):
+                counted.append((seq, ts, vc))
+        levels = [vc for _, _, vc in counted]
+        for i in range(2, len(counted)):
+            if levels[i - 2] < levels[i - 1] < levels[i] and (i == 2 or levels[i - 3] >= levels[i - 2]):
+                want.append((counted[i][0], sensor, *counted[i][1:], *counted[i - 2][1:]))
+    assert len(want) > 10 and sorted(map(tuple, got.collect())) == sorted(want)
