@@ -13,10 +13,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import WORD, stage
+from rivulet.llm.common import WORD, bound, chosen, stage
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -27,10 +27,16 @@ KINDS = {"assign": (ASSIGN, 2, 6), "access": (ACCESS, 0, 0), "hex": (HEX, 0, 0)}
 # Characters of keys; any other character gets number 0.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
-# Log-likelihood ratio from which a run counts as random: odds of about 20,000 to 1.
-MARGIN = 10.0
+# Log-likelihood ratio per character from which a run counts as random. Long identifiers stay below, keys are well above.
+MARGIN = 3.2
 # Weight of a character's own frequency against the sightings of a pair.
 PRIOR = 5.0
+# What keys are made of: letters and digits, also with the signs of the two Base64 forms, or of one case.
+LETTERS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+KEY_ALPHABETS = (LETTERS + LETTERS.upper() + DIGITS, LETTERS + LETTERS.upper() + DIGITS + "+/", LETTERS + LETTERS.upper() + DIGITS + "-_",
+                 LETTERS + DIGITS, LETTERS.upper() + DIGITS)
+# Random strings that teach what is random.
+RANDOM = 2_000
 # Documents whose words teach what is ordinary, about.
 SAMPLE = 2_000
 
@@ -48,9 +54,15 @@ def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.char_length(s["value"]) >= least)).otherwise(none)
 
 
-def _numbers(text: Column) -> Column:
-    """The alphabet numbers of a string's characters."""
-    return F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+def _pairs(text: Column) -> Column:
+    """A number for every two neighbouring characters of a string, from their numbers in the alphabet."""
+    numbers = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+
+    def paired(n: Column) -> Column:
+        count = F.greatest(F.size(n) - 1, F.lit(0))
+        return F.zip_with(F.slice(n, F.lit(1), count), F.slice(n, F.lit(2), count), lambda a, b: a * (len(ALPHABET) + 1) + b)
+
+    return bound(numbers, paired)
 
 
 def pair_ratios(samples: DataFrame) -> list[float]:
@@ -62,9 +74,7 @@ def pair_ratios(samples: DataFrame) -> list[float]:
     has one number for every two characters of the alphabet, whatever the number of samples.
     """
     size = len(ALPHABET) + 1
-    pairs = samples.where("random is not null").select("random", _numbers(F.col("value")).alias("n")).select(
-        "random", F.explode(F.zip_with(F.slice("n", 1, F.greatest(F.size("n") - 1, F.lit(0))), F.slice("n", 2, F.greatest(F.size("n") - 1, F.lit(0))),
-                                       lambda a, b: a * size + b)).alias("pair"))
+    pairs = samples.where("random is not null").select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
 
     firsts, seconds, totals = Counter(), Counter(), Counter()
@@ -81,31 +91,37 @@ def pair_ratios(samples: DataFrame) -> list[float]:
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
-    """The log-likelihood ratio of a whole string."""
-    size = len(ALPHABET) + 1
+    """The log-likelihood ratio of a whole string. A pair that repeats counts once, as in rulers and padding."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    first = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
-    return F.aggregate(_numbers(value), first, lambda state, n: F.struct(
-        n.alias("last"), (state["sum"] + F.when(state["last"] < 0, 0.0).otherwise(F.get(table, state["last"] * size + n))).alias("sum")),
-        lambda state: state["sum"])
+    return bound(table, lambda t: F.aggregate(F.array_distinct(_pairs(value)), F.lit(0.0), lambda total, pair: total + F.get(t, pair)))
+
+
+def random_strings(spark: SparkSession, number: int = RANDOM, length: int = 40) -> DataFrame:
+    """``number`` random strings as ``value``, over each of the alphabets that keys use in turn; the same ones in every run."""
+    alphabet = F.element_at(F.array(*map(F.lit, KEY_ALPHABETS)), (F.col("id") % len(KEY_ALPHABETS) + 1).cast("int"))
+    letters = F.transform(F.sequence(F.lit(1), F.lit(length)), lambda i: F.substr(
+        alphabet, (F.pmod(F.xxhash64("id", i), F.length(alphabet)) + 1).cast("int"), F.lit(1)))
+    return spark.range(number).select(F.array_join(letters, "").alias("value"))
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, sample: int = SAMPLE, margin: float = MARGIN) -> DataFrame:
     """``doc_id`` and ``spans``, an array of (``start``, ``kind_no``, ``end``, ``kind``, ``value``), for every document.
 
-    ``samples`` (``value``, ``random``) teaches the models. By default the values found by format
-    are the random ones, and the words of about ``sample`` documents the ordinary ones.
+    ``samples`` (``value``, ``random``) teaches the models. By default they learn from random strings over the
+    usual key alphabets, and from the words of about ``sample`` documents as ordinary ones.
     """
     text = F.coalesce("text", F.lit(""))
     patterns = {**KINDS, "random": (RUN, 0, 0)}
     found = stage(docs.select("doc_id", *[_spans(text, *p).alias(kind) for kind, p in patterns.items()]), "secrets_found")
     if samples is None:
-        secret = found.select(F.explode(F.concat(*[F.col(f"{kind}.value") for kind in KINDS])).alias("value"))
         share = min(1.0, sample / max(1, found.count()))
-        some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        words = some.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("value"))
+        some = docs.where(chosen(share, F.col("text")))
+        # The runs to be judged teach nothing. Whole texts with capitals or signs in place of blanks stand for identifiers and paths.
+        rest = F.regexp_replace("text", RUN, " ")
+        names = F.array(F.translate(F.initcap(rest), " ", ""), F.translate(F.upper(rest), " ", "_"), *[F.translate(rest, " ", sign) for sign in "_-/"])
+        words = some.select(F.explode(F.concat(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)), names)).alias("value"))
         formats = "|".join(pattern for pattern, _, _ in KINDS.values())
-        samples = secret.withColumn("random", F.lit(True)).unionByName(
+        samples = random_strings(docs.sparkSession).withColumn("random", F.lit(True)).unionByName(
             words.where(~F.col("value").rlike(formats)).withColumn("random", F.lit(False)))
     ratios = pair_ratios(samples)
 
@@ -115,7 +131,7 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, sample: int
 
     known = F.concat(*[listed(kind, i) for i, kind in enumerate(KINDS)])
     more = F.filter(listed("random", len(KINDS)), lambda s: ~F.exists(known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-                    & (randomness(s["value"], ratios) >= margin))
+                    & (randomness(s["value"], ratios) >= margin * F.length(s["value"])))
     return found.select("doc_id", F.array_sort(F.concat(known, more)).alias("spans"))
 
 
