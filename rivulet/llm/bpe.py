@@ -187,6 +187,21 @@ def encode_documents(docs: DataFrame, bpe: WordBpe) -> DataFrame:
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids binary")
 
 
+def code_documents(docs: DataFrame, bpe: WordBpe) -> DataFrame:
+    """``docs`` as ``row`` with ``ids`` and ``decoded``, the text that they decode to, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches, 64):
+            ids = [shared.value.encode(t.as_py() or "") for t in batch["text"]]
+            texts = ["".join(shared.value.decode(i)) for i in ids]
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
+                                             ["row", "ids", "decoded"])
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), "text")
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids binary, decoded string")
+
+
 def decode_documents(encoded: DataFrame, bpe: WordBpe) -> DataFrame:
     """Replace ``ids`` by ``ids`` and ``decoded``, their text as the tokenizers library decodes it."""
     shared = encoded.sparkSession.sparkContext.broadcast(bpe)

@@ -82,3 +82,13 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def chosen(share: float, *key: Column) -> Column:
+    """True for about ``share`` of all keys, the same ones in every run.
+
+    The whole 64-bit hash is compared, so that shares of one in many billions work too.
+    """
+    highest = min(2**63 - 1, int(share * 2**64) - 2**63)
+    return F.xxhash64(*key) <= F.lit(highest).cast("bigint")
+

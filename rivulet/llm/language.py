@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import Remembered, in_parts
+from rivulet.llm.common import Remembered, chosen, in_parts
 
 WORD = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
@@ -205,8 +205,7 @@ def sampled(docs: DataFrame, sample: int, seed: int) -> DataFrame:
     """
     usable = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     share = min(1.0, sample / max(1, usable.count()))
-    chosen = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000)
-    return usable.where(chosen).select("lang", "text")
+    return usable.where(chosen(share, F.col("doc_id"), F.col("text"), F.lit(seed))).select("lang", "text")
 
 
 def fit_language(docs: DataFrame, sample: int = SAMPLE, seed: int = 11) -> LanguageModel:

@@ -40,11 +40,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Token ids of each text, and the digests of the ids and of the text decoded from them."""
-    words = bpe.WordBpe.load(tokenizer_folder)
-    coded = bpe.decode_documents(bpe.encode_documents(docs, words), words)
-    return coded.select("row.*", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+    """Token ids of each text, and the digests of the ids and of the text decoded from them.
+
+    They replace columns of ``docs`` with the same names.
+    """
+    made = {"n_tokens": (F.octet_length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256),
+            "decoded_sha256": F.sha2("decoded", 256), "ids": F.col("ids")}
+    kept = [c for c in docs.columns if c not in made]
+    coded = bpe.code_documents(docs.select(*[F.col(f"`{c}`") for c in kept]), bpe.WordBpe.load(tokenizer_folder))
+    return coded.select(*[F.col("row")[c].alias(c) for c in kept if c != "text"], *[value.alias(name) for name, value in made.items()])
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import boxed, in_parts, unboxed
+from rivulet.llm.common import boxed, chosen, in_parts, unboxed
 
 TERM = regex.compile(r"\p{L}+")
 BUCKETS = 1 << 22
@@ -42,7 +43,7 @@ class Terms(dict):
     """Hashed terms by blank-separated word, worked out at a word's first use.
 
     With ``known``, a sorted array of hashed terms, the values are positions in that array,
-    and other terms are left out. Holds at most ``room`` words at a time.
+    and other terms are left out. Holds at most ``room`` words of up to 40 characters at a time.
     """
 
     def __init__(self, known: np.ndarray | None = None, room: int = 200_000):
@@ -54,9 +55,10 @@ class Terms(dict):
         words = TERM.findall(chunk)
         terms = {xxhash.xxh32_intdigest(t) % BUCKETS for w in words for t in (w + ".", *(w[:n] for n in STEMS))}
         found = tuple(terms if self.known is None else (self.known[t] for t in terms if t in self.known))
-        if len(self) >= self.room:
-            self.clear()
-        self[chunk] = found
+        if len(chunk) <= 40:
+            if len(self) >= self.room:
+                self.clear()
+            self[chunk] = found
         return found
 
     def of(self, text: str) -> np.ndarray:
@@ -135,8 +137,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed:
     id or a label are not. Only their hashed terms reach the driver.
     """
     usable = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, sample / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
+    some = usable.where(chosen(min(1.0, sample / max(1, usable.count())), F.col("doc_id"), F.lit(seed)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms()
@@ -146,7 +147,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed:
                 ["terms", "toxic"])
 
     # The chosen labels are about `sample` rows of two numbers, so they may be broadcast.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
     table = rows.mapInArrow(run, "terms array<int>, toxic double").toArrow()
     texts = table["terms"].combine_chunks()
     ends = texts.offsets.to_numpy()
@@ -154,26 +155,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed:
     return FactorizationMachine.fit([flat[a:b] for a, b in zip(ends, ends[1:])], table["toxic"].to_numpy())
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine, column: str = "toxicity") -> DataFrame:
-    """``docs`` with a probability between 0 and 1 in ``column``, which replaces one of that name.
-
-    Every row gets a score; a row's other columns have no influence on it.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _scored(rows: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """``rows``, a table of one struct ``row`` with a ``text``, with ``score``. Each text makes the way to Python and back once."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(shared.value.terms)
         for batch in in_parts(batches):
-            scores = shared.value.scores([terms.of(t.as_py() or "") for t in batch["text"]])
+            texts = pc.struct_field(batch["row"], "text")
+            scores = shared.value.scores([terms.of(t.as_py() or "") for t in texts])
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores)], ["row", "score"])
 
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+
+
+def score_toxicity(docs: DataFrame, model: FactorizationMachine, column: str = "toxicity") -> DataFrame:
+    """``docs`` with a probability between 0 and 1 in ``column``, which replaces one of that name.
+
+    Every row gets a score; a row's other columns have no influence on it.
+    """
     columns = [c for c in docs.columns if c != column]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "text")
-    scored = rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    scored = _scored(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")), model)
     return scored.select(*[F.col("row")[c].alias(c) for c in columns], F.col("score").alias(column))
 
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, all columns unchanged."""
-    rows = docs.select(boxed(docs).alias("row"), "text")
-    return unboxed(score_toxicity(rows, model).where(F.col("toxicity") < threshold), docs.columns)
+    return unboxed(_scored(docs.select(boxed(docs).alias("row")), model).where(F.col("score") < threshold), docs.columns)

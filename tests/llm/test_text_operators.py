@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm import bpe, exact, language, minhash, mixing, passages, secrets, simhash, token_counts, toxicity
+from rivulet.llm import bpe, common, exact, language, minhash, mixing, passages, secrets, simhash, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, row int, bucket int"
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "ru") for b in ("ten", "sor", "vel") for c in ("a", "es", "ing", "")]
@@ -346,3 +346,26 @@ def test_counts_follow_edits(spark, docs, empty, words):
     for r in token_counts.count_after_edits(tree_docs.selectExpr("*", f"{edits} AS edits"), words).collect():
         assert r.edited_tokens == len(words.encode(r.edited)) // 4
     assert token_counts.count_tokens(empty, words).count() == 0
+
+
+def test_random_keys_are_found_without_samples(spark, data_dir):
+    rng = random.Random(8)
+    # Made-up keys, and made-up long identifiers of the ordinary kind.
+    keys = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(36)) for _ in range(100)]
+    names = ["getCustomerAccountByIdentifier", "internationalization_settings", "maximum_connections_per_server", "TheQuickBrownFoxJumpsOver",
+             "----------------------------", "configuration/default/production", "numberOfRetriesBeforeFailure", "first-second-third-fourth-fifth",
+             "zzzzzzzzzzzzzzzzzzzzzzzzzz", "src/main/resources/application"]
+    texts = spark.createDataFrame([(-1 - i, f"some words {t} and others") for i, t in enumerate(keys + names)], "doc_id long, text string")
+    corpus = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    found = {r.doc_id for r in secrets.secret_report(corpus.unionByName(texts)).where("doc_id < 0 AND spans != ''").collect()}
+    assert len([i for i in found if i >= -100]) >= 90
+    assert not [i for i in found if i < -100]
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    rows = spark.range(0, 2_000_000, 1, 4)
+    assert 1500 < rows.where(common.chosen(0.001, F.col("id"))).count() < 2500
+    assert rows.where(common.chosen(1.0, F.col("id"))).count() == 2_000_000
+    # 12,000 of 50 billion: hashes below the threshold exist, about one in four million.
+    highest = spark.range(1).select(common.chosen(12_000 / 50e9, F.col("id")))._jdf.queryExecution().analyzed().toString()
+    assert str(int(12_000 / 50e9 * 2**64) - 2**63) in highest
