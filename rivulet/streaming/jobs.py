@@ -26,7 +26,7 @@ from rivulet.operators.reconcile import with_id
 from rivulet.plans import payments, sensors
 from rivulet.plans.clickstream import channel_label, page_view_rows
 from rivulet.sinks.text import labelled
-from rivulet.streaming import ordered, state
+from rivulet.streaming import ordered
 from rivulet.streaming.tables import EpochTable, run_available
 
 # ---------------------------------------------------------------- stream transforms
@@ -151,9 +151,16 @@ def run_level_store_merge(stored: DataFrame, readings: DataFrame, checkpoint: st
     return table.read().select("id", "ts", "vc")
 
 
+def first_less_later(before: tuple | None, reading) -> tuple:
+    """A fold that keeps a sensor's first time, and its first level less all later ones."""
+    return (reading.ts, reading.vc) if before is None else (before[0], before[1] - reading.vc)
+
+
 def run_rolling_reduce(readings: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    """Per sensor, the folded reading for every reading, appended as it comes; returns all rows so far."""
-    return _run_append(state.rolling_reduce_stream(readings), checkpoint, out)
+    """Per sensor, the folded reading for every reading with a level, appended as it comes; returns all rows so far."""
+    rows = readings.where("vc IS NOT NULL").select("seq", "id", "ts", "vc")
+    folded = StructType([StructField("ts", LongType()), StructField("vc", LongType())])
+    return ordered.run_fold(rows, "id", "seq", first_less_later, folded, checkpoint, out)
 
 
 LEVELS_SO_FAR = StructType([StructField("vc_sum", LongType()), StructField("vc_min", IntegerType()), StructField("vc_max", IntegerType())])
