@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from rivulet.operators.scan import Running, running
 
 
+def slot(time: str, width: int) -> Column:
+    """The number of the stretch of ``width`` that ``time`` lies in, rounded down for negative times too."""
+    return F.expr(f"`{time}` div {width} - int(`{time}` % {width} < 0)")
+
+
 def latest_before(left: DataFrame, right: DataFrame, key: str, time: str, within: int, tie: str = "seq",
                   buckets: int | None = None) -> DataFrame:
     """``left`` with ``found``: the latest row of ``right`` with the same ``key``, by ``time`` and then ``tie``.
@@ -46,8 +51,7 @@ def visits(rows: DataFrame, key: str, time: str, pause: int, sums: dict[str, Col
     the rows are read. After that a key has at most one row per slot, however many events it had.
     """
     width = max(1, pause)
-    slot = F.expr(f"`{time}` div {width} - int(`{time}` % {width} < 0)")
-    slots = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(F.col(key).alias("_key"), slot.alias("_slot")).agg(
+    slots = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(F.col(key).alias("_key"), slot(time, width).alias("_slot")).agg(
         F.min(time).alias("_low"), F.max(time).alias("_high"), F.count(F.lit(1)).alias("events"), *[F.sum(c).alias(n) for n, c in sums.items()])
     # Dealt by key alone, so that the windows and the last aggregation need no further exchange.
     by_key = Window.partitionBy("_key").orderBy("_slot")
@@ -72,3 +76,24 @@ def reached_steps(rows: DataFrame, keys: Sequence[str], time: str, step: Column,
                         buckets, keep_scan_columns=True)
         taken = taken.withColumn("_counts", F.col("_counts") | ((F.col("_step") == n) & F.coalesce(F.col("_before"), F.lit(False)))).drop("_before")
     return taken.groupBy(*keys).agg(F.coalesce(F.max(F.when(F.col("_counts"), F.col("_step") + 1)), F.lit(0)).alias("reached"))
+
+
+def next_rows(rows: DataFrame, key: str, order: Sequence[str], value: str, within: int) -> DataFrame:
+    """Every two rows of a key in direct succession, at most ``within`` apart: ``key``, ``value`` and ``next_value``.
+
+    ``order`` starts with the time. Rows without key or time are left out.
+
+    Such rows lie in one time slot of ``within`` or in two that follow each other. So rows are dealt by key and
+    slot, and only each slot's first and last row meet by key alone: a key's many rows spread over its slots.
+    """
+    time, width = order[0], max(1, within)
+    usable = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, *order, value, slot(time, width).alias("_slot"))
+    here = Window.partitionBy(key, "_slot").orderBy(*order)
+    after = F.struct(F.col(time).alias("time"), F.col(value).alias("value"))
+    placed = usable.select("*", F.lead(after).over(here).alias("_next"), F.lag(F.lit(True)).over(here).isNull().alias("_first"))
+    inside = placed.where("_next IS NOT NULL")
+    edges = placed.where("_next IS NULL OR _first").withColumn("_last", F.col("_next").isNull())
+    across = edges.withColumn("_next", F.lead(after).over(Window.partitionBy(key).orderBy(*order))).where("_last")
+    near = F.col("_next.time") - F.col(time) <= within
+    return inside.select(key, time, value, "_next").unionByName(across.select(key, time, value, "_next")).where(near).select(
+        key, value, F.col("_next.value").alias(f"next_{value}"))
