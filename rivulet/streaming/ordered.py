@@ -132,9 +132,17 @@ class Merged:
         self.released.write_batch(batch.where(passed), epoch)
         self.waiting.write_batch(batch.where(~passed), epoch)
 
+    def _last(self, spark: SparkSession) -> int | None:
+        return self.reached.read_all(spark).agg(F.max(EPOCH)).first()[0]
+
+    def held(self, spark: SparkSession) -> DataFrame:
+        """The rows that one input is ahead with."""
+        last = self._last(spark)
+        return spark.createDataFrame([], self.schema) if last is None else self._read(spark, self.waiting, int(last), self.schema)
+
     def release_rest(self, spark: SparkSession) -> None:
         """Release the rows still waiting, for when no older ones can come."""
-        last = self.reached.read_all(spark).agg(F.max(EPOCH)).first()[0]
+        last = self._last(spark)
         if last is not None:
             rest = self._read(spark, self.waiting, int(last), self.schema)
             rest.write.mode("overwrite").parquet(f"{self.released.epoch_path(int(last))}_rest")
@@ -145,6 +153,13 @@ class Merged:
         return spark.readStream.schema(self.schema).parquet(f"{self.released.path}/*")
 
 
+def merged_inputs(inputs: dict[str, DataFrame], order: str, out: str) -> tuple[DataFrame, Merged]:
+    """Two inputs as one table with a column ``side``, and the place next to ``out`` where its rows are put in order."""
+    left, right = inputs
+    both = connect(inputs[left], inputs[right], left, right)
+    return both, Merged(f"{out}_merged", both.schema, order)
+
+
 def run_co_process(inputs: dict[str, DataFrame], key: str, order: str, steps: dict[str, Step], out_type: StructType,
                    state: StructType, checkpoint: str, out: str, complete: bool = False) -> DataFrame:
     """Run one logic for each of two live inputs over the state of their common ``key``, both taken together in ``order``.
@@ -154,9 +169,8 @@ def run_co_process(inputs: dict[str, DataFrame], key: str, order: str, steps: di
     ``complete`` both inputs have delivered all up to their ends, so that nothing is held back.
     Returns all rows emitted so far.
     """
-    (left, right), spark = inputs, next(iter(inputs.values())).sparkSession
-    both = connect(inputs[left], inputs[right], left, right)
-    merged = Merged(f"{out}_merged", both.schema, order)
+    both, merged = merged_inputs(inputs, order, out)
+    spark, right = both.sparkSession, list(inputs)[1]
     run_available(both.writeStream.foreachBatch(merged.add), f"{checkpoint}/merge")
     if complete:
         merged.release_rest(spark)

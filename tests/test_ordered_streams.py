@@ -5,10 +5,10 @@ import random
 
 import pytest
 
-from rivulet.operators import rolling
+from rivulet.operators import reconcile, rolling
 from rivulet.plans import payments
 from rivulet.schemas import ORDER_EVENTS, PAYMENT_RECEIPTS, WATER_READINGS
-from rivulet.streaming import jobs, ordered
+from rivulet.streaming import jobs, matching, ordered
 from tests.test_streaming import in_two_runs, reading_rows, rows_of
 
 
@@ -71,6 +71,22 @@ def test_two_inputs_give_one_result_whoever_is_ahead(spark, scratch, ahead):
     assert sorted(map(tuple, found.collect())) == brute_counts(orders, receipts)
 
 
+def test_matches_so_far_equal_the_batch_form_when_one_input_is_ahead(spark, scratch):
+    rng = random.Random(6)
+    orders = [(s, rng.choice([None, 2**60 + s]), "pay", rng.choice("aab"), s) for s in range(0, 200, 2)]
+    receipts = [(s, rng.choice("aab"), rng.choice([None, "card"]), s) for s in range(1, 200, 2)]
+    folders = {name: os.path.join(scratch, name) for name in ("orders", "receipts")}
+    # All orders come before the first receipt, and then the receipts in two parts.
+    for order_rows, receipt_rows, had in ((orders, [], 0), ([], receipts[:50], 50), ([], receipts[50:], 100)):
+        for name, rows, schema in (("orders", order_rows, ORDER_EVENTS), ("receipts", receipt_rows, PAYMENT_RECEIPTS)):
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(folders[name])
+        found = matching.run_reconcile(jobs.read_stream_folder(spark, folders["orders"], ORDER_EVENTS, None),
+                                       jobs.read_stream_folder(spark, folders["receipts"], PAYMENT_RECEIPTS, None),
+                                       os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+        want = reconcile.consume_once(spark.createDataFrame(orders, ORDER_EVENTS), spark.createDataFrame(receipts[:had], PAYMENT_RECEIPTS))
+        assert rows_of(found, reconcile.MATCH_COLUMNS) == rows_of(want, reconcile.MATCH_COLUMNS)
+
+
 def test_alarms_equal_brute_force(spark, scratch):
     rng = random.Random(4)
     rows = [(s, rng.choice(["a", "a", "b"]), rng.choice([None, s, s, s, s, s - 40]), rng.choice([None, *range(30)])) for s in range(600)]
