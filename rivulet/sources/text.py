@@ -29,3 +29,14 @@ def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int | No
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.text(folder).select(F.col("_metadata.file_name").alias("file"), "value")
+
+
+def shipped_lines(lines: DataFrame) -> DataFrame:
+    """``feed``, ``offset`` and ``line`` of shipped text lines, which hold the three with tabs between them.
+
+    The line itself may hold tabs too. Text that isn't of this form gives nulls in ``feed`` and ``offset``.
+    """
+    parts = F.split("value", "\t", 3)
+    shipped = (F.size(parts) == 3) & F.get(parts, F.lit(1)).rlike(r"^\d{1,18}$")
+    return lines.select(F.when(shipped, F.get(parts, F.lit(0))).alias("feed"), F.when(shipped, F.get(parts, F.lit(1))).cast("bigint").alias("offset"),
+                        F.when(shipped, F.get(parts, F.lit(2))).otherwise(F.col("value")).alias("line"))

@@ -208,6 +208,13 @@ def test_line_echo_streams_drop_repeated_shipments(spark, scratch):
     assert sorted(rendered) == sorted(f"kafka source> line {i}\r" for i in range(1, 11))
 
 
+def test_shipped_lines_keep_their_text(spark):
+    from rivulet.sources.text import shipped_lines
+    rows = [("sensor\t7\ta\tb\r",), ("sensor\t8\t",), ("no feed",), ("a\tb\tc",), ("",)]
+    got = shipped_lines(spark.createDataFrame(rows, "value string"))
+    assert list(map(tuple, got.collect())) == [("sensor", 7, "a\tb\r"), ("sensor", 8, ""), (None, None, "no feed"), (None, None, "a\tb\tc"), (None, None, "")]
+
+
 def test_text_folder_stream_resumes(spark, scratch):
     from rivulet.sources.text import read_line_stream
     from rivulet.streaming.tables import run_available
