@@ -15,15 +15,20 @@ from __future__ import annotations
 import codecs
 import json
 import os
+import sys
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase
+from tokenizers.normalizers import Sequence as Steps
+from tokenizers.pre_tokenizers import Split
 
 from rivulet.llm.common import Remembered, in_parts
 
@@ -37,6 +42,8 @@ SIGNS = regex.compile(r"[\x1c-\x1f]")
 NO_MERGE = 1 << 62
 # Token ids decoded at a time.
 STEP = 8192
+# Characters encoded at a time; a piece ends at the next blank.
+PIECE = 65_536
 
 
 def byte_symbols() -> list[str]:
@@ -49,6 +56,13 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def characters(*kinds: str) -> str:
+    """A pattern for every character whose Unicode category begins with one of ``kinds``."""
+    found = (c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)).startswith(kinds))
+    runs = [[c for _, c in run] for _, run in groupby(enumerate(found), lambda x: x[1] - x[0])]
+    return "[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs) + "]"
+
+
 def sufficient_lookahead(merges: list[tuple[int, int, int]], lengths: dict[int, int]) -> int:
     """How many symbols to the right can decide whether a token stands.
 
@@ -88,6 +102,9 @@ class WordBpe:
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        # Unicode versions differ on marks and on characters that Python doesn't know. The vocabulary's own library decides.
+        self.unknown, self.varying = regex.compile(characters("Cn")), regex.compile(characters("Cn", "M"))
+        self.library_form, self.library_words = Steps([NFC(), Lowercase()]), Split(Regex(split), "removed", invert=True)
         names = {i: t for t, i in chain(vocabulary.items(), self.special.items())}
         self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self.known = Remembered(self._chunk, ROOM)
@@ -127,10 +144,18 @@ class WordBpe:
                 del buffer[:end]
         yield from self.merged(buffer)
 
+    def _split(self, chunk: str) -> Iterable[str]:
+        """The words of a stretch of text."""
+        if chunk.isalpha():
+            return [chunk]
+        if not chunk.isascii() and self.unknown.search(chunk):
+            return [word for word, _ in self.library_words.pre_tokenize_str(chunk)]
+        return (match[0] for match in self.words.finditer(chunk))
+
     def _chunk(self, chunk: str) -> bytes:
         """The packed tokens of a stretch of text."""
         out = array("I")
-        for word in [chunk] if chunk.isalpha() else self.words.findall(chunk):
+        for word in self._split(chunk):
             raw = word.encode()
             if len(raw) > self.lookahead:
                 out.extend(self.transduce(chain((self.inner[b] for b in raw[:-1]), (self.final[raw[-1]],))))
@@ -141,16 +166,32 @@ class WordBpe:
         return out.tobytes()
 
     def _plain(self, text: str) -> bytes:
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        """The packed tokens of a piece of text without special tokens."""
+        if not text.isascii() and self.varying.search(text):
+            text = self.library_form.normalize_str(text)
+        else:
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return self._chunk(text) if SIGNS.search(text) else b"".join(map(self.known.__getitem__, text.split()))
 
+    def _pieces(self, text: str, start: int, end: int) -> Iterator[bytes]:
+        """The packed tokens of a part of a text, piece by piece. Nothing joins across a blank, so pieces end before one."""
+        while start < end:
+            stop = text.find(" ", start + PIECE, end)
+            stop = end if stop < 0 else stop
+            yield self._plain(text[start:stop])
+            start = stop
+
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text, packed as little-endian unsigned 32-bit numbers."""
-        out, start = [], 0
+        out, start = bytearray(), 0
         for match in self.special_pattern.finditer(text):
-            out += [self._plain(text[start:match.start()]), array("I", [self.special[match[0]]]).tobytes()]
+            for packed in self._pieces(text, start, match.start()):
+                out += packed
+            out += array("I", [self.special[match[0]]]).tobytes()
             start = match.end()
-        return b"".join([*out, self._plain(text[start:])])
+        for packed in self._pieces(text, start, len(text)):
+            out += packed
+        return bytes(out)
 
     def decode(self, packed: bytes) -> Iterator[str]:
         """The text of packed token ids in parts: the tokens' names, a blank between every two."""

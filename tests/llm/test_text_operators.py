@@ -167,6 +167,15 @@ def test_tokens_equal_the_library(docs, words):
     assert len(rows) == len(documents())
 
 
+@pytest.mark.parametrize("after", ["", "\u0301", "\u0323\u0300b"])
+def test_every_character_has_the_tokens_that_the_library_gives(words, after):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    codes = [*range(0xD800), *range(0xE000, 0x33480), *range(0xE0000, 0xE0200)]
+    text = " ".join(f"a{chr(c)}{after}" for c in codes)
+    assert len(text) > 3 * bpe.PIECE
+    assert array("I", words.encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_fingerprints_estimate_likeness(docs, empty):
     rows = {(r.doc_id, r.edited_sha256): r for r in minhash.compare_edited(docs).collect()}
     ordered = sorted(((d[0], d[1] or "") for d in documents()), key=lambda d: (d[0] is None, -(d[0] or 0)))
