@@ -15,11 +15,10 @@ from __future__ import annotations
 import codecs
 import json
 import os
-import sys
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import regex
@@ -56,13 +55,6 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-def characters(*kinds: str) -> str:
-    """A pattern for every character whose Unicode category begins with one of ``kinds``."""
-    found = (c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)).startswith(kinds))
-    runs = [[c for _, c in run] for _, run in groupby(enumerate(found), lambda x: x[1] - x[0])]
-    return "[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs) + "]"
-
-
 def sufficient_lookahead(merges: list[tuple[int, int, int]], lengths: dict[int, int]) -> int:
     """How many symbols to the right can decide whether a token stands.
 
@@ -103,7 +95,7 @@ class WordBpe:
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         # Unicode versions differ on marks and on characters that Python doesn't know. The vocabulary's own library decides.
-        self.unknown, self.varying = regex.compile(characters("Cn")), regex.compile(characters("Cn", "M"))
+        self.settled: set[str] = set()  # characters met that are neither
         self.library_form, self.library_words = Steps([NFC(), Lowercase()]), Split(Regex(split), "removed", invert=True)
         names = {i: t for t, i in chain(vocabulary.items(), self.special.items())}
         self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
@@ -144,11 +136,18 @@ class WordBpe:
                 del buffer[:end]
         yield from self.merged(buffer)
 
+    def _varies(self, text: str) -> bool:
+        """Whether a text has characters that Unicode versions differ on."""
+        new = set(text).difference(self.settled)
+        varying = {c for c in new if unicodedata.category(c)[0] == "M" or unicodedata.category(c) == "Cn"}
+        self.settled |= new - varying
+        return bool(varying)
+
     def _split(self, chunk: str) -> Iterable[str]:
         """The words of a stretch of text."""
         if chunk.isalpha():
             return [chunk]
-        if not chunk.isascii() and self.unknown.search(chunk):
+        if not chunk.isascii() and any(unicodedata.category(c) == "Cn" for c in chunk):
             return [word for word, _ in self.library_words.pre_tokenize_str(chunk)]
         return (match[0] for match in self.words.finditer(chunk))
 
@@ -167,7 +166,7 @@ class WordBpe:
 
     def _plain(self, text: str) -> bytes:
         """The packed tokens of a piece of text without special tokens."""
-        if not text.isascii() and self.varying.search(text):
+        if not text.isascii() and self._varies(text):
             text = self.library_form.normalize_str(text)
         else:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
