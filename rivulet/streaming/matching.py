@@ -1,7 +1,7 @@
 """Consume-once matching of two live inputs, whatever batches their rows arrive in.
 
-An id has at most one row waiting, for a partner from the other input. That row is the id's keyed state, so a
-micro-batch costs no more than its own rows, however many payments still wait for a receipt.
+An id has at most one row waiting, for a partner from the other input. That row is the id's state, which
+:mod:`rivulet.streaming.ordered` keeps together with those of other ids, so that many ids cost little more than a few.
 """
 
 from __future__ import annotations

@@ -4,11 +4,13 @@ import os
 import random
 
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rivulet.operators import reconcile, rolling
 from rivulet.plans import payments
 from rivulet.schemas import ORDER_EVENTS, PAYMENT_RECEIPTS, WATER_READINGS
 from rivulet.streaming import jobs, matching, ordered
+from rivulet.streaming.tables import run_available
 from tests.test_streaming import in_two_runs, reading_rows, rows_of
 
 
@@ -30,6 +32,28 @@ def test_a_hot_key_comes_in_pieces_and_in_order(spark, scratch):
     assert seen.selectExpr("count(*)", "min(vc_sum)", "max(vc_sum)").first() == (30_000, 1, 30_000)
 
 
+def test_many_keys_share_few_groups_and_keep_their_own_states(spark, scratch):
+    keys = 3 * ordered.KEY_GROUPS
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    state = StructType([StructField("n", LongType()), StructField("total", LongType())])
+
+    def step(before, row):
+        n, total = before or (0, None)
+        after = n + 1, row.vc if total is None else total + row.vc
+        return after, [(row.id, *after)]
+
+    emitted = StructType([StructField("id", StringType()), *state.fields])
+    for batch in range(2):
+        rows = spark.range(keys).selectExpr(f"id + {batch * keys} AS seq", "nullif(string(id), '7') AS id", "id AS ts", f"int(id) + {batch} AS vc")
+        rows.write.mode("append").parquet(folder)
+        stream = ordered.process_stream(jobs.read_stream_folder(spark, folder, rows.schema, None), "id", ["seq"], step, emitted, state)
+        with ordered.sorted_batches(spark):
+            query = run_available(stream.writeStream.format("parquet").option("path", out), os.path.join(scratch, "ck"))
+        assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= ordered.KEY_GROUPS
+    got = {tuple(r) for r in spark.read.schema(emitted).parquet(out).collect()}
+    assert got == {(None if k == 7 else str(k), *after) for k in range(keys) for after in ((1, k), (2, 2 * k + 1))}
+
+
 def test_a_row_that_comes_too_late_stops_the_stream(spark, scratch):
     folder = os.path.join(scratch, "in")
     for seq in (5, 4):
