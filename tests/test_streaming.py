@@ -244,6 +244,22 @@ def test_custom_source_batch_read_matches_table(spark, data_dir):
     assert sorted(lines.collect()) == sorted(want.collect())
 
 
+def test_custom_source_reads_each_row_group_once_whatever_the_gaps(spark, scratch):
+    from rivulet.sources.custom import _max_offset, _pieces, read_feed_lines
+    path, rows = os.path.join(scratch, "raw_lines.parquet"), []
+    for i in range(600):  # far apart and in no order, with another feed between them
+        rows += [("sensor", i * 7919 % 600 * 10**9, f"s{i}"), ("other", 10**13 + i, "x")]
+    rows += rows[:2]  # shipped twice
+    pq.write_table(pa.table([list(c) for c in zip(*rows)], names=["feed", "offset", "line"]), path, row_group_size=100)
+    top = _max_offset(path, "sensor", None)
+    assert top == 599 * 10**9
+    pieces = _pieces(path, "sensor", -1, top, 4)
+    read = [group for piece in pieces for group in piece.groups]
+    assert len(pieces) <= 5 and len(read) == len(set(read)) == 13
+    lines = read_feed_lines(spark, path, "sensor", stream=False)
+    assert sorted((r.offset, r.line) for r in lines.collect()) == sorted({r[1:] for r in rows if r[0] == "sensor"})
+
+
 def test_epoch_table_compacts_to_latest_rows(spark, scratch):
     from rivulet.streaming.tables import EpochTable
     table = EpochTable(os.path.join(scratch, "t"))
