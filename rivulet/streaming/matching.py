@@ -53,15 +53,19 @@ def matches_ahead(held: DataFrame, released: DataFrame, matches: DataFrame) -> D
     return matches_from_flags(consume_once_flags(waiting.unionByName(held)))
 
 
-def run_reconcile(orders: DataFrame, receipts: DataFrame, checkpoint: str, out: str) -> DataFrame:
+def run_reconcile(orders: DataFrame, receipts: DataFrame, checkpoint: str, out: str, complete: bool = False) -> DataFrame:
     """Match what two live streams hold now; returns all matches so far.
 
     Each input must deliver its own rows in order. A row is matched for good once both inputs have passed it, since
-    only then can nothing older come. The result also has the matches that later rows make as things stand.
+    only then can nothing older come. The result also has the matches that later rows make as things stand,
+    which takes a pass over all rows so far. With ``complete`` both inputs have delivered all up to their
+    ends, so every row is matched for good and that pass has nothing to do.
     """
     inputs = {ORDER_SIDE: with_id(orders).select("seq", "tx_id", "ts", "order_id"),
               RECEIPT_SIDE: with_id(receipts).select("seq", "tx_id", "ts", "pay_channel")}
-    final = run_co_process(inputs, "tx_id", "seq", {ORDER_SIDE: take_order, RECEIPT_SIDE: take_receipt}, MATCH, WAITING, checkpoint, out)
+    final = run_co_process(inputs, "tx_id", "seq", {ORDER_SIDE: take_order, RECEIPT_SIDE: take_receipt}, MATCH, WAITING, checkpoint, out, complete)
+    if complete:
+        return final
     _, merged = merged_inputs(inputs, "seq", out)
     spark = final.sparkSession
     released = spark.read.schema(merged.schema).parquet(f"{merged.released.path}/*")

@@ -286,3 +286,19 @@ def test_matches_do_not_depend_on_how_batches_line_up(spark, scratch):
                                        os.path.join(scratch, "checkpoint"), os.path.join(scratch, "out"))
     assert {(r.tx_id, r.order_seq, r.receipt_seq, r.order_id) for r in found.collect()} == {
         ("t", 1, 3, large), ("t", 5, 7, None), ("u", 6, 9, 8)}
+
+
+def test_complete_inputs_are_matched_for_good_at_once(spark, scratch):
+    order_schema = "seq long, order_id long, event_type string, tx_id string, ts long"
+    receipt_schema = "seq long, tx_id string, pay_channel string, ts long"
+    folders = {name: os.path.join(scratch, name) for name in ("orders", "receipts")}
+    parts = (([(1, 7, "pay", "t", 10)], [(3, "t", "card", 30), (4, "u", "card", 40)]), ([(8, 9, "pay", "u", 80)], [(9, "v", "card", 90)]))
+    for count, (orders, receipts) in enumerate(parts, 1):
+        spark.createDataFrame(orders, order_schema).write.mode("append").parquet(folders["orders"])
+        spark.createDataFrame(receipts, receipt_schema).write.mode("append").parquet(folders["receipts"])
+        found = matching.run_reconcile(jobs.read_stream_folder(spark, folders["orders"], order_schema, None),
+                                       jobs.read_stream_folder(spark, folders["receipts"], receipt_schema, None),
+                                       os.path.join(scratch, "checkpoint"), os.path.join(scratch, "out"), complete=True)
+        want = [("t", 1, 3), ("u", 8, 4)][:count]
+        assert sorted((r.tx_id, r.order_seq, r.receipt_seq) for r in found.collect()) == want
+        assert spark.read.parquet(os.path.join(scratch, "out")).count() == count
