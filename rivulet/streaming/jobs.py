@@ -216,35 +216,48 @@ def run_transaction_counts(orders: DataFrame, receipts: DataFrame, checkpoint: s
                                   checkpoint, out, complete)
 
 
-def run_ingest(lines: DataFrame, layout, checkpoint: str, out: str, rejects: str) -> DataFrame:
+def run_ingest(lines: DataFrame, layout, checkpoint: str, out: str, rejects: str, together: bool = False) -> DataFrame:
     """Parse a stream of ``(feed, offset, line)`` rows: valid rows to ``out``, rejects (with
     offset, line and reason) to ``rejects``. Each batch goes to its own folder in both, so
-    a restart writes each line exactly once."""
+    a restart writes each line exactly once.
+
+    Lines that have been seen are kept as state, unless all copies of a line come ``together`` in
+    one batch, as they do from a source that follows offsets."""
     names = [n for n, _ in layout]
     good, bad = EpochTable(out), EpochTable(rejects)
 
     def write(batch: DataFrame, epoch: int) -> None:
+        if together:
+            batch = parsed_line_stream(batch, layout)
         batch.persist()
         good.write_batch(batch.where("reason IS NULL").select("offset", *names), epoch)
         bad.write_batch(batch.where("reason IS NOT NULL").select("feed", "offset", "line", "reason"), epoch)
         batch.unpersist()
 
-    parsed = parsed_line_stream(lines, layout)
+    parsed = lines if together else parsed_line_stream(lines, layout)
     run_available(parsed.writeStream.outputMode("append").foreachBatch(write), checkpoint)
     return good.read_all(lines.sparkSession).drop("epoch")
 
 
-def run_line_echo(lines: DataFrame, checkpoint: str, out: str) -> DataFrame:
-    """Every distinct line as it arrives: ``feed, offset, text``."""
-    echo = lines.dropDuplicates(["feed", "offset"]).select("feed", "offset", F.col("line").alias("text"))
-    return _run_append(echo, checkpoint, out)
+def _run_distinct(stream: DataFrame, keys: list[str], checkpoint: str, out: str, together: bool) -> DataFrame:
+    """Append one row per key to ``out``. If all copies come ``together`` in one batch, no state is kept."""
+    if not together:
+        return _run_append(stream.dropDuplicates(keys), checkpoint, out)
+    table = EpochTable(out)
+    run_available(stream.writeStream.foreachBatch(lambda batch, epoch: table.write_batch(batch.dropDuplicates(keys), epoch)), checkpoint)
+    return table.read_all(stream.sparkSession).drop("epoch")
+
+
+def run_line_echo(lines: DataFrame, checkpoint: str, out: str, together: bool = False) -> DataFrame:
+    """Every distinct line as it arrives: ``feed, offset, text``. For ``together``, see :func:`run_ingest`."""
+    echo = lines.select("feed", "offset", F.col("line").alias("text"))
+    return _run_distinct(echo, ["feed", "offset"], checkpoint, out, together)
 
 
-def run_labelled_echo(messages: DataFrame, label: str, checkpoint: str, out: str) -> DataFrame:
-    """Every message (``offset, value``) with a printable ``label> value`` rendering."""
-    rendered = messages.dropDuplicates(["offset"]).select(
-        "offset", "value", labelled([F.col("value")], label).alias("rendered"))
-    return _run_append(rendered, checkpoint, out)
+def run_labelled_echo(messages: DataFrame, label: str, checkpoint: str, out: str, together: bool = False) -> DataFrame:
+    """Every message (``offset, value``) with a printable ``label> value`` rendering. For ``together``, see :func:`run_ingest`."""
+    rendered = messages.select("offset", "value", labelled([F.col("value")], label).alias("rendered"))
+    return _run_distinct(rendered, ["offset"], checkpoint, out, together)
 
 
 def read_stream_folder(spark: SparkSession, folder: str, schema, files_per_batch: int | None = 1) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from rivulet.operators import reconcile, rolling, upsert
 from rivulet.plans import clickstream
 from rivulet.schemas import ORDER_EVENTS, PAYMENT_RECEIPTS, USER_BEHAVIOR, WATER_READINGS
-from rivulet.sources.custom import FeedLineSource
+from rivulet.sources.custom import FeedLineSource, read_feed_lines
 from rivulet.streaming import jobs, matching
 
 
@@ -208,6 +208,19 @@ def test_line_echo_streams_drop_repeated_shipments(spark, scratch):
     assert sorted(rendered) == sorted(f"kafka source> line {i}\r" for i in range(1, 11))
 
 
+def test_line_source_needs_no_state_to_drop_repeated_shipments(spark, scratch):
+    # made-up sensor lines; every third is shipped twice
+    rows = [{"feed": "sensor", "offset": i, "line": f"line {i}"} for i in [*range(60), *range(0, 60, 3)]]
+    path = os.path.join(scratch, "raw_lines.parquet")
+    pq.write_table(pa.Table.from_pylist(rows), path, row_group_size=16)
+    for cap in (25, None):
+        lines = read_feed_lines(spark, path, "sensor", max_offset=cap)
+        echo = jobs.run_labelled_echo(lines.withColumnRenamed("line", "value"), "topic", os.path.join(scratch, "ck"),
+                                      os.path.join(scratch, "out"), together=True)
+    assert sorted((r.offset, r.value, r.rendered) for r in echo.collect()) == [(i, f"line {i}", f"topic> line {i}") for i in range(60)]
+    assert not os.path.exists(os.path.join(scratch, "ck", "state"))
+
+
 def test_shipped_lines_keep_their_text(spark):
     from rivulet.sources.text import shipped_lines
     rows = [("sensor\t7\ta\tb\r",), ("sensor\t8\t",), ("no feed",), ("a\tb\tc",), ("",)]
