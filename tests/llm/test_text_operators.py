@@ -266,6 +266,17 @@ def test_shared_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_are_found_beside_texts_that_hold_a_part_of_them(spark):
+    rows = []
+    for i in range(40):
+        words = prose(100_000 + i, 60).split()
+        parts = [words[:40], words[20:], words, words]
+        rows += [(4 * i + k, " ".join([prose(10 * i + k, 70), *part, prose(7000 + 10 * i + k, 70)])) for k, part in enumerate(parts)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(min(r.doc_id, r.other_id), max(r.doc_id, r.other_id)) for r in found if r.n_words >= 58}
+    assert pairs == {(4 * i + 2, 4 * i + 3) for i in range(40)}
+
+
 def test_every_place_of_a_shared_passage_is_found(spark):
     rows, places = [], {}
     for i in range(0, 80, 2):
