Copy item sums into windows after the shuffle, not before (hot_items_report)

Symptom: the report on hot items wrote 227 MB of shuffle for a table of 46 MB.
Evidence: every sum of an item and step was copied into twelve windows, and the 12 million copies were then shuffled by window and item: 123 MB.
Fix: the sums are dealt out by item and stretch of time first and copied there, so grouping the copies needs no further shuffle. A popular item is still spread over its stretches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 555 -> 490 s, shuffle 2.18 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB; at 6 GB of input CPU 2929 -> 1812 s, shuffle 9.89 -> 7.20 GB, spill 2.90 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 107 -> 15 s, peak JVM execution memory of a task 1678 -> 638 MB; with hot keys, at 1 GB of input CPU 508 -> 416 s, shuffle 1.94 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 772 -> 336 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.scan import default_buckets
 from rivulet.operators.sequence import next_rows, slot
 from rivulet.plans.clickstream import behavior, clicks, marketing, page_view_rows
 from rivulet.session import work_path
@@ -86,7 +87,8 @@ def hot_items_report(spark: SparkSession, folder: str, length: int = 3600, step:
 
     Windows overlap, but no view is copied into each of them. A visitor's views are summed up per step. A
     step then adds the visitor only to the windows that their step before doesn't lie in. Only the
-    sums per item and step are handed on to the windows.
+    sums per item and step are handed on to the windows. They are dealt out by item and stretch of time before
+    they are copied into windows, so the copies stay where they are made.
     """
     if step <= 0 or length % step:
         raise ValueError(f"windows of {length} seconds can't be made of whole steps of {step}")
@@ -97,9 +99,16 @@ def hot_items_report(spark: SparkSession, folder: str, length: int = 3600, step:
     # The latest windows that the visitor is new to.
     new = F.least(F.lit(spans), F.coalesce(F.col("slot") - before, F.lit(spans))).cast("int")
     sums = visits.withColumn("new", new).groupBy("item_id", "slot", "new").agg(F.count(F.lit(1)).alias("visitors"), F.sum("views").alias("views"))
-    back = F.explode(F.sequence(F.lit(0), F.lit(spans - 1))).alias("back")
-    windows = sums.select("*", back).groupBy(((F.col("slot") - F.col("back")) * step).alias("window_start"), "item_id").agg(
-        F.sum(F.when(F.col("back") < F.col("new"), F.col("visitors")).otherwise(0)).alias("visitors"), F.sum("views").alias("page_views"))
+    # Only sums near the start of a stretch also lie in windows of the one before.
+    width = 12 * spans
+    stretches = F.explode(F.sequence(slot("first", width), slot("slot", width))).alias("stretch")
+    dealt = sums.withColumn("first", F.col("slot") - (spans - 1)).select("*", stretches)
+    # In twice as many parts as other shuffles, as they grow when sums become windows. Parts of a fixed number aren't merged first.
+    dealt = dealt.repartition(2 * default_buckets(sums), "item_id", "stretch")
+    copies = dealt.select("*", F.explode(F.sequence("first", "slot")).alias("window")).where(slot("window", width) == F.col("stretch"))
+    windows = copies.groupBy("item_id", "stretch", (F.col("window") * step).alias("window_start")).agg(
+        F.sum(F.when(F.col("slot") - F.col("window") < F.col("new"), F.col("visitors")).otherwise(0)).alias("visitors"),
+        F.sum("views").alias("page_views"))
     best = Window.partitionBy("window_start").orderBy(F.col("visitors").desc(), F.col("page_views").desc(), "item_id")
     return windows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= items).select(
         "window_start", F.col("rank").cast("bigint").alias("rank"), "item_id", "visitors", "page_views")

@@ -49,6 +49,14 @@ def test_hot_items_equal_brute_force(spark, scratch):
         audience.hot_items_report(spark, scratch, 10, 3)
 
 
+def test_hot_items_are_dealt_out_before_they_are_copied_into_windows(spark, data_dir):
+    plan = audience.hot_items_report(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    later, copied, _ = plan.partition("Generate explode")
+    # Above the copies, only the best of each part of a window move.
+    assert copied and later.count("Exchange") == 1
+    assert later.index("Exchange") < later.index("WindowGroupLimit", later.index("Exchange"))
+
+
 @pytest.mark.parametrize("within", [0, 1, 6])
 def test_next_rows_equal_brute_force(spark, within):
     rng = random.Random(5)
