Deal views out once to find the next items (next_item_report)

Symptom: the report on next items wrote 246 MB of shuffle and read 578 MB for a table of 46 MB.
Evidence: views were dealt out by user and half hour, and then nearly all of them again by user, as few half hours hold more than two views of one. Both results were worked out twice, for the steps and for the people who left an item.
Fix: views are dealt out by user, once. Only users with very many views are spread over time, and only the first and last view of their half hours are matched again. Steps and leavers are counted together, so the join is gone. Finding busy users takes one more read of the table, and their rows another.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 429 s, shuffle 2.51 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.36 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 319 -> 268 MB; at 6 GB of input CPU 2212 -> 1123 s, shuffle 15.43 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 8.16 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 547 -> 348 s, shuffle 2.29 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.32 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import Running, running
+from rivulet.operators.scan import Running, default_buckets, key_hash, profile, running
 
 
 def slot(time: str, width: int) -> Column:
@@ -78,22 +78,29 @@ def reached_steps(rows: DataFrame, keys: Sequence[str], time: str, step: Column,
     return taken.groupBy(*keys).agg(F.coalesce(F.max(F.when(F.col("_counts"), F.col("_step") + 1)), F.lit(0)).alias("reached"))
 
 
-def next_rows(rows: DataFrame, key: str, order: Sequence[str], value: str, within: int) -> DataFrame:
+def next_rows(rows: DataFrame, key: str, order: Sequence[str], value: str, within: int, buckets: int | None = None) -> DataFrame:
     """Every two rows of a key in direct succession, at most ``within`` apart: ``key``, ``value`` and ``next_value``.
 
-    ``order`` starts with the time. Rows without key or time are left out.
+    ``order`` starts with the time. Rows without key or time are left out. Rows equal in ``order`` follow by ``value``.
 
-    Such rows lie in one time slot of ``within`` or in two that follow each other. So rows are dealt by key and
-    slot, and only each slot's first and last row meet by key alone: a key's many rows spread over its slots.
+    Rows are dealt by key, once. Only a hot key, with more than one in ``buckets`` of the rows, is spread over time
+    slots of ``within``. Its successive rows lie in one slot or in two that follow each other, so each slot's
+    last row is then matched with the first row of the next slot.
     """
     time, width = order[0], max(1, within)
-    usable = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, *order, value, slot(time, width).alias("_slot"))
-    here = Window.partitionBy(key, "_slot").orderBy(*order)
-    after = F.struct(F.col(time).alias("time"), F.col(value).alias("value"))
-    placed = usable.select("*", F.lead(after).over(here).alias("_next"), F.lag(F.lit(True)).over(here).isNull().alias("_first"))
-    inside = placed.where("_next IS NOT NULL")
-    edges = placed.where("_next IS NULL OR _first").withColumn("_last", F.col("_next").isNull())
-    across = edges.withColumn("_next", F.lead(after).over(Window.partitionBy(key).orderBy(*order))).where("_last")
-    near = F.col("_next.time") - F.col(time) <= within
-    return inside.select(key, time, value, "_next").unionByName(across.select(key, time, value, "_next")).where(near).select(
-        key, value, F.col("_next.value").alias(f"next_{value}"))
+    usable = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, *order, value)
+    _, _, hot = profile(usable, time, buckets or default_buckets(rows), [key], want_splits=False)
+    is_hot = key_hash([key]).isin(hot) if hot else F.lit(False)
+    here = Window.partitionBy(key, "_slot").orderBy(*order, value)
+    # Callers often group the pairs where they are found, so parts are half as large as in other shuffles to leave memory for that.
+    dealt = usable.withColumn("_slot", F.when(is_hot, slot(time, width))).repartition(
+        2 * default_buckets(rows), key, *["_slot"] if hot else [])
+    pairs = dealt.select(
+        key, time, value, F.lead(time).over(here).alias("_time"), F.lead(value).over(here).alias("_value"))
+    if hot:
+        row = F.struct(*order, value)
+        ends = usable.where(is_hot).groupBy(key, slot(time, width).alias("_slot")).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+        ends = ends.withColumn("_next", F.lead("_first").over(Window.partitionBy(key).orderBy("_slot")))
+        pairs = pairs.unionByName(ends.select(key, *[F.col("_last")[c].alias(c) for c in (time, value)],
+                                              F.col("_next")[time].alias("_time"), F.col("_next")[value].alias("_value")))
+    return pairs.where(F.col("_time") - F.col(time) <= within).select(key, value, F.col("_value").alias(f"next_{value}"))

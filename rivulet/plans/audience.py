@@ -131,13 +131,16 @@ def next_item_report(spark: SparkSession, folder: str, within: int = 1800, items
     ``share`` is their part of the visitors who went on from the item to any other.
     """
     views = page_view_rows(behavior(spark, folder)).select("user_id", "item_id", "ts", "seq").dropna()
-    steps = next_rows(views, "user_id", ["ts", "seq"], "item_id", within).where("item_id <> next_item_id").distinct()
-    # Each person once for every step and once for every item they left.
-    people = steps.groupBy("item_id", "next_item_id").agg(F.count(F.lit(1)).alias("visitors"))
-    left = steps.select("item_id", "user_id").distinct().groupBy("item_id").agg(F.count(F.lit(1)).alias("left"))
-    best = Window.partitionBy("item_id").orderBy(F.col("visitors").desc(), "next_item_id")
-    top = people.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= items)
-    return top.join(left, "item_id").select("item_id", "next_item_id", "visitors", (F.col("visitors") / F.col("left")).alias("share"), "rank")
+    steps = next_rows(views, "user_id", ["ts", "seq"], "item_id", within).where("item_id <> next_item_id")
+    # Each person once for every step, and once, without a next item, for every item they left.
+    either = F.explode(F.array("next_item_id", F.lit(None))).alias("next_item_id")
+    people = steps.select("item_id", "user_id", either).distinct()
+    visitors = people.groupBy("item_id", "next_item_id").agg(F.count(F.lit(1)).alias("visitors"))
+    # The people who left an item come before its next items.
+    best = Window.partitionBy("item_id").orderBy(F.col("next_item_id").isNotNull(), F.col("visitors").desc(), "next_item_id")
+    top = visitors.withColumn("place", F.row_number().over(best)).where(F.col("place") <= items + 1)
+    shares = top.withColumn("share", F.col("visitors") / F.first("visitors").over(best)).where("next_item_id IS NOT NULL")
+    return shares.select("item_id", "next_item_id", "visitors", "share", (F.col("place") - 1).cast("bigint").alias("rank"))
 
 
 NEXT_ITEM_REPORT_SQL = """

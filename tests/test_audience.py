@@ -67,3 +67,26 @@ def test_next_rows_equal_brute_force(spark, within):
         mine = sorted((ts, seq, item) for u, ts, seq, item in rows if u == user and ts is not None)
         want += [(user, a[2], b[2]) for a, b in zip(mine, mine[1:]) if b[0] - a[0] <= within]
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 50])
+def test_next_rows_are_the_same_for_hot_and_other_keys(spark, buckets):
+    rng = random.Random(6)
+    # Repeated rows, null values and equal times; user 1 has most rows.
+    rows = 2 * [(rng.choice([1, 1, 1, 2, 3, None]), rng.choice([None, *range(-20, 20)]), rng.randrange(3), rng.choice([None, 4, 5])) for _ in range(90)]
+    found = next_rows(spark.createDataFrame(rows, "user long, ts long, seq long, item long"), "user", ["ts", "seq"], "item", 2, buckets)
+    want = []
+    for user in (1, 2, 3):
+        mine = sorted((ts, seq, item or 0) for u, ts, seq, item in rows if u == user and ts is not None)
+        want += [(user, a[2], b[2]) for a, b in zip(mine, mine[1:]) if b[0] - a[0] <= 2]
+    assert sorted((u, a or 0, b or 0) for u, a, b in found.collect()) == sorted(want)
+
+
+def test_next_items_read_and_deal_out_views_once(spark, scratch):
+    # No user has many of the views.
+    rows = [(n, n % 97, n % 5, n // 97, "pv") for n in range(970)]
+    spark.createDataFrame(rows, "seq long, user_id long, item_id long, ts long, behavior string").write.parquet(f"{scratch}/user_behavior.parquet")
+    plan = audience.next_item_report(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    # By user, by step and by item.
+    assert plan.count("Exchange") == 3
